@@ -118,3 +118,41 @@ def bot_filter_audit(events: DataFrame, pattern: str = DEFAULT_BOT_PATTERN) -> D
         .otherwise(F.lit("undecidable"))
     )
     return events.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("events"))
+
+
+# Reference SQL (DuckDB, over a view ``repo_events``) stating the same results;
+# the tests compare the operators with it. The fragments are shared by the
+# reference SQL of the other operators.
+
+# Event time: ISO-8601 instants only, NULL for any other text.
+EVENT_TIME_SQL = (
+    r"CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})') "
+    r"THEN TRY_CAST(created_at AS TIMESTAMPTZ) END"
+)
+# B, spelled out: NULL list -> NULL; a match -> true; else a NULL email -> NULL; else false.
+BOT_FLAG_SQL = (
+    "CASE WHEN payload.commits IS NULL THEN NULL "
+    "WHEN len(list_filter(payload.commits, lambda c: c.author.email LIKE '%bot@%')) > 0 THEN TRUE "
+    "WHEN len(list_filter(payload.commits, lambda c: c.author.email IS NULL)) > 0 THEN NULL "
+    "ELSE FALSE END"
+)
+PROJECT_NAME_SQL = "string_split(repo.name, '/')[2]"
+UTC_HOUR_SQL = "CAST(((floor(epoch(ts) / 3600))::BIGINT % 24 + 24) % 24 AS INTEGER)"
+UTC_DATE_SQL = "CAST(make_timestamp(epoch_us(ts)) AS DATE)"
+EVENTS_SQL = f"SELECT *, {EVENT_TIME_SQL} AS ts, {BOT_FLAG_SQL} AS b FROM repo_events"
+SURVIVES_SQL = "NOT (type = 'PushEvent' AND b)"
+
+SUMMARIZE_EVENTS_SQL = f"SELECT type, {PROJECT_NAME_SQL} AS project_name, {UTC_HOUR_SQL} AS hour FROM ({EVENTS_SQL}) e"
+CLEAN_EVENTS_SQL = f"{SUMMARIZE_EVENTS_SQL} WHERE {SURVIVES_SQL}"
+FILTER_EVENT_TYPE_SQL = f"SELECT * FROM ({CLEAN_EVENTS_SQL}) c WHERE type = 'WatchEvent'"
+PROJECT_NAME_OF_REPO_SQL = f"SELECT id, repo.name AS repo_name, {PROJECT_NAME_SQL} AS project_name FROM repo_events"
+EVENT_HOUR_SQL = (
+    f"SELECT id, created_at, make_timestamp(epoch_us(ts)) AS event_time, {UTC_HOUR_SQL} AS hour FROM ({EVENTS_SQL}) e"
+)
+BOT_COMMIT_FLAGS_SQL = (
+    f"SELECT id, type, CAST(len(payload.commits) AS INTEGER) AS commits, b AS has_bot_commit FROM ({EVENTS_SQL}) e"
+)
+BOT_FILTER_AUDIT_SQL = (
+    f"SELECT CASE WHEN COALESCE({SURVIVES_SQL}, FALSE) THEN 'kept' WHEN b THEN 'bot' ELSE 'undecidable' END AS reason, "
+    f"count(*) AS events FROM ({EVENTS_SQL}) e GROUP BY 1"
+)

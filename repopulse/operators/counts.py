@@ -23,7 +23,13 @@ from repopulse.functions import (
     shard_hour_start,
 )
 from repopulse.operators.cleaning import (
+    CLEAN_EVENTS_SQL,
+    EVENTS_SQL,
+    PROJECT_NAME_SQL,
     PUSH_EVENT,
+    SURVIVES_SQL,
+    UTC_DATE_SQL,
+    UTC_HOUR_SQL,
     WATCH_EVENT,
     bot_flag,
     clean_events_with,
@@ -209,3 +215,66 @@ __all__ = [
     "watch_count_by_project_hour",
     "watchers_per_project",
 ]
+
+
+# Reference SQL (DuckDB, over a view ``repo_events``) stating the same results.
+
+_CLEAN = f"WITH clean AS ({CLEAN_EVENTS_SQL}) "
+_KEPT = f"WITH kept AS (SELECT * FROM ({EVENTS_SQL}) e WHERE {SURVIVES_SQL}) "
+
+WATCH_COUNT_BY_PROJECT_SQL = (
+    _CLEAN + "SELECT project_name, count(*) AS watch_events FROM clean WHERE type = 'WatchEvent' GROUP BY project_name"
+)
+WATCH_COUNT_BY_PROJECT_HOUR_SQL = (
+    _CLEAN + "SELECT project_name, hour, count(*) AS hourly_watch_events FROM clean "
+    "WHERE type = 'WatchEvent' GROUP BY project_name, hour"
+)
+COUNT_BY_PROJECT_HOUR_SQL = (
+    _CLEAN + "SELECT project_name, hour, count(*) AS event_count FROM clean GROUP BY project_name, hour"
+)
+EVENTS_PER_TYPE_HOUR_SQL = _CLEAN + "SELECT type, hour, count(*) AS events FROM clean GROUP BY type, hour"
+PROJECT_TYPE_MIX_SQL = (
+    _CLEAN + "SELECT project_name, type, count(*) AS events, "
+    "CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER (PARTITION BY project_name) AS DOUBLE) AS share "
+    "FROM clean GROUP BY project_name, type"
+)
+EVENTS_PER_DAY_HOUR_SQL = (
+    _KEPT + f"SELECT {UTC_DATE_SQL} AS event_date, {UTC_HOUR_SQL} AS hour, count(*) AS events FROM kept GROUP BY 1, 2"
+)
+WATCHERS_PER_PROJECT_SQL = (
+    _KEPT + f"SELECT {PROJECT_NAME_SQL} AS project_name, count(DISTINCT actor.id) AS watchers, count(*) AS watch_events "
+    "FROM kept WHERE type = 'WatchEvent' GROUP BY 1"
+)
+SHARED_PROJECT_NAMES_SQL = (
+    f"SELECT {PROJECT_NAME_SQL} AS project_name, count(DISTINCT split_part(repo.name, '/', 1)) AS owners, "
+    "count(DISTINCT repo.name) AS repositories, count(*) AS events "
+    "FROM repo_events WHERE strpos(repo.name, '/') > 0 GROUP BY 1 "
+    "HAVING count(DISTINCT split_part(repo.name, '/', 1)) >= 2"
+)
+BOT_EMAIL_MATCHES_SQL = (
+    "SELECT email, email LIKE '%bot@%' AS is_bot, count(*) AS commits FROM "
+    "(SELECT unnest(payload.commits).author.email AS email FROM repo_events) x "
+    "WHERE email IS NOT NULL GROUP BY email"
+)
+COMMIT_COUNTS_BY_AUTHOR_SQL = (
+    _KEPT + ", pushes AS (SELECT row_number() OVER () AS push, "
+    f"{PROJECT_NAME_SQL} AS project_name, payload.commits AS commits FROM kept WHERE type = 'PushEvent'), "
+    "entries AS (SELECT push, project_name, unnest(commits) AS c FROM pushes) "
+    "SELECT c.author.email AS email, count(*) AS commits, count(DISTINCT push) AS pushes, "
+    "count(DISTINCT project_name) AS projects FROM entries GROUP BY 1"
+)
+BOT_PUSH_SHARE_BY_HOUR_SQL = (
+    f"SELECT {UTC_HOUR_SQL} AS hour, count(*) AS pushes, count(*) FILTER (WHERE b) AS bot_pushes, "
+    "count(*) FILTER (WHERE b IS NULL) AS undecidable, "
+    "CAST(count(*) FILTER (WHERE b) + count(*) FILTER (WHERE b IS NULL) AS DOUBLE) / count(*) AS removed_share "
+    f"FROM ({EVENTS_SQL}) e WHERE type = 'PushEvent' GROUP BY 1"
+)
+# Shard hour: the date and unpadded hour named by 'YYYY-MM-DD-H.json.gz'.
+_SHARD_EPOCH_SQL = (
+    r"(epoch(CAST(regexp_extract(shard_file, '^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$', 1) AS DATE)) + "
+    r"3600 * CAST(regexp_extract(shard_file, '^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$', 2) AS INTEGER))"
+)
+LATE_EVENT_LAG_SQL = (
+    f"SELECT CAST(floor(({_SHARD_EPOCH_SQL} - floor(epoch(ts) / 3600) * 3600) / 3600) AS INTEGER) AS lag_hours, "
+    f"count(*) AS events FROM ({EVENTS_SQL}) e GROUP BY 1"
+)

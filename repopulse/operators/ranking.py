@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import DEFAULT_BOT_PATTERN, event_date, event_leaves, event_time
-from repopulse.operators.cleaning import WATCH_EVENT, clean_events_with, filter_event_type
+from repopulse.operators.cleaning import (
+    EVENTS_SQL,
+    PROJECT_NAME_SQL,
+    SURVIVES_SQL,
+    UTC_DATE_SQL,
+    WATCH_EVENT,
+    clean_events_with,
+    filter_event_type,
+)
+from repopulse.operators.counts import COUNT_BY_PROJECT_HOUR_SQL
 
 
 def _hour_rank() -> Column:
@@ -73,3 +82,25 @@ def watch_leaders_by_day(events: DataFrame, n: int = 20, pattern: str = DEFAULT_
         counts.select("event_date", F.row_number().over(by_day).alias("place"), "project_name", "watch_events")
         .where(F.col("place") <= F.lit(n))
     )
+
+
+# Reference SQL (DuckDB, over a view ``repo_events``) stating the same results.
+
+RANK_PROJECTS_IN_HOUR_SQL = (
+    f"SELECT hour, project_name, event_count, "
+    f"CAST(rank() OVER (PARTITION BY hour ORDER BY event_count DESC) AS INTEGER) AS rank "
+    f"FROM ({COUNT_BY_PROJECT_HOUR_SQL}) c"
+)
+TOP_K_IN_HOUR_SQL = f"SELECT * FROM ({RANK_PROJECTS_IN_HOUR_SQL}) r WHERE rank <= 10"
+LEADER_HOURS_PER_PROJECT_SQL = (
+    "SELECT project_name, count(*) AS hours_in_top, min(rank) AS best_rank, "
+    f"CAST(sum(event_count) AS BIGINT) AS events_in_top FROM ({TOP_K_IN_HOUR_SQL}) t "
+    "WHERE hour IS NOT NULL GROUP BY project_name"
+)
+WATCH_LEADERS_BY_DAY_SQL = (
+    f"WITH counts AS (SELECT {UTC_DATE_SQL} AS event_date, {PROJECT_NAME_SQL} AS project_name, count(*) AS watch_events "
+    f"FROM ({EVENTS_SQL}) e WHERE {SURVIVES_SQL} AND type = 'WatchEvent' AND ts IS NOT NULL GROUP BY 1, 2), "
+    "ranked AS (SELECT event_date, CAST(row_number() OVER (PARTITION BY event_date "
+    "ORDER BY watch_events DESC, project_name ASC NULLS FIRST) AS INTEGER) AS place, project_name, watch_events FROM counts) "
+    "SELECT * FROM ranked WHERE place <= 20"
+)

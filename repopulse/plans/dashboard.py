@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import heat_color, intensity
-from repopulse.operators.cleaning import WATCH_EVENT, filter_event_type
+from repopulse.operators.cleaning import CLEAN_EVENTS_SQL, WATCH_EVENT, filter_event_type
 from repopulse.operators.counts import count_by_hour, count_by_project_hour, watch_count_by_project
 from repopulse.operators.ranking import top_k_in_hour, top_n
 
@@ -238,3 +238,87 @@ def top_watched_view(clean: DataFrame, n: int = 20) -> DataFrame:
         .where(F.col("place") <= F.lit(n))
         .orderBy("place")
     )
+
+
+# Reference SQL (DuckDB, over a view ``repo_events``) stating the same results.
+
+_CLEAN = f"WITH clean AS ({CLEAN_EVENTS_SQL}) "
+_NAMED_TOTALS = (
+    "totals AS (SELECT project_name, count(*) AS total_watch_events FROM clean "
+    "WHERE type = 'WatchEvent' AND project_name IS NOT NULL GROUP BY project_name), "
+    "cells AS (SELECT project_name, hour, count(*) AS watch_events FROM clean "
+    "WHERE type = 'WatchEvent' AND project_name IS NOT NULL GROUP BY project_name, hour), "
+    "top AS (SELECT * FROM totals ORDER BY total_watch_events DESC, project_name ASC LIMIT 20), "
+    "hours AS (SELECT CAST(range AS INTEGER) AS hour FROM range(24)) "
+)
+# Heat colour of `watch_events` against `m`, three stops, rounded half up.
+_COLOR_SQL = (
+    "CASE WHEN watch_events = 0 THEN 'rgba(247, 247, 247, 1)' ELSE format('rgba({}, {}, {}, 1)', "
+    + ", ".join(
+        f"CAST(floor(s{c}[lo + 1] + (s{c}[hi + 1] - s{c}[lo + 1]) * (t - lo) + 0.5) AS BIGINT)" for c in "rgb"
+    )
+    + ") END"
+)
+_SCALE_SQL = (
+    "SELECT project_name, hour, watch_events, intensity, "
+    + _COLOR_SQL
+    + " AS color FROM (SELECT *, CAST(floor(t) AS INTEGER) AS lo, CAST(ceil(t) AS INTEGER) AS hi, "
+    "[102.0::DOUBLE, 255.0, 33.0] AS sr, [187.0::DOUBLE, 167.0, 150.0] AS sg, [106.0::DOUBLE, 38.0, 243.0] AS sb "
+    "FROM (SELECT *, intensity * 2 AS t FROM (SELECT *, CASE WHEN m = 0 THEN 0.0 "
+    "ELSE CAST(watch_events AS DOUBLE) / CAST(m AS DOUBLE) END AS intensity FROM scaled_input) a) b) c"
+)
+
+EVENTS_PER_HOUR_SQL = (
+    _CLEAN + "SELECT hour, count(*) AS total_events FROM clean GROUP BY hour ORDER BY hour ASC NULLS FIRST"
+)
+EVENTS_PER_HOUR_FOR_DAY_SQL = (
+    f"WITH clean AS ({CLEAN_EVENTS_SQL} AND starts_with(shard_file, '2024-01-08-')) "
+    "SELECT hour, count(*) AS total_events FROM clean GROUP BY hour ORDER BY hour ASC NULLS FIRST"
+)
+TOP_WATCHED_SQL = (
+    _CLEAN + "SELECT project_name, count(*) AS watch_events FROM clean WHERE type = 'WatchEvent' "
+    "GROUP BY project_name ORDER BY watch_events DESC, project_name ASC NULLS FIRST LIMIT 20"
+)
+TOP_WATCHED_VIEW_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY watch_events DESC, project_name ASC NULLS FIRST) AS INTEGER) AS place, "
+    f"project_name, watch_events FROM ({TOP_WATCHED_SQL}) t"
+)
+MAX_WATCH_CELL_SQL = (
+    _CLEAN + ", " + _NAMED_TOTALS + "SELECT COALESCE(max(c.watch_events), 0) AS max_cell "
+    "FROM cells c JOIN top USING (project_name) WHERE c.hour IS NOT NULL"
+)
+WATCH_HOUR_PIVOT_SQL = (
+    _CLEAN + ", " + _NAMED_TOTALS + "SELECT top.project_name, "
+    + ", ".join(
+        f"CAST(COALESCE(sum(c.watch_events) FILTER (WHERE c.hour = {h}), 0) AS BIGINT) AS hr_{h}" for h in range(24)
+    )
+    + " FROM top LEFT JOIN cells c USING (project_name) GROUP BY top.project_name"
+)
+WATCH_CELLS_WITH_TOTALS_SQL = (
+    _CLEAN + ", " + _NAMED_TOTALS + "SELECT project_name, hour, watch_events AS hourly_watch_events, total_watch_events "
+    "FROM cells JOIN totals USING (project_name) "
+    "ORDER BY total_watch_events DESC, project_name ASC, hour ASC NULLS FIRST"
+)
+TOP_WATCHED_CELLS_SQL = (
+    _CLEAN + ", " + _NAMED_TOTALS + "SELECT project_name, hour, watch_events AS hourly_watch_events, total_watch_events "
+    "FROM cells JOIN top USING (project_name) "
+    "ORDER BY total_watch_events DESC, project_name ASC, hour ASC NULLS FIRST"
+)
+_DENSE = (
+    "dense AS (SELECT t.project_name, h.hour, COALESCE(c.watch_events, 0) AS watch_events "
+    "FROM totals t CROSS JOIN hours h LEFT JOIN cells c ON c.project_name = t.project_name AND c.hour = h.hour) "
+)
+DENSE_WATCH_GRID_SQL = _CLEAN + ", " + _NAMED_TOTALS + ", " + _DENSE + "SELECT * FROM dense"
+WATCH_CELL_COLORS_SQL = (
+    _CLEAN + ", " + _NAMED_TOTALS + ", " + _DENSE + ", scaled_input AS (SELECT *, "
+    "(SELECT COALESCE(max(watch_events), 0) FROM dense) AS m FROM dense) " + _SCALE_SQL
+)
+WATCH_HEATMAP_SQL = (
+    _CLEAN + ", " + _NAMED_TOTALS + ", "
+    "shown AS (SELECT project_name FROM top ORDER BY total_watch_events DESC, project_name ASC LIMIT 10), "
+    "scaled_input AS (SELECT s.project_name, h.hour, COALESCE(c.watch_events, 0) AS watch_events, "
+    "(SELECT COALESCE(max(c2.watch_events), 0) FROM cells c2 JOIN top USING (project_name) "
+    "WHERE c2.hour IS NOT NULL) AS m "
+    "FROM shown s CROSS JOIN hours h LEFT JOIN cells c ON c.project_name = s.project_name AND c.hour = h.hour) "
+    + _SCALE_SQL
+)
