@@ -117,77 +117,56 @@ def ingest_hourly_shards(spark: SparkSession, path: str | list[str], table_path:
     return spark.read.parquet(table_path)
 
 
-# JSON type each declared field must hold: path -> 'string', 'integer',
-# 'boolean', 'object' or 'array'. Commit elements are checked separately.
-_FIELD_TYPES = {
-    "$.id": "string",
-    "$.type": "string",
-    "$.actor": "object",
-    "$.actor.id": "integer",
-    "$.actor.login": "string",
-    "$.actor.display_login": "string",
-    "$.actor.gravatar_id": "string",
-    "$.actor.url": "string",
-    "$.actor.avatar_url": "string",
-    "$.repo": "object",
-    "$.repo.id": "integer",
-    "$.repo.name": "string",
-    "$.repo.url": "string",
-    "$.payload": "object",
-    "$.payload.repository_id": "integer",
-    "$.payload.push_id": "integer",
-    "$.payload.size": "integer",
-    "$.payload.distinct_size": "integer",
-    "$.payload.ref": "string",
-    "$.payload.head": "string",
-    "$.payload.before": "string",
-    "$.payload.commits": "array",
-    "$.public": "boolean",
-    "$.created_at": "string",
-}
-_COMMIT_FIELD_TYPES = {
-    "$": "object",
-    "$.sha": "string",
-    "$.author": "object",
-    "$.author.email": "string",
-    "$.author.name": "string",
-    "$.message": "string",
-    "$.distinct": "boolean",
-    "$.url": "string",
-}
-
-
-def _has_json_type(kind: Column, expected: str) -> Column:
-    if expected == "string":
-        return kind == "STRING"
-    if expected == "integer":
-        return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    if expected == "boolean":
-        return kind == "BOOLEAN"
-    if expected == "object":
-        return kind.startswith("OBJECT")
-    return kind.startswith("ARRAY")
-
-
-def _mistyped(variant: Column, types: dict[str, str]) -> Column:
-    """True when some field listed in ``types`` holds a non-null value of another JSON type."""
+# Declared string fields of an event and of a commit element, as JSON paths.
+# ``from_json`` already fails (and flags the line) when an integer, boolean,
+# object or array field holds another JSON type, but it turns any JSON value in
+# a string field into text; these paths are checked for that case.
+_STRING_PATHS = [
+    "$.id",
+    "$.type",
+    "$.actor.login",
+    "$.actor.display_login",
+    "$.actor.gravatar_id",
+    "$.actor.url",
+    "$.actor.avatar_url",
+    "$.repo.name",
+    "$.repo.url",
+    "$.payload.ref",
+    "$.payload.head",
+    "$.payload.before",
+    "$.created_at",
+]
+_COMMIT_STRING_PATHS = ["$.sha", "$.author.email", "$.author.name", "$.message", "$.url"]
+
+
+def _non_string_value(variant: Column, paths: list[str]) -> Column:
+    """Whether a path of ``paths`` holds a non-null JSON value that is not a string."""
     checks = []
-    for path, expected in types.items():
-        kind = F.schema_of_variant(F.variant_get(variant, path, "variant"))
-        checks.append(kind.isNotNull() & (kind != "VOID") & ~_has_json_type(kind, expected))
+    for path in paths:
+        text = F.to_json(F.variant_get(variant, path, "variant"))
+        checks.append(F.coalesce(~(text.startswith('"') | (text == "null")), F.lit(False)))
     result = checks[0]
     for check in checks[1:]:
         result = result | check
     return result
 
 
-def mistyped_fields(line: Column) -> Column:
-    """Whether a JSON object line holds a value of the wrong JSON type at any depth of the
-    event schema. Missing and undeclared keys are not errors."""
+def mistyped_fields(parsed_event: Column, line: Column) -> Column:
+    """Whether a JSON object line holds a value of the wrong JSON type at any depth of
+    the event schema. Missing and undeclared keys are not errors.
+
+    ``parsed_event`` is the ``from_json`` result of ``line``; its corrupt-record
+    field is set when a non-string field failed to convert. String fields are
+    checked on the line's variant form.
+    """
     variant = F.try_parse_json(line)
     commits = F.try_variant_get(variant, "$.payload.commits", "array<variant>")
-    bad_commit = F.exists(commits, lambda commit: _mistyped(commit, _COMMIT_FIELD_TYPES))
-    return _mistyped(variant, _FIELD_TYPES) | F.coalesce(bad_commit, F.lit(False))
+    bad_commit = F.exists(commits, lambda commit: _non_string_value(commit, _COMMIT_STRING_PATHS))
+    return (
+        parsed_event[_CORRUPT].isNotNull()
+        | _non_string_value(variant, _STRING_PATHS)
+        | F.coalesce(bad_commit, F.lit(False))
+    )
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
@@ -199,7 +178,9 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     reported.
     """
     parsed = parse_lines(lines)
-    reason = F.when(~F.col("is_object"), F.lit("not_object")).when(mistyped_fields(F.col("line")), F.lit("mistyped"))
+    reason = F.when(~F.col("is_object"), F.lit("not_object")).when(
+        mistyped_fields(F.col("event"), F.col("line")), F.lit("mistyped")
+    )
     return (
         parsed.select("delivery_id", "line_no", "shard_file", reason.alias("reason"), "line")
         .where(F.col("reason").isNotNull())
