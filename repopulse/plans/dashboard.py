@@ -206,15 +206,27 @@ def top_projects_by_hour(clean: DataFrame, k: int = 10) -> DataFrame:
 def hourly_overview(clean: DataFrame, k: int = 10) -> DataFrame:
     """(hour, total_events, projects): each hour's volume with its leaderboard.
 
-    Both sides come from the same (project, hour) counts, so the scan and its
-    shuffle run once. A NULL hour keeps its total and gets no leaderboard. The
-    leaderboard side has at most one row per hour of day plus NULL (25 rows), so
-    it is broadcast.
+    Both come from the same (project, hour) counts: per-hour totals and
+    per-hour leaderboards (at most 25 rows each) are unioned and regrouped by
+    hour, so Spark computes the counts' shuffle once and reuses it for both
+    branches. A join on hour would not: it pushes an inferred ``hour IS NOT
+    NULL`` filter into one branch, which makes the branches differ. A NULL hour
+    keeps its total and gets no leaderboard.
     """
     counts = count_by_project_hour(clean)
-    totals = counts.groupBy("hour").agg(F.sum("event_count").alias("total_events"))
-    boards = _leaderboards(top_k_in_hour(counts, k))
-    return totals.join(F.broadcast(boards), "hour", "left").orderBy(_by_hour())
+    no_board = F.lit(None).cast("array<struct<project_name:string,event_count:bigint>>")
+    totals = counts.groupBy("hour").agg(F.sum("event_count").alias("total_events")).select(
+        "hour", "total_events", no_board.alias("projects")
+    )
+    boards = _leaderboards(top_k_in_hour(counts, k)).select(
+        "hour", F.lit(None).cast("bigint").alias("total_events"), "projects"
+    )
+    merged = totals.unionByName(boards).groupBy("hour").agg(
+        F.max("total_events").alias("total_events"), F.first("projects", ignorenulls=True).alias("projects")
+    )
+    return merged.select(
+        "hour", "total_events", F.when(F.col("hour").isNotNull(), F.col("projects")).alias("projects")
+    ).orderBy(_by_hour())
 
 
 def events_series(clean: DataFrame, name: str = "Events") -> DataFrame:

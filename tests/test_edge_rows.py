@@ -101,3 +101,16 @@ def test_empty_input(spark):
     assert dashboard.events_per_hour(clean).count() == 0
     assert dashboard.top_projects_by_hour(clean).count() == 0
     assert [tuple(r) for r in dashboard.max_watch_cell(clean).collect()] == [(0,)]
+
+
+@pytest.mark.parametrize("where", ["sf01", "odd_dir"])
+def test_substring_bot_flag_equals_per_email_test(spark, request, where):
+    from repopulse.functions.bots import has_bot_commit, is_bot_email
+    from repopulse.sources.tables import repo_events
+
+    events = repo_events(spark, request.getfixturevalue(where))
+    emails = F.col("payload.commits.author.email")
+    per_email = F.exists(emails, lambda e: is_bot_email(e, "%bot@%"))
+    differing = events.where(~has_bot_commit(emails, "%bot@%").eqNullSafe(per_email))
+    assert differing.count() == 0
+    assert events.where(has_bot_commit(emails, "%b_t@%").isNull()).count() > 0
