@@ -97,13 +97,36 @@ def top_watched_view(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
 
 
 def events_per_hour_for_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    shards = counts.select_shard_day(_events(spark, tables_dir), day)
-    return dashboard.events_per_hour(cleaning.clean_events(shards))
+    return dashboard.events_per_hour(_clean_day(spark, tables_dir, day))
+
+
+def _clean_day(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
+    """Clean events of the shard files of one archive day, chosen by file name."""
+    return cleaning.clean_events(counts.select_shard_day(_events(spark, tables_dir), day))
 
 
 def top_projects_by_hour_for_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    shards = counts.select_shard_day(_events(spark, tables_dir), day)
-    return dashboard.top_projects_by_hour(cleaning.clean_events(shards))
+    return dashboard.top_projects_by_hour(_clean_day(spark, tables_dir, day))
+
+
+def top_watched_for_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The most-watched projects over the shards of one archive day."""
+    return dashboard.top_watched(_clean_day(spark, tables_dir, day))
+
+
+def top_watched_hourly_for_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Totals and hour maps of the most-watched named projects over one archive day's shards."""
+    return dashboard.top_watched_hourly(_clean_day(spark, tables_dir, day))
+
+
+def hourly_overview_for_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Hourly volume beside hourly leaderboards over one archive day's shards."""
+    return dashboard.hourly_overview(_clean_day(spark, tables_dir, day))
+
+
+def watch_heatmap_for_day(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Heatmap cells of the most-watched projects over one archive day's shards."""
+    return dashboard.watch_heatmap(_clean_day(spark, tables_dir, day))
 
 
 # Building blocks of the dashboard, exposed as tables.

@@ -34,9 +34,16 @@ def _by_total() -> list[Column]:
     return [F.col("total_watch_events").desc(), F.col("project_name").asc()]
 
 
+def _sorted_small(df: DataFrame, *order: Column) -> DataFrame:
+    """Sort a result with a fixed small bound (one row per hour of day plus NULL) in a
+    single partition; a global ``orderBy`` would add a range-partitioning shuffle
+    and a sampling job for at most 25 rows."""
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def events_per_hour(clean: DataFrame) -> DataFrame:
     """(hour int, total_events bigint), hour ascending with NULL first."""
-    return count_by_hour(clean).orderBy(_by_hour())
+    return _sorted_small(count_by_hour(clean), _by_hour())
 
 
 def top_watched(clean: DataFrame, n: int = 20) -> DataFrame:
@@ -200,7 +207,7 @@ def top_projects_by_hour(clean: DataFrame, k: int = 10) -> DataFrame:
     A leaderboard holds k entries plus the ties at its last rank; the long form
     ``top_projects_by_hour_long`` is the shape to use when ties may be numerous.
     """
-    return _leaderboards(top_projects_by_hour_long(clean, k)).orderBy(_by_hour())
+    return _sorted_small(_leaderboards(top_projects_by_hour_long(clean, k)), _by_hour())
 
 
 def hourly_overview(clean: DataFrame, k: int = 10) -> DataFrame:
@@ -224,9 +231,10 @@ def hourly_overview(clean: DataFrame, k: int = 10) -> DataFrame:
     merged = totals.unionByName(boards).groupBy("hour").agg(
         F.max("total_events").alias("total_events"), F.first("projects", ignorenulls=True).alias("projects")
     )
-    return merged.select(
+    overview = merged.select(
         "hour", "total_events", F.when(F.col("hour").isNotNull(), F.col("projects")).alias("projects")
-    ).orderBy(_by_hour())
+    )
+    return _sorted_small(overview, _by_hour())
 
 
 def events_series(clean: DataFrame, name: str = "Events") -> DataFrame:
@@ -291,6 +299,11 @@ TOP_WATCHED_SQL = (
     _CLEAN + "SELECT project_name, count(*) AS watch_events FROM clean WHERE type = 'WatchEvent' "
     "GROUP BY project_name ORDER BY watch_events DESC, project_name ASC NULLS FIRST LIMIT 20"
 )
+TOP_WATCHED_FOR_DAY_SQL = (
+    f"WITH clean AS ({CLEAN_EVENTS_SQL} AND starts_with(shard_file, '2024-01-08-')) "
+    "SELECT project_name, count(*) AS watch_events FROM clean WHERE type = 'WatchEvent' "
+    "GROUP BY project_name ORDER BY watch_events DESC, project_name ASC NULLS FIRST LIMIT 20"
+)
 TOP_WATCHED_VIEW_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY watch_events DESC, project_name ASC NULLS FIRST) AS INTEGER) AS place, "
     f"project_name, watch_events FROM ({TOP_WATCHED_SQL}) t"

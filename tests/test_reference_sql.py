@@ -37,6 +37,7 @@ CASES = {
     "events_per_hour_for_day": (batch.events_per_hour_for_day, dashboard.EVENTS_PER_HOUR_FOR_DAY_SQL),
     "top_watched": (batch.top_watched, dashboard.TOP_WATCHED_SQL),
     "top_watched_view": (batch.top_watched_view, dashboard.TOP_WATCHED_VIEW_SQL),
+    "top_watched_for_day": (batch.top_watched_for_day, dashboard.TOP_WATCHED_FOR_DAY_SQL),
     "max_watch_cell": (batch.max_watch_cell, dashboard.MAX_WATCH_CELL_SQL),
     "watch_hour_pivot": (batch.watch_hour_pivot, dashboard.WATCH_HOUR_PIVOT_SQL),
     "watch_cells_with_totals": (batch.watch_cells_with_totals, dashboard.WATCH_CELLS_WITH_TOTALS_SQL),
