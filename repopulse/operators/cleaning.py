@@ -120,9 +120,9 @@ def bot_filter_audit(events: DataFrame, pattern: str = DEFAULT_BOT_PATTERN) -> D
     return events.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("events"))
 
 
-# Reference SQL (DuckDB, over a view ``repo_events``) stating the same results;
+# Equivalent SQL (DuckDB, over a view ``repo_events``) stating the same results;
 # the tests compare the operators with it. The fragments are shared by the
-# reference SQL of the other operators.
+# equivalent SQL of the other operators.
 
 # Event time: ISO-8601 instants only, NULL for any other text.
 EVENT_TIME_SQL = (

@@ -217,7 +217,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB, over a view ``repo_events``) stating the same results.
+# Equivalent SQL (DuckDB, over a view ``repo_events``) stating the same results.
 
 _CLEAN = f"WITH clean AS ({CLEAN_EVENTS_SQL}) "
 _KEPT = f"WITH kept AS (SELECT * FROM ({EVENTS_SQL}) e WHERE {SURVIVES_SQL}) "

@@ -84,7 +84,7 @@ def watch_leaders_by_day(events: DataFrame, n: int = 20, pattern: str = DEFAULT_
     )
 
 
-# Reference SQL (DuckDB, over a view ``repo_events``) stating the same results.
+# Equivalent SQL (DuckDB, over a view ``repo_events``) stating the same results.
 
 RANK_PROJECTS_IN_HOUR_SQL = (
     f"SELECT hour, project_name, event_count, "

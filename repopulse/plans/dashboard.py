@@ -260,7 +260,7 @@ def top_watched_view(clean: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over a view ``repo_events``) stating the same results.
+# Equivalent SQL (DuckDB, over a view ``repo_events``) stating the same results.
 
 _CLEAN = f"WITH clean AS ({CLEAN_EVENTS_SQL}) "
 _NAMED_TOTALS = (

@@ -134,7 +134,7 @@ def start_shard_ingest(lines: DataFrame, table_path: str, checkpoint: str, avail
     return writer.start(table_path)
 
 
-# Reference SQL (DuckDB, over a view ``repo_events``) stating the final results
+# Equivalent SQL (DuckDB, over a view ``repo_events``) stating the final results
 # of the windowed aggregations once every row has arrived.
 
 _WINDOW_START_SQL = "make_timestamp(CAST(floor(epoch(ts) / 3600) * 3600 AS BIGINT) * 1000000)"

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run by DuckDB."""
+"""Comparison of Spark results with equivalent SQL run by DuckDB."""
 
 from __future__ import annotations
 

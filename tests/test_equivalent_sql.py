@@ -1,4 +1,4 @@
-"""Each batch result equals its reference SQL, on regular and on odd tables."""
+"""Each batch result equals its equivalent SQL, on regular and on odd tables."""
 
 from __future__ import annotations
 
@@ -49,12 +49,12 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf01, name):
+def test_matches_equivalent_sql(spark, sf01, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf01), sf01, sql)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+def test_matches_equivalent_sql_on_odd_tables(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
