@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import approx, bot_authors, cleaning, components, counts, trends
-from repopulse.session import new_work_dir, use_utc
+from repopulse.session import checkpoint_root, new_work_dir, use_utc
 from repopulse.sources import results
 from repopulse.sources.tables import AUTHOR_LABELS, read_table, repo_events
 
+LOG = logging.getLogger(__name__)
+
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repo_events(use_utc(spark), tables_dir)
@@ -38,11 +42,15 @@ def bot_author_model(spark: SparkSession, tables_dir: str) -> bot_authors.Classi
 
 
 def bot_author_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bot_author_model(spark, tables_dir).scores
+    """Bot scores of every commit author email; logs the held-out balanced accuracy."""
+    model = bot_author_model(spark, tables_dir)
+    LOG.info("bot-author classifier: held-out balanced accuracy %s", model.balanced_accuracy())
+    return model.scores
 
 
 def actor_project_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    spark.sparkContext.getCheckpointDir() or new_work_dir(spark, "components")
+    """Project communities; each propagation round is checkpointed under the checkpoint root."""
+    checkpoint_root(spark)
     return components.actor_project_components(_events(spark, tables_dir))
 
 
