@@ -5,10 +5,12 @@ project) pair of clean activity. Two projects belong to one component when a
 chain of edges joins them. Components are found by min-label propagation on
 the bipartite graph: every project starts with its own name as label, actors
 take the smallest label of their projects, projects the smallest label of
-their actors, until nothing changes. Each round is two joins and two
-aggregations over the edge list; no project pairs are ever formed, so an actor
-linked to a third of all projects costs one edge per project, not their
-pairs. Labels are checkpointed every round to cut the lineage.
+their actors, until nothing changes; each round also lets a project take the
+label of its label's project (pointer jumping), which shortens the number of
+rounds on long chains. Each round is two joins and two aggregations over the
+edge list; no project pairs are ever formed, so an actor linked to a third of
+all projects costs one edge per project, not their pairs. Labels are
+checkpointed every round to cut the lineage.
 """
 
 from __future__ import annotations
@@ -30,24 +32,43 @@ def activity_edges(events: DataFrame) -> DataFrame:
     )
 
 
-def project_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _jump(proposed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace each proposed label by the last round's label of that label's project,
+    when smaller.
+
+    A label always names a project of the same component, so this keeps every
+    label inside its component while roughly doubling the distance a small
+    label travels per round.
+    """
+    target = labels.select(F.col("project_name").alias("labelled"), F.col("label").alias("its_label"))
+    return proposed.join(target, F.col("label") == F.col("labelled"), "left").select(
+        "project_name", "previous", F.least("label", F.coalesce("its_label", "label")).alias("label")
+    )
+
+
+def project_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(project_name, component, projects_in_component); component is the smallest
-    project name of the component in binary order."""
+    project name of the component in binary order.
+
+    Rounds run until no label changes; ``max_rounds`` only guards against a
+    runaway loop and raises rather than return unfinished labels.
+    """
     edges = edges.checkpoint()
     labels = edges.select("project_name").distinct().withColumn("label", F.col("project_name")).checkpoint()
     for _ in range(max_rounds):
         actor_labels = edges.join(labels, "project_name").groupBy("actor_id").agg(F.min("label").alias("label"))
         offered = edges.join(actor_labels, "actor_id").groupBy("project_name").agg(F.min("label").alias("offered"))
-        updated = (
-            labels.join(offered, "project_name", "left")
-            .select("project_name", F.least("label", F.coalesce("offered", "label")).alias("label"), "label")
-            .toDF("project_name", "label", "previous")
-            .checkpoint()
+        proposed = labels.join(offered, "project_name", "left").select(
+            "project_name",
+            F.col("label").alias("previous"),
+            F.least("label", F.coalesce("offered", "label")).alias("label"),
         )
-        changed = updated.where(F.col("label") != F.col("previous")).limit(1).count()
+        updated = _jump(proposed, labels).checkpoint()
         labels = updated.select("project_name", "label")
-        if changed == 0:
+        if updated.where(F.col("label") != F.col("previous")).limit(1).count() == 0:
             break
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("projects_in_component"))
     return labels.join(sizes, "label").select(
         "project_name", F.col("label").alias("component"), "projects_in_component"

@@ -202,3 +202,13 @@ def test_json_export_round_trip(spark, odd_dir, tmp_path):
             json.dumps(r, sort_keys=True) for r in expected
         )
     assert any(rec["project_name"] is None for rec in by_result["top_watched"])
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up links: projects c00 .. c39 chained through one actor per neighbouring pair,
+    # listed from the far end so that the smallest name has to travel the whole chain.
+    names = [f"c{i:02d}" for i in range(40)]
+    links = [(i, names[i]) for i in range(39)] + [(i, names[i + 1]) for i in range(39)]
+    edges = spark.createDataFrame(links[::-1], "actor_id BIGINT, project_name STRING")
+    got = {r["project_name"]: (r["component"], r["projects_in_component"]) for r in _rows(components.project_components(edges))}
+    assert got == {name: ("c00", 40) for name in names}
