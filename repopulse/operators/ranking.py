@@ -31,8 +31,27 @@ def _hour_rank() -> Column:
 
 def rank_projects_in_hour(counts: DataFrame) -> DataFrame:
     """(hour, project_name, event_count, rank) with competition ranking: ties share a rank
-    and the next rank skips. The NULL hour is one group."""
-    return counts.select("hour", "project_name", "event_count", _hour_rank().alias("rank"))
+    and the next rank skips. The NULL hour is one group.
+
+    A project's rank is 1 plus the number of projects of its hour with a larger
+    count, which depends on its count only. So the ranks come from a histogram
+    of (hour, event_count) -> projects, with a running sum in count order,
+    joined back on (hour, event_count). The histogram has one row per distinct
+    count value of an hour, so the per-hour window runs over a few thousand
+    rows at most instead of every project of the hour, and the join back keeps
+    the per-project rows in parallel.
+    """
+    histogram = counts.groupBy("hour", "event_count").agg(F.count(F.lit(1)).alias("projects"))
+    larger = Window.partitionBy("hour").orderBy(F.col("event_count").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = histogram.select(
+        F.col("hour").alias("rank_hour"),
+        F.col("event_count").alias("rank_count"),
+        (F.coalesce(F.sum("projects").over(larger), F.lit(0)) + 1).cast("int").alias("rank"),
+    )
+    same_group = F.col("hour").eqNullSafe(F.col("rank_hour")) & (F.col("event_count") == F.col("rank_count"))
+    return counts.join(ranks, same_group).select("hour", "project_name", "event_count", "rank")
 
 
 def top_k_in_hour(counts: DataFrame, k: int = 10) -> DataFrame:
