@@ -1,9 +1,10 @@
 """Ranking and top-k operators.
 
-Per-group top-k compares ``rank()`` with a literal directly after the window,
-which lets Spark plan a partial ``WindowGroupLimit`` before the shuffle: each
-map task forwards only its own top k per group (ties kept), so the window by
-hour does not receive every project of the hour.
+Ranks within an hour come from a histogram of count values rather than from a
+window over every project of the hour: the number of hours is fixed (24 plus
+NULL), so a window partitioned by hour would put a whole hour in one task.
+Per-day top-n uses ``row_number()`` compared with a literal, which Spark plans
+with a partial ``WindowGroupLimit`` before the shuffle.
 """
 
 from __future__ import annotations
@@ -24,40 +25,52 @@ from repopulse.operators.cleaning import (
 from repopulse.operators.counts import COUNT_BY_PROJECT_HOUR_SQL
 
 
-def _hour_rank() -> Column:
-    by_count = Window.partitionBy("hour").orderBy(F.col("event_count").desc())
-    return F.rank().over(by_count)
-
-
-def rank_projects_in_hour(counts: DataFrame) -> DataFrame:
-    """(hour, project_name, event_count, rank) with competition ranking: ties share a rank
-    and the next rank skips. The NULL hour is one group.
+def _count_ranks(counts: DataFrame) -> DataFrame:
+    """(rank_hour, rank_count, rank): the competition rank of every count value of an hour.
 
     A project's rank is 1 plus the number of projects of its hour with a larger
-    count, which depends on its count only. So the ranks come from a histogram
-    of (hour, event_count) -> projects, with a running sum in count order,
-    joined back on (hour, event_count). The histogram has one row per distinct
-    count value of an hour, so the per-hour window runs over a few thousand
-    rows at most instead of every project of the hour, and the join back keeps
-    the per-project rows in parallel.
+    count, which depends on its count only, so ranks come from a histogram of
+    (hour, event_count) -> projects with a running sum in count order. The
+    histogram has one row per distinct count value of an hour, so its window
+    runs over a few thousand rows at most, never over every project of an hour.
     """
     histogram = counts.groupBy("hour", "event_count").agg(F.count(F.lit(1)).alias("projects"))
     larger = Window.partitionBy("hour").orderBy(F.col("event_count").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranks = histogram.select(
+    return histogram.select(
         F.col("hour").alias("rank_hour"),
         F.col("event_count").alias("rank_count"),
         (F.coalesce(F.sum("projects").over(larger), F.lit(0)) + 1).cast("int").alias("rank"),
     )
-    same_group = F.col("hour").eqNullSafe(F.col("rank_hour")) & (F.col("event_count") == F.col("rank_count"))
-    return counts.join(ranks, same_group).select("hour", "project_name", "event_count", "rank")
+
+
+def _same_count_group() -> Column:
+    return F.col("hour").eqNullSafe(F.col("rank_hour")) & (F.col("event_count") == F.col("rank_count"))
+
+
+def rank_projects_in_hour(counts: DataFrame) -> DataFrame:
+    """(hour, project_name, event_count, rank) with competition ranking: ties share a rank
+    and the next rank skips. The NULL hour is one group.
+
+    The count ranks are joined back on (hour, event_count), so the
+    per-project rows stay spread over all tasks.
+    """
+    return counts.join(_count_ranks(counts), _same_count_group()).select(
+        "hour", "project_name", "event_count", "rank"
+    )
 
 
 def top_k_in_hour(counts: DataFrame, k: int = 10) -> DataFrame:
-    """Rows ranked within the top ``k`` of their hour; ties at the boundary are all kept."""
-    return counts.select("hour", "project_name", "event_count", _hour_rank().alias("rank")).where(
-        F.col("rank") <= F.lit(k)
+    """Rows ranked within the top ``k`` of their hour; ties at the boundary are all kept.
+
+    At most k distinct count values of an hour rank within k, so the qualifying
+    (hour, count) pairs are at most 25 * k rows (hours of the day plus NULL);
+    they are broadcast and the counts are filtered by a map-side join.
+    """
+    qualifying = _count_ranks(counts).where(F.col("rank") <= F.lit(k))
+    return counts.join(F.broadcast(qualifying), _same_count_group()).select(
+        "hour", "project_name", "event_count", "rank"
     )
 
 
