@@ -104,3 +104,15 @@ def test_dedupe_keeps_earliest_shard(spark, tables_dir):
     got = batch.dedupe_events(spark, tables_dir).select("id", "shard_file").collect()
     assert len(got) == len(best) == len({r.id for r in got})
     assert all(shard_key(r.shard_file) == best[r.id] for r in got)
+
+
+def test_flat_layout_gives_the_same_results(spark, tables_dir):
+    """Operators read the landed (flat) layout the same way as the nested one."""
+    from repopulse.functions import flatten_event
+    from repopulse.sources.tables import repo_events
+
+    nested = repo_events(spark, tables_dir)
+    flat = flatten_event(nested, "shard_file")
+    assert "repo_name" in flat.columns and "repo" not in flat.columns
+    for build in [cleaning.clean_events, counts.commit_counts_by_author, counts.watchers_per_project, counts.late_event_lag]:
+        assert Counter(map(tuple, build(flat).collect())) == Counter(map(tuple, build(nested).collect()))
