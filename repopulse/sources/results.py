@@ -56,12 +56,13 @@ def export_json(spark: SparkSession, clean: DataFrame, out: str, names: list[str
     """Write results as JSON-lines folders, one per result, as the service returned them.
 
     NULL values are written as ``null`` rather than omitted, map keys become
-    JSON strings and text is written as UTF-8. Returns (result, line) for every
-    written record.
+    JSON strings and text is written as UTF-8. ``out`` must not hold the
+    results yet (an existing folder is an error, never replaced). Returns
+    (result, line) for every written record.
     """
     names = names or SERVICE_RESULTS
     for name in names:
-        DASHBOARD_RESULTS[name](clean).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out}/{name}")
+        DASHBOARD_RESULTS[name](clean).write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{out}/{name}")
     lines = [
         spark.read.option("lineSep", "\n").text(f"{out}/{name}").select(F.lit(name).alias("result"), F.col("value").alias("line"))
         for name in names
