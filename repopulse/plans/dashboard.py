@@ -41,6 +41,11 @@ def _sorted_small(df: DataFrame, *order: Column) -> DataFrame:
     return df.coalesce(1).sortWithinPartitions(*order)
 
 
+def select_fields(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep and rename columns for display: ``mapping`` is {existing name: shown name}."""
+    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
+
+
 def events_per_hour(clean: DataFrame) -> DataFrame:
     """(hour int, total_events bigint), hour ascending with NULL first."""
     return _sorted_small(count_by_hour(clean), _by_hour())
@@ -240,7 +245,7 @@ def hourly_overview(clean: DataFrame, k: int = 10) -> DataFrame:
 def events_series(clean: DataFrame, name: str = "Events") -> DataFrame:
     """One row (id, data array<struct<x int, y bigint>>): the hourly counts as chart points,
     x ascending with NULL first."""
-    points = count_by_hour(clean).select(F.struct(F.col("hour").alias("x"), F.col("total_events").alias("y")).alias("p"))
+    points = select_fields(count_by_hour(clean), {"hour": "x", "total_events": "y"}).select(F.struct("x", "y").alias("p"))
     return points.agg(F.sort_array(F.collect_list("p")).alias("data")).select(F.lit(name).alias("id"), "data")
 
 

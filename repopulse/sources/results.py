@@ -23,6 +23,16 @@ DASHBOARD_RESULTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 SERVICE_RESULTS = ["events_per_hour", "top_watched", "top_watched_hourly", "top_projects_by_hour"]
 
 
+def materialize(spark: SparkSession, df: DataFrame, path: str, refresh: bool = False) -> DataFrame:
+    """Store ``df`` as a Parquet table once and serve the stored copy afterwards.
+
+    Without ``refresh`` an existing table is kept and ``df`` is not computed;
+    with ``refresh`` it is recomputed and overwritten.
+    """
+    df.write.mode("overwrite" if refresh else "ignore").parquet(path)
+    return spark.read.parquet(path)
+
+
 def store_results(
     spark: SparkSession, clean: DataFrame, store: str, refresh: bool = False, names: list[str] | None = None
 ) -> DataFrame:

@@ -117,6 +117,15 @@ def ingest_hourly_shards(spark: SparkSession, path: str | list[str], table_path:
     return spark.read.parquet(table_path)
 
 
+def ingest_days(spark: SparkSession, root: str, days: list[str], table_path: str) -> DataFrame:
+    """Land the shard files of the given days (chosen by file name) into the table.
+
+    Only the listed days' partitions are replaced; other days stay as they are.
+    """
+    paths = [f"{root.rstrip('/')}/{day}-*{SHARD_SUFFIX}" for day in days]
+    return ingest_hourly_shards(spark, paths, table_path)
+
+
 # Declared string fields of an event and of a commit element, as JSON paths.
 # ``from_json`` already fails (and flags the line) when an integer, boolean,
 # object or array field holds another JSON type, but it turns any JSON value in
