@@ -26,6 +26,7 @@ def event_leaves(df: DataFrame) -> dict[str, Column]:
             "repo_name": F.col("repo_name"),
             "created_at": F.col("created_at"),
             "actor_id": F.col("actor_id"),
+            "actor_login": F.col("actor_login"),
             "commits": F.col("payload_commits"),
             "commit_emails": F.col("payload_commits.author_email"),
         }
@@ -34,6 +35,7 @@ def event_leaves(df: DataFrame) -> dict[str, Column]:
         "repo_name": F.col("repo.name"),
         "created_at": F.col("created_at"),
         "actor_id": F.col("actor.id"),
+        "actor_login": F.col("actor.login"),
         "commits": F.col("payload.commits"),
         "commit_emails": F.col("payload.commits.author.email"),
     }

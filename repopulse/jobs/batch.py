@@ -229,3 +229,11 @@ def project_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_event_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.late_event_lag(_events(spark, tables_dir))
+
+
+def top_active_actors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.top_active_actors(_events(spark, tables_dir))
+
+
+def bot_actor_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return counts.bot_actor_share_by_hour(_events(spark, tables_dir))

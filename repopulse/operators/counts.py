@@ -194,6 +194,22 @@ def late_event_lag(events: DataFrame) -> DataFrame:
     return events.groupBy(lag.alias("lag_hours")).agg(_rows().alias("events"))
 
 
+# Logins of automated accounts end with this suffix.
+BOT_LOGIN_SUFFIX = "[bot]"
+
+
+def bot_actor_share_by_hour(events: DataFrame, pattern: str = DEFAULT_BOT_PATTERN) -> DataFrame:
+    """Per UTC hour of day: clean events, those by accounts whose login ends with '[bot]',
+    and their share; automation that the commit-email filter lets through."""
+    login = event_leaves(events)["actor_login"]
+    clean = clean_events_with(events, login.endswith(BOT_LOGIN_SUFFIX).alias("bot_actor"), pattern=pattern)
+    return (
+        clean.groupBy("hour")
+        .agg(_rows().alias("events"), F.count_if(F.col("bot_actor")).alias("bot_actor_events"))
+        .withColumn("bot_actor_share", F.col("bot_actor_events") / F.col("events"))
+    )
+
+
 def select_shard_day(events: DataFrame, day: str) -> DataFrame:
     """Rows of the shard files of one archive day, selected by file name."""
     return events.where(F.col("shard_file").startswith(f"{day}-"))
@@ -201,6 +217,7 @@ def select_shard_day(events: DataFrame, day: str) -> DataFrame:
 
 __all__ = [
     "bot_email_matches",
+    "bot_actor_share_by_hour",
     "bot_push_share_by_hour",
     "commit_counts_by_author",
     "count_by_hour",
@@ -278,3 +295,9 @@ LATE_EVENT_LAG_SQL = (
     f"SELECT CAST(floor(({_SHARD_EPOCH_SQL} - floor(epoch(ts) / 3600) * 3600) / 3600) AS INTEGER) AS lag_hours, "
     f"count(*) AS events FROM ({EVENTS_SQL}) e GROUP BY 1"
 )
+BOT_ACTOR_SHARE_BY_HOUR_SQL = (
+    _KEPT + f"SELECT {UTC_HOUR_SQL} AS hour, count(*) AS events, "
+    "count(*) FILTER (WHERE ends_with(actor.login, '[bot]')) AS bot_actor_events, "
+    "CAST(count(*) FILTER (WHERE ends_with(actor.login, '[bot]')) AS DOUBLE) / count(*) AS bot_actor_share "
+    "FROM kept GROUP BY 1"
+)

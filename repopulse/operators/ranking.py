@@ -80,6 +80,17 @@ def top_n(df: DataFrame, n: int, *order: Column) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def top_active_actors(events: DataFrame, n: int = 20, pattern: str = DEFAULT_BOT_PATTERN) -> DataFrame:
+    """(actor_login, events): the n accounts with the most clean events.
+
+    The NULL login (events without an actor) is a group of its own; ties at
+    the cut are broken by login, NULL first.
+    """
+    clean = clean_events_with(events, event_leaves(events)["actor_login"].alias("actor_login"), pattern=pattern)
+    per_actor = clean.groupBy("actor_login").agg(F.count(F.lit(1)).alias("events"))
+    return top_n(per_actor, n, F.col("events").desc(), F.col("actor_login").asc_nulls_first())
+
+
 def leader_hours_per_project(top_k: DataFrame) -> DataFrame:
     """(project_name, hours_in_top, best_rank, events_in_top) over the non-NULL hours of
     the long-form hourly leaderboards."""
@@ -136,3 +147,7 @@ WATCH_LEADERS_BY_DAY_SQL = (
     "ORDER BY watch_events DESC, project_name ASC NULLS FIRST) AS INTEGER) AS place, project_name, watch_events FROM counts) "
     "SELECT * FROM ranked WHERE place <= 20"
 )
+TOP_ACTIVE_ACTORS_SQL = (
+    f"SELECT actor.login AS actor_login, count(*) AS events FROM ({EVENTS_SQL}) e WHERE {SURVIVES_SQL} "
+    "GROUP BY 1 ORDER BY events DESC, actor_login ASC NULLS FIRST LIMIT 20"
+)

@@ -29,6 +29,8 @@ CASES = {
     "commit_counts_by_author": (batch.commit_counts_by_author, counts.COMMIT_COUNTS_BY_AUTHOR_SQL),
     "bot_push_share_by_hour": (batch.bot_push_share_by_hour, counts.BOT_PUSH_SHARE_BY_HOUR_SQL),
     "late_event_lag": (batch.late_event_lag, counts.LATE_EVENT_LAG_SQL),
+    "bot_actor_share_by_hour": (batch.bot_actor_share_by_hour, counts.BOT_ACTOR_SHARE_BY_HOUR_SQL),
+    "top_active_actors": (batch.top_active_actors, ranking.TOP_ACTIVE_ACTORS_SQL),
     "rank_projects_in_hour": (batch.rank_projects_in_hour, ranking.RANK_PROJECTS_IN_HOUR_SQL),
     "top_k_in_hour": (batch.top_k_in_hour, ranking.TOP_K_IN_HOUR_SQL),
     "leader_hours_per_project": (batch.leader_hours_per_project, ranking.LEADER_HOURS_PER_PROJECT_SQL),
