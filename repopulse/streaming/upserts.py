@@ -45,11 +45,31 @@ def start_upserts(
     return writer.start()
 
 
-def read_latest(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
-    """Current value of every key: its row from the latest batch that updated it."""
-    versions = spark.read.parquet(table_path)
+def _latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in versions.columns if c not in keys and c != BATCH_COLUMN]
     latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COLUMN)).alias("latest")
+        F.max_by(F.struct(*[F.col(c) for c in values], F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("latest")
     )
-    return latest.select(*keys, *[F.col(f"latest.{c}").alias(c) for c in values])
+    return latest.select(*keys, *[F.col(f"latest.{c}").alias(c) for c in values], F.col(f"latest.{BATCH_COLUMN}"))
+
+
+def read_latest(spark: SparkSession, table_path: str, keys: list[str], compacted_path: str | None = None) -> DataFrame:
+    """Current value of every key: its row from the latest batch that updated it.
+
+    With ``compacted_path`` (written by :func:`compact_upserts`) only the batches
+    after the compaction are read from the upsert table; partition pruning on
+    ``batch_id`` skips the older folders.
+    """
+    versions = spark.read.parquet(table_path)
+    if compacted_path:
+        base = spark.read.parquet(compacted_path)
+        last = base.agg(F.max(BATCH_COLUMN)).scalar()
+        versions = base.unionByName(versions.where(F.col(BATCH_COLUMN) > last))
+    return _latest_versions(versions, keys).drop(BATCH_COLUMN)
+
+
+def compact_upserts(spark: SparkSession, table_path: str, keys: list[str], compacted_path: str) -> DataFrame:
+    """Fold every batch of an upsert table into one row per key, with the batch it came
+    from, written to a new folder ``compacted_path`` (an existing folder is an error)."""
+    _latest_versions(spark.read.parquet(table_path), keys).write.mode("errorifexists").parquet(compacted_path)
+    return spark.read.parquet(compacted_path)

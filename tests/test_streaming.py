@@ -92,3 +92,23 @@ def test_leaderboard_and_windows_and_sink(spark, tmp_path):
     assert sum(r.bot_pushes for r in alerts) == 3
 
     assert Counter(map(tuple, spark.read.parquet(sink).collect())) == Counter(map(tuple, clean.collect()))
+
+
+def test_compacted_totals_equal_full_read(spark, tmp_path):
+    from repopulse.streaming.upserts import compact_upserts
+
+    table, checkpoint = str(tmp_path / "totals"), str(tmp_path / "checkpoint")
+    folder = str(tmp_path / "arrivals")
+
+    def step(rows, shard):
+        _events(spark, rows, shard).write.mode("append").parquet(folder)
+        jobs.start_aggregation(jobs.hour_profile_counts(jobs.event_stream(spark, folder)), table, checkpoint).awaitTermination()
+
+    step(EDGE_ROWS[:11], "2024-01-08-1.json.gz")
+    compacted = str(tmp_path / "compacted")
+    compact_upserts(spark, table, ["hour"], compacted)
+    step(EDGE_ROWS[11:], "2024-01-08-2.json.gz")
+    full = {r.hour: r.total_events for r in read_latest(spark, table, ["hour"]).collect()}
+    folded = {r.hour: r.total_events for r in read_latest(spark, table, ["hour"], compacted).collect()}
+    assert folded == full
+    assert sum(full.values()) == cleaning.clean_events(_events(spark, EDGE_ROWS, "x")).count()
