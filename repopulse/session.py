@@ -9,12 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (timestamps are shown and
 # written in UTC), adaptive execution with partition coalescing and skew-join
-# splitting, and the UI off for batch runs.
+# splitting, streaming state in RocksDB (off the JVM heap, so per-project state
+# can grow past executor memory), and the UI off for batch runs.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
