@@ -36,9 +36,11 @@ def _by_total() -> list[Column]:
 
 def _sorted_small(df: DataFrame, *order: Column) -> DataFrame:
     """Sort a result with a fixed small bound (one row per hour of day plus NULL) in a
-    single partition; a global ``orderBy`` would add a range-partitioning shuffle
-    and a sampling job for at most 25 rows."""
-    return df.coalesce(1).sortWithinPartitions(*order)
+    single partition. A global ``orderBy`` would add a sampling job for the
+    range bounds of at most 25 rows; ``coalesce(1)`` would pull the aggregation
+    that produces them into one task. ``repartition(1)`` moves only the final
+    rows."""
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 def select_fields(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
