@@ -93,15 +93,21 @@ def top_active_actors(events: DataFrame, n: int = 20, pattern: str = DEFAULT_BOT
 
 def leader_hours_per_project(top_k: DataFrame) -> DataFrame:
     """(project_name, hours_in_top, best_rank, events_in_top) over the non-NULL hours of
-    the long-form hourly leaderboards."""
+    the long-form hourly leaderboards.
+
+    The NULL hour is left out inside the aggregates rather than by a filter: a
+    filter would be pushed into only one of the two branches that read the
+    (project, hour) counts, and they could no longer share one shuffle.
+    """
+    in_hour = F.col("hour").isNotNull()
     return (
-        top_k.where(F.col("hour").isNotNull())
-        .groupBy("project_name")
+        top_k.groupBy("project_name")
         .agg(
-            F.count(F.lit(1)).alias("hours_in_top"),
-            F.min("rank").alias("best_rank"),
-            F.sum("event_count").alias("events_in_top"),
+            F.count_if(in_hour).alias("hours_in_top"),
+            F.min(F.when(in_hour, F.col("rank"))).alias("best_rank"),
+            F.sum(F.when(in_hour, F.col("event_count"))).alias("events_in_top"),
         )
+        .where(F.col("hours_in_top") > 0)
     )
 
 
