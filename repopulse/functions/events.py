@@ -41,38 +41,66 @@ def event_leaves(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def _flat_commit(commit: Column) -> Column:
+def _keep(path: str, value: Column) -> Column:
+    return value
+
+
+def _flat_commit(commit: Column, guard=_keep) -> Column:
     flat = F.struct(
-        commit["sha"].alias("sha"),
-        commit["author"]["email"].alias("author_email"),
-        commit["author"]["name"].alias("author_name"),
-        commit["message"].alias("message"),
+        guard("$.sha", commit["sha"]).alias("sha"),
+        guard("$.author.email", commit["author"]["email"]).alias("author_email"),
+        guard("$.author.name", commit["author"]["name"]).alias("author_name"),
+        guard("$.message", commit["message"]).alias("message"),
         commit["distinct"].alias("is_distinct"),
-        commit["url"].alias("url"),
+        guard("$.url", commit["url"]).alias("url"),
     )
     return F.when(commit.isNotNull(), flat)
 
 
-def flat_event_columns(prefix: str = "") -> list[Column]:
+# String fields of the actor, repo and payload structs.
+_ACTOR_STRINGS = {"login", "display_login", "gravatar_id", "url", "avatar_url"}
+_REPO_STRINGS = {"name", "url"}
+_PAYLOAD_STRINGS = {"ref", "head", "before"}
+
+
+def flat_event_columns(prefix: str = "", string_guard=None, commit_string_guard=None) -> list[Column]:
     """Flat columns of a nested event struct (or of top-level nested columns when
-    ``prefix`` is empty), in the order of ``FLAT_EVENT_COLUMNS``."""
+    ``prefix`` is empty), in the order of ``FLAT_EVENT_COLUMNS``.
+
+    ``string_guard(json_path, column)`` and ``commit_string_guard(index,
+    json_path, column)`` may wrap the string fields, e.g. to null values that
+    were not JSON strings.
+    """
+    guard = string_guard or _keep
 
     def c(name: str) -> Column:
         return F.col(f"{prefix}{name}")
 
     columns = [
-        c("id").alias("id"),
-        c("type").alias("type"),
+        guard("$.id", c("id")).alias("id"),
+        guard("$.type", c("type")).alias("type"),
     ]
     for field in ["id", "login", "display_login", "gravatar_id", "url", "avatar_url"]:
-        columns.append(c(f"actor.{field}").alias(f"actor_{field}"))
+        value = c(f"actor.{field}")
+        columns.append((guard(f"$.actor.{field}", value) if field in _ACTOR_STRINGS else value).alias(f"actor_{field}"))
     for field in ["id", "name", "url"]:
-        columns.append(c(f"repo.{field}").alias(f"repo_{field}"))
+        value = c(f"repo.{field}")
+        columns.append((guard(f"$.repo.{field}", value) if field in _REPO_STRINGS else value).alias(f"repo_{field}"))
     for field in ["repository_id", "push_id", "size", "distinct_size", "ref", "head", "before"]:
-        columns.append(c(f"payload.{field}").alias(f"payload_{field}"))
-    columns.append(F.transform(c("payload.commits"), _flat_commit).alias("payload_commits"))
+        value = c(f"payload.{field}")
+        columns.append(
+            (guard(f"$.payload.{field}", value) if field in _PAYLOAD_STRINGS else value).alias(f"payload_{field}")
+        )
+    if commit_string_guard:
+        commits = F.transform(
+            c("payload.commits"),
+            lambda commit, i: _flat_commit(commit, lambda path, value: commit_string_guard(i, path, value)),
+        )
+    else:
+        commits = F.transform(c("payload.commits"), _flat_commit)
+    columns.append(commits.alias("payload_commits"))
     columns.append(c("public").alias("is_public"))
-    columns.append(c("created_at").alias("created_at"))
+    columns.append(guard("$.created_at", c("created_at")).alias("created_at"))
     return columns
 
 

@@ -20,6 +20,7 @@ from repopulse.schema import EVENT_DDL, FLAT_EVENT_COLUMNS
 
 SHARD_SUFFIX = ".json.gz"
 _CORRUPT = "_corrupt_record"
+VARIANT_COLUMN = "_variant"
 _BLANK = r"^\s*$"
 _OPENS_OBJECT = r"^\s*\{"
 
@@ -47,13 +48,56 @@ def is_blank(line: Column) -> Column:
     return line.rlike(_BLANK)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+# Declared string fields of an event and of a commit element, as JSON paths.
+# ``from_json`` already fails (and flags the line) when an integer, boolean,
+# object or array field holds another JSON type, but it turns any JSON value in
+# a string field into text; these paths are checked for that case.
+_STRING_PATHS = [
+    "$.id",
+    "$.type",
+    "$.actor.login",
+    "$.actor.display_login",
+    "$.actor.gravatar_id",
+    "$.actor.url",
+    "$.actor.avatar_url",
+    "$.repo.name",
+    "$.repo.url",
+    "$.payload.ref",
+    "$.payload.head",
+    "$.payload.before",
+    "$.created_at",
+]
+_COMMIT_STRING_PATHS = ["$.sha", "$.author.email", "$.author.name", "$.message", "$.url"]
+
+
+def _holds_non_string(variant: Column, path: str) -> Column:
+    """Whether ``path`` holds a non-null JSON value that is not a string."""
+    text = F.to_json(F.variant_get(variant, path, "variant"))
+    return F.coalesce(~(text.startswith('"') | (text == "null")), F.lit(False))
+
+
+def _non_string_value(variant: Column, paths: list[str]) -> Column:
+    """Whether a path of ``paths`` holds a non-null JSON value that is not a string."""
+    checks = [_holds_non_string(variant, path) for path in paths]
+    result = checks[0]
+    for check in checks[1:]:
+        result = result | check
+    return result
+
+
+def parse_lines(lines: DataFrame, strict_strings: bool = True) -> DataFrame:
     """Parse non-blank ``line`` values with the event schema.
 
     Adds ``event`` (the parsed struct; all fields NULL for a line that is not a
     JSON object) and ``is_object`` (whether the line is one JSON object). The
     object test parses a line a second time only when the first parse flagged
     it, which happens for broken text and for mistyped fields.
+
+    ``from_json`` nulls a mistyped integer, boolean, object or array field but
+    keeps the text of any JSON value found in a string field. With
+    ``strict_strings`` the line's variant form is kept as well, and
+    :func:`flat_events` sets such string fields to NULL; this costs a second,
+    lighter parse of object lines.
     """
     schema = f"{EVENT_DDL}, {_CORRUPT} STRING"
     parsed = lines.where(~is_blank(F.col("line"))).withColumn(
@@ -63,12 +107,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is_object = line.rlike(_OPENS_OBJECT) & (
         F.col(f"event.{_CORRUPT}").isNull() | F.json_object_keys(line).isNotNull()
     )
-    return parsed.withColumn("is_object", is_object)
+    parsed = parsed.withColumn("is_object", is_object)
+    if strict_strings:
+        parsed = parsed.withColumn(VARIANT_COLUMN, F.when(F.col("is_object"), F.try_parse_json(line)))
+    return parsed
 
 
 def flat_events(parsed: DataFrame, *extra: str) -> DataFrame:
-    """Parsed lines in the flat event layout; ``extra`` columns are kept after them."""
-    return parsed.select(*flat_event_columns("event."), *extra)
+    """Parsed lines in the flat event layout; ``extra`` columns are kept after them.
+
+    When the lines were parsed with ``strict_strings``, a declared string field
+    whose JSON value was not a string is NULL.
+    """
+    if VARIANT_COLUMN not in parsed.columns:
+        return parsed.select(*flat_event_columns("event."), *extra)
+    variant = F.col(VARIANT_COLUMN)
+    commits_json = F.try_variant_get(variant, "$.payload.commits", "array<variant>")
+
+    def event_guard(path: str, value: Column) -> Column:
+        return F.when(~_holds_non_string(variant, path), value)
+
+    def commit_guard(index: Column, path: str, value: Column) -> Column:
+        return F.when(~_holds_non_string(F.get(commits_json, index), path), value)
+
+    return parsed.select(*flat_event_columns("event.", event_guard, commit_guard), *extra)
 
 
 def read_events(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -126,40 +188,6 @@ def ingest_days(spark: SparkSession, root: str, days: list[str], table_path: str
     return ingest_hourly_shards(spark, paths, table_path)
 
 
-# Declared string fields of an event and of a commit element, as JSON paths.
-# ``from_json`` already fails (and flags the line) when an integer, boolean,
-# object or array field holds another JSON type, but it turns any JSON value in
-# a string field into text; these paths are checked for that case.
-_STRING_PATHS = [
-    "$.id",
-    "$.type",
-    "$.actor.login",
-    "$.actor.display_login",
-    "$.actor.gravatar_id",
-    "$.actor.url",
-    "$.actor.avatar_url",
-    "$.repo.name",
-    "$.repo.url",
-    "$.payload.ref",
-    "$.payload.head",
-    "$.payload.before",
-    "$.created_at",
-]
-_COMMIT_STRING_PATHS = ["$.sha", "$.author.email", "$.author.name", "$.message", "$.url"]
-
-
-def _non_string_value(variant: Column, paths: list[str]) -> Column:
-    """Whether a path of ``paths`` holds a non-null JSON value that is not a string."""
-    checks = []
-    for path in paths:
-        text = F.to_json(F.variant_get(variant, path, "variant"))
-        checks.append(F.coalesce(~(text.startswith('"') | (text == "null")), F.lit(False)))
-    result = checks[0]
-    for check in checks[1:]:
-        result = result | check
-    return result
-
-
 def mistyped_fields(parsed_event: Column, line: Column) -> Column:
     """Whether a JSON object line holds a value of the wrong JSON type at any depth of
     the event schema. Missing and undeclared keys are not errors.

@@ -66,3 +66,22 @@ def test_materialize_keeps_the_stored_copy_until_refresh(spark, tmp_path):
     assert results.materialize(spark, spark.range(3), path).count() == 3
     assert results.materialize(spark, spark.range(5), path).count() == 3
     assert results.materialize(spark, spark.range(5), path, refresh=True).count() == 5
+
+
+def test_non_string_values_in_string_fields_read_as_null(spark, tmp_path):
+    # Made-up lines for the test: JSON numbers, booleans and objects where strings belong.
+    path = tmp_path / "2024-01-08-5.json.gz"
+    lines = [
+        '{"id":5,"type":"WatchEvent","actor":{"id":1,"login":7},"repo":{"id":2,"name":{"x":1}},"created_at":"2024-01-08T05:00:00Z"}',
+        '{"id":"6","type":true,"payload":{"size":2,"ref":3,"commits":[{"sha":1,"author":{"email":"a@x","name":false}},null]}}',
+    ]
+    with gzip.open(path, "wt", encoding="utf-8") as handle:
+        handle.write("\n".join(lines) + "\n")
+    first, second = sorted(shards.read_events(spark, str(path)).collect(), key=lambda r: r.actor_id is None)
+    assert (first.id, first.type, first.actor_id, first.actor_login, first.repo_id, first.repo_name) == (
+        None, "WatchEvent", 1, None, 2, None
+    )
+    assert first.created_at == "2024-01-08T05:00:00Z"
+    assert (second.id, second.type, second.payload_size, second.payload_ref) == ("6", None, 2, None)
+    commit, missing = second.payload_commits
+    assert (commit.sha, commit.author_email, commit.author_name) == (None, "a@x", None) and missing is None
