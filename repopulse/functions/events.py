@@ -97,7 +97,7 @@ def flat_event_columns(prefix: str = "", string_guard=None, commit_string_guard=
             lambda commit, i: _flat_commit(commit, lambda path, value: commit_string_guard(i, path, value)),
         )
     else:
-        commits = F.transform(c("payload.commits"), _flat_commit)
+        commits = F.transform(c("payload.commits"), lambda commit: _flat_commit(commit))
     columns.append(commits.alias("payload_commits"))
     columns.append(c("public").alias("is_public"))
     columns.append(guard("$.created_at", c("created_at")).alias("created_at"))
