@@ -63,13 +63,15 @@ _REPO_STRINGS = {"name", "url"}
 _PAYLOAD_STRINGS = {"ref", "head", "before"}
 
 
-def flat_event_columns(prefix: str = "", string_guard=None, commit_string_guard=None) -> list[Column]:
+def flat_event_columns(
+    prefix: str = "", string_guard=None, commit_string_guard=None, commits: Column | None = None
+) -> list[Column]:
     """Flat columns of a nested event struct (or of top-level nested columns when
     ``prefix`` is empty), in the order of ``FLAT_EVENT_COLUMNS``.
 
     ``string_guard(json_path, column)`` and ``commit_string_guard(index,
     json_path, column)`` may wrap the string fields, e.g. to null values that
-    were not JSON strings.
+    were not JSON strings; ``commits`` may replace the nested commit list.
     """
     guard = string_guard or _keep
 
@@ -91,14 +93,15 @@ def flat_event_columns(prefix: str = "", string_guard=None, commit_string_guard=
         columns.append(
             (guard(f"$.payload.{field}", value) if field in _PAYLOAD_STRINGS else value).alias(f"payload_{field}")
         )
+    nested_commits = c("payload.commits") if commits is None else commits
     if commit_string_guard:
-        commits = F.transform(
-            c("payload.commits"),
+        flat_commits = F.transform(
+            nested_commits,
             lambda commit, i: _flat_commit(commit, lambda path, value: commit_string_guard(i, path, value)),
         )
     else:
-        commits = F.transform(c("payload.commits"), lambda commit: _flat_commit(commit))
-    columns.append(commits.alias("payload_commits"))
+        flat_commits = F.transform(nested_commits, lambda commit: _flat_commit(commit))
+    columns.append(flat_commits.alias("payload_commits"))
     columns.append(c("public").alias("is_public"))
     columns.append(guard("$.created_at", c("created_at")).alias("created_at"))
     return columns

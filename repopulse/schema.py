@@ -23,6 +23,11 @@ EVENT_DDL = (
 )
 
 
+# One element of ``payload.commits`` in the nested schema.
+COMMIT_DDL = (
+    "STRUCT<sha: STRING, author: STRUCT<email: STRING, name: STRING>, message: STRING, distinct: BOOLEAN, url: STRING>"
+)
+
 # Element type of the flat commit list: the nested author struct is lifted
 # into two columns and the reserved word `distinct` becomes `is_distinct`.
 FLAT_COMMIT_DDL = (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.events import flat_event_columns
 from repopulse.functions.times import shard_date
-from repopulse.schema import EVENT_DDL, FLAT_EVENT_COLUMNS
+from repopulse.schema import COMMIT_DDL, EVENT_DDL, FLAT_EVENT_COLUMNS
 
 SHARD_SUFFIX = ".json.gz"
 _CORRUPT = "_corrupt_record"
@@ -130,7 +130,17 @@ def flat_events(parsed: DataFrame, *extra: str) -> DataFrame:
     def commit_guard(index: Column, path: str, value: Column) -> Column:
         return F.when(~_holds_non_string(F.get(commits_json, index), path), value)
 
-    return parsed.select(*flat_event_columns("event.", event_guard, commit_guard), *extra)
+    # ``from_json`` drops the whole commit list when one entry is not an
+    # object; such a list is rebuilt entry by entry, the odd entries as NULL.
+    parsed_commits = F.col("event.payload.commits")
+    rebuilt = F.transform(
+        commits_json,
+        lambda entry: F.when(
+            F.schema_of_variant(entry).startswith("OBJECT"), F.from_json(F.to_json(entry), COMMIT_DDL)
+        ),
+    )
+    commits = F.when(parsed_commits.isNull() & commits_json.isNotNull(), rebuilt).otherwise(parsed_commits)
+    return parsed.select(*flat_event_columns("event.", event_guard, commit_guard, commits), *extra)
 
 
 def read_events(spark: SparkSession, path: str | list[str]) -> DataFrame:
