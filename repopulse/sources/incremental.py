@@ -12,7 +12,9 @@ arrived up to a point in time and were not applied yet:
 3. the applied delivery ids are appended to the table's delivery log.
 
 Step 1 makes a run idempotent: a run that stopped after step 2 and before step
-3 is simply repeated by the next run, which yields the same rows.
+3 is simply repeated by the next run, which yields the same rows. Readers also
+drop rows of replaced deliveries using the log, which covers a shard date left
+with no rows at all (a partition overwrite writes nothing for it).
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from repopulse.sources.shards import landed_events, parse_lines
 
 LANDED_COLUMNS = ["delivery_id", "id", "type", "created_at", "shard_file", "shard_date"]
-_LOG_SCHEMA = "delivery_id BIGINT, applied_at TIMESTAMP"
+_LOG_SCHEMA = "delivery_id BIGINT, replaces_delivery_id BIGINT, applied_at TIMESTAMP"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -95,16 +97,17 @@ def apply_deliveries(
     staged = f"{staging_root.rstrip('/')}/apply-{uuid.uuid4().hex[:12]}"
     content.write.partitionBy("shard_date").parquet(staged)
     (
-        spark.read.parquet(staged)
+        spark.read.schema(content.schema)
+        .parquet(staged)
         .select(*LANDED_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("shard_date")
         .parquet(table_path)
     )
-    log_rows = [(delivery_id,) for delivery_id in applied_ids]
+    log_rows = [(row.delivery_id, row.replaces_delivery_id) for row in pending_rows]
     (
-        spark.createDataFrame(log_rows, "delivery_id BIGINT")
+        spark.createDataFrame(log_rows, "delivery_id BIGINT, replaces_delivery_id BIGINT")
         .withColumn("applied_at", F.current_timestamp())
         .write.mode("append")
         .parquet(log_path)
@@ -113,5 +116,16 @@ def apply_deliveries(
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
-    """The landed table in its column order."""
-    return spark.read.parquet(table_path).select(*LANDED_COLUMNS)
+    """The landed table in its column order, without rows of replaced deliveries.
+
+    Replaced rows are normally gone from the files already; a shard date whose
+    new content was empty cannot be rewritten by a partition overwrite, so the
+    delivery log is applied on read as well (an anti-join with the replaced
+    ids, one row per replacement).
+    """
+    replaced = (
+        applied_deliveries(spark, f"{table_path.rstrip('/')}/_deliveries")
+        .where(F.col("replaces_delivery_id").isNotNull())
+        .select(F.col("replaces_delivery_id").alias("delivery_id"))
+    )
+    return spark.read.parquet(table_path).join(replaced, "delivery_id", "left_anti").select(*LANDED_COLUMNS)

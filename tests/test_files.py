@@ -99,3 +99,20 @@ def test_incremental_run_repeated_after_a_stop_before_logging(spark, sf01, tmp_p
     spark.read.parquet(lost_log).write.mode("overwrite").parquet(log)
     incremental.apply_deliveries(spark, lines, deliveries, table, str(tmp_path / "stage"))
     assert _landed_counter(incremental.read_landed(spark, table)) == brute.landed_ids(sf01)
+
+
+def test_replacement_without_rows_leaves_no_old_rows(spark, tmp_path):
+    # Made-up deliveries for the test: the second replaces the first with a blank line only.
+    deliveries = spark.createDataFrame(
+        [(1, "2024-01-08-1.json.gz", "2024-01-08 02:00:00", None), (2, "2024-01-08-1.json.gz", "2024-01-08 03:00:00", 1)],
+        "delivery_id BIGINT, shard_file STRING, delivered_at STRING, replaces_delivery_id BIGINT",
+    ).withColumn("delivered_at", F.to_timestamp("delivered_at"))
+    lines = spark.createDataFrame(
+        [(1, 1, '{"id":"a","type":"WatchEvent"}'), (1, 2, '{"id":"b"}'), (2, 1, "   ")],
+        "delivery_id BIGINT, line_no BIGINT, line STRING",
+    )
+    table = str(tmp_path / "landed")
+    first = incremental.apply_deliveries(spark, lines, deliveries, table, str(tmp_path / "stage"), until="2024-01-08 02:30:00")
+    assert first == 1 and incremental.read_landed(spark, table).count() == 2
+    incremental.apply_deliveries(spark, lines, deliveries, table, str(tmp_path / "stage"))
+    assert incremental.read_landed(spark, table).count() == 0
