@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repopulse.operators.cleaning import clean_events
+from repopulse.plans import dashboard
 from repopulse.session import new_work_dir, use_utc
 from repopulse.sources import incremental, shards
 from repopulse.sources.tables import EVENT_LINES, SHARD_DELIVERIES, read_table
@@ -47,3 +49,16 @@ def incremental_shard_ingest(spark: SparkSession, tables_dir: str, table_path: s
         until=until,
     )
     return incremental.read_landed(spark, table_path)
+
+
+def delivered_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object lines of the current deliveries, parsed into the flat event layout."""
+    current = shards.current_deliveries(_deliveries(spark, tables_dir))
+    lines = shards.delivery_lines(_lines(spark, tables_dir), current)
+    return shards.landed_events(shards.parse_lines(lines))
+
+
+def delivered_events_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean events per hour of day over the events as the shard deliveries carry them,
+    parsed from the raw lines (the landing path) rather than from the parsed table."""
+    return dashboard.events_per_hour(clean_events(delivered_events(spark, tables_dir)))

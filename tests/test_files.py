@@ -116,3 +116,45 @@ def test_replacement_without_rows_leaves_no_old_rows(spark, tmp_path):
     assert first == 1 and incremental.read_landed(spark, table).count() == 2
     incremental.apply_deliveries(spark, lines, deliveries, table, str(tmp_path / "stage"))
     assert incremental.read_landed(spark, table).count() == 0
+
+
+@pytest.mark.parametrize("where", ["sf01", "odd_dir"])
+def test_delivered_events_per_hour_matches_plain_parse(spark, request, where):
+    import re
+    from datetime import datetime, timezone
+
+    tables_dir = request.getfixturevalue(where)
+    lines, deliveries = brute.table(tables_dir, "event_lines"), brute.table(tables_dir, "shard_deliveries")
+    current = brute.current_delivery_ids(deliveries)
+    iso = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$")
+    expected = Counter()
+    for delivery_id, line in zip(lines.delivery_id, lines.line):
+        obj = brute.parse_object(line) if delivery_id in current and not brute.is_blank(line) else None
+        if obj is None:
+            continue
+        kind = obj.get("type") if isinstance(obj.get("type"), str) else None
+        payload = obj.get("payload") if isinstance(obj.get("payload"), dict) else {}
+        commits = payload.get("commits") if isinstance(payload.get("commits"), list) else None
+        if commits is None:
+            flag = None
+        else:
+            emails = [
+                (c.get("author") or {}).get("email") if isinstance(c, dict) and isinstance(c.get("author"), dict) else None
+                for c in commits
+            ]
+            emails = [e if isinstance(e, str) else None for e in emails]
+            flag = True if any(e is not None and "bot@" in e for e in emails) else (None if None in emails else False)
+        if kind == "PushEvent" and flag is not False:
+            continue
+        if kind is None and flag is not False:
+            continue
+        created = obj.get("created_at") if isinstance(obj.get("created_at"), str) else None
+        hour = None
+        if created and iso.match(created):
+            try:
+                hour = datetime.fromisoformat(created.replace("Z", "+00:00")).astimezone(timezone.utc).hour
+            except ValueError:
+                hour = None
+        expected[hour] += 1
+    got = {r.hour: r.total_events for r in files.delivered_events_per_hour(spark, tables_dir).collect()}
+    assert got == dict(expected)
