@@ -35,8 +35,8 @@ def _by_total() -> list[Column]:
 
 
 def _sorted_small(df: DataFrame, *order: Column) -> DataFrame:
-    """Sort a result with a fixed small bound (one row per hour of day plus NULL) in a
-    single partition. A global ``orderBy`` would add a sampling job for the
+    """Sort a result with a fixed small bound (hours of the day, or the cells of a
+    top-n cut) in a single partition. A global ``orderBy`` would add a sampling job for the
     range bounds of at most 25 rows; ``coalesce(1)`` would pull the aggregation
     that produces them into one task. ``repartition(1)`` moves only the final
     rows."""
@@ -139,7 +139,7 @@ def watch_cells_with_totals(clean: DataFrame) -> DataFrame:
 
 def top_watched_cells(clean: DataFrame, n: int = 20) -> DataFrame:
     """The hourly watch cells of the n named projects with the largest totals, in that order."""
-    return _nonempty_cells(_top_profiles(clean, n)).orderBy(*_by_total(), _by_hour())
+    return _sorted_small(_nonempty_cells(_top_profiles(clean, n)), *_by_total(), _by_hour())
 
 
 def _dense(profiles: DataFrame, *keep: str) -> DataFrame:
@@ -191,7 +191,7 @@ def watch_heatmap(clean: DataFrame, n: int = 20, show: int = 10) -> DataFrame:
         F.max(F.array_max("cells")).over(everything).alias("max_cell"),
     )
     shown = _dense(ranked.where(F.col("place") <= F.lit(show)), "place", "max_cell")
-    return _scaled(shown.orderBy("place", "hour"), F.col("max_cell"))
+    return _scaled(_sorted_small(shown, F.col("place"), F.col("hour")), F.col("max_cell"))
 
 
 def top_projects_by_hour_long(clean: DataFrame, k: int = 10) -> DataFrame:
