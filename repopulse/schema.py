@@ -23,6 +23,27 @@ EVENT_DDL = (
 )
 
 
+# The event schema with every string field read as VARIANT: one parse then
+# gives each string field's value together with its JSON type, so a number or
+# object found where a string belongs can be told apart from a string.
+STRICT_EVENT_DDL = (
+    "id VARIANT, "
+    "type VARIANT, "
+    "actor STRUCT<id: BIGINT, login: VARIANT, display_login: VARIANT, gravatar_id: VARIANT, "
+    "url: VARIANT, avatar_url: VARIANT>, "
+    "repo STRUCT<id: BIGINT, name: VARIANT, url: VARIANT>, "
+    "payload STRUCT<repository_id: BIGINT, push_id: BIGINT, size: INT, distinct_size: INT, "
+    "ref: VARIANT, head: VARIANT, before: VARIANT, "
+    "commits: ARRAY<STRUCT<sha: VARIANT, author: STRUCT<email: VARIANT, name: VARIANT>, "
+    "message: VARIANT, distinct: BOOLEAN, url: VARIANT>>>, "
+    "public BOOLEAN, "
+    "created_at VARIANT"
+)
+STRICT_COMMIT_DDL = (
+    "STRUCT<sha: VARIANT, author: STRUCT<email: VARIANT, name: VARIANT>, message: VARIANT, distinct: BOOLEAN, "
+    "url: VARIANT>"
+)
+
 # One element of ``payload.commits`` in the nested schema.
 COMMIT_DDL = (
     "STRUCT<sha: STRING, author: STRUCT<email: STRING, name: STRING>, message: STRING, distinct: BOOLEAN, url: STRING>"

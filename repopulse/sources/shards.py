@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.events import flat_event_columns
 from repopulse.functions.times import shard_date
-from repopulse.schema import COMMIT_DDL, EVENT_DDL, FLAT_EVENT_COLUMNS
+from repopulse.schema import EVENT_DDL, FLAT_EVENT_COLUMNS, STRICT_COMMIT_DDL, STRICT_EVENT_DDL
 
 SHARD_SUFFIX = ".json.gz"
 _CORRUPT = "_corrupt_record"
-VARIANT_COLUMN = "_variant"
 _BLANK = r"^\s*$"
 _OPENS_OBJECT = r"^\s*\{"
 
@@ -48,69 +47,82 @@ def is_blank(line: Column) -> Column:
     return line.rlike(_BLANK)
 
 
-# Declared string fields of an event and of a commit element, as JSON paths.
-# ``from_json`` already fails (and flags the line) when an integer, boolean,
-# object or array field holds another JSON type, but it turns any JSON value in
-# a string field into text; these paths are checked for that case.
-_STRING_PATHS = [
-    "$.id",
-    "$.type",
-    "$.actor.login",
-    "$.actor.display_login",
-    "$.actor.gravatar_id",
-    "$.actor.url",
-    "$.actor.avatar_url",
-    "$.repo.name",
-    "$.repo.url",
-    "$.payload.ref",
-    "$.payload.head",
-    "$.payload.before",
-    "$.created_at",
-]
-_COMMIT_STRING_PATHS = ["$.sha", "$.author.email", "$.author.name", "$.message", "$.url"]
+def _string_of(value: Column) -> Column:
+    """The text of a VARIANT-typed string field, NULL when the JSON value was not a string."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
+def _not_string(value: Column) -> Column:
+    """Whether a VARIANT-typed string field holds a non-null JSON value of another type."""
+    return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
 
 
-def _holds_non_string(variant: Column, path: str) -> Column:
-    """Whether ``path`` holds a non-null JSON value that is not a string."""
-    text = F.to_json(F.variant_get(variant, path, "variant"))
-    return F.coalesce(~(text.startswith('"') | (text == "null")), F.lit(False))
+def _is_strict(parsed: DataFrame) -> bool:
+    event_type = parsed.schema["event"].dataType
+    return event_type["id"].dataType.typeName() == "variant"
+
+
+# String fields of the event and of a commit, as paths into the parsed struct.
+_STRING_FIELDS = [
+    "id",
+    "type",
+    "actor.login",
+    "actor.display_login",
+    "actor.gravatar_id",
+    "actor.url",
+    "actor.avatar_url",
+    "repo.name",
+    "repo.url",
+    "payload.ref",
+    "payload.head",
+    "payload.before",
+    "created_at",
+]
+_COMMIT_STRING_FIELDS = ["sha", "author.email", "author.name", "message", "url"]
 
 
-def _non_string_value(variant: Column, paths: list[str]) -> Column:
-    """Whether a path of ``paths`` holds a non-null JSON value that is not a string."""
-    checks = [_holds_non_string(variant, path) for path in paths]
-    result = checks[0]
-    for check in checks[1:]:
-        result = result | check
-    return result
+def _nested(struct: Column, path: str) -> Column:
+    for name in path.split("."):
+        struct = struct.getField(name)
+    return struct
 
 
 def parse_lines(lines: DataFrame, strict_strings: bool = True) -> DataFrame:
     """Parse non-blank ``line`` values with the event schema.
 
-    Adds ``event`` (the parsed struct; all fields NULL for a line that is not a
-    JSON object) and ``is_object`` (whether the line is one JSON object). The
-    object test parses a line a second time only when the first parse flagged
-    it, which happens for broken text and for mistyped fields.
+    Adds ``is_object`` (whether the line is one JSON object) and ``event`` (the
+    parsed struct; all fields NULL for a line that is not a JSON object).
 
     ``from_json`` nulls a mistyped integer, boolean, object or array field but
-    keeps the text of any JSON value found in a string field. With
-    ``strict_strings`` the line's variant form is kept as well, and
-    :func:`flat_events` sets such string fields to NULL; this costs a second,
-    lighter parse of object lines.
+    would keep the text of any JSON value found in a string field. With
+    ``strict_strings`` the string fields are parsed as VARIANT, so that
+    :func:`flat_events` keeps only real strings and :func:`quarantine_bad_lines`
+    can tell the JSON type, from the same single parse.
     """
-    schema = f"{EVENT_DDL}, {_CORRUPT} STRING"
-    parsed = lines.where(~is_blank(F.col("line"))).withColumn(
+    schema = f"{STRICT_EVENT_DDL if strict_strings else EVENT_DDL}, {_CORRUPT} STRING"
+    line = F.col("line")
+    # The object test reads the line only: a filter on it (landing keeps object
+    # lines) then runs before the parse instead of pulling a copy of it along.
+    is_object = line.rlike(_OPENS_OBJECT) & F.json_object_keys(line).isNotNull()
+    parsed = lines.where(~is_blank(line)).withColumn("is_object", is_object)
+    return parsed.withColumn(
         "event", F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     )
-    line = F.col("line")
-    is_object = line.rlike(_OPENS_OBJECT) & (
-        F.col(f"event.{_CORRUPT}").isNull() | F.json_object_keys(line).isNotNull()
+
+
+def _commit_list(parsed_commits: Column, line: Column) -> Column:
+    """The parsed commit list; when ``from_json`` dropped it because one entry is not an
+    object, the list is rebuilt entry by entry from the line, the odd entries NULL.
+    Only lines that mention "commits" and lost the list are parsed again."""
+    entries = F.try_variant_get(F.try_parse_json(line), "$.payload.commits", "array<variant>")
+    rebuilt = F.transform(
+        entries,
+        lambda entry: F.when(
+            F.schema_of_variant(entry).startswith("OBJECT"), F.from_json(F.to_json(entry), STRICT_COMMIT_DDL)
+        ),
     )
-    parsed = parsed.withColumn("is_object", is_object)
-    if strict_strings:
-        parsed = parsed.withColumn(VARIANT_COLUMN, F.when(F.col("is_object"), F.try_parse_json(line)))
-    return parsed
+    lost = parsed_commits.isNull() & line.contains('"commits"')
+    return F.when(lost, rebuilt).otherwise(parsed_commits)
 
 
 def flat_events(parsed: DataFrame, *extra: str) -> DataFrame:
@@ -119,28 +131,18 @@ def flat_events(parsed: DataFrame, *extra: str) -> DataFrame:
     When the lines were parsed with ``strict_strings``, a declared string field
     whose JSON value was not a string is NULL.
     """
-    if VARIANT_COLUMN not in parsed.columns:
+    if not _is_strict(parsed):
         return parsed.select(*flat_event_columns("event."), *extra)
-    variant = F.col(VARIANT_COLUMN)
-    commits_json = F.try_variant_get(variant, "$.payload.commits", "array<variant>")
-
-    def event_guard(path: str, value: Column) -> Column:
-        return F.when(~_holds_non_string(variant, path), value)
-
-    def commit_guard(index: Column, path: str, value: Column) -> Column:
-        return F.when(~_holds_non_string(F.get(commits_json, index), path), value)
-
-    # ``from_json`` drops the whole commit list when one entry is not an
-    # object; such a list is rebuilt entry by entry, the odd entries as NULL.
-    parsed_commits = F.col("event.payload.commits")
-    rebuilt = F.transform(
-        commits_json,
-        lambda entry: F.when(
-            F.schema_of_variant(entry).startswith("OBJECT"), F.from_json(F.to_json(entry), COMMIT_DDL)
+    commits = _commit_list(F.col("event.payload.commits"), F.col("line"))
+    return parsed.select(
+        *flat_event_columns(
+            "event.",
+            string_guard=lambda path, value: _string_of(value),
+            commit_string_guard=lambda index, path, value: _string_of(value),
+            commits=commits,
         ),
+        *extra,
     )
-    commits = F.when(parsed_commits.isNull() & commits_json.isNotNull(), rebuilt).otherwise(parsed_commits)
-    return parsed.select(*flat_event_columns("event.", event_guard, commit_guard, commits), *extra)
 
 
 def read_events(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -198,22 +200,26 @@ def ingest_days(spark: SparkSession, root: str, days: list[str], table_path: str
     return ingest_hourly_shards(spark, paths, table_path)
 
 
-def mistyped_fields(parsed_event: Column, line: Column) -> Column:
-    """Whether a JSON object line holds a value of the wrong JSON type at any depth of
-    the event schema. Missing and undeclared keys are not errors.
+def mistyped_fields(event: Column) -> Column:
+    """Whether a JSON object line, parsed with ``strict_strings``, holds a value of the
+    wrong JSON type at any depth of the event schema. Missing and undeclared keys
+    are not errors.
 
-    ``parsed_event`` is the ``from_json`` result of ``line``; its corrupt-record
-    field is set when a non-string field failed to convert. String fields are
-    checked on the line's variant form.
+    The parser's corrupt-record field is set when a non-string field failed to
+    convert; string fields carry their JSON type as VARIANT.
     """
-    variant = F.try_parse_json(line)
-    commits = F.try_variant_get(variant, "$.payload.commits", "array<variant>")
-    bad_commit = F.exists(commits, lambda commit: _non_string_value(commit, _COMMIT_STRING_PATHS))
-    return (
-        parsed_event[_CORRUPT].isNotNull()
-        | _non_string_value(variant, _STRING_PATHS)
-        | F.coalesce(bad_commit, F.lit(False))
-    )
+    bad_string = F.lit(False)
+    for path in _STRING_FIELDS:
+        bad_string = bad_string | _not_string(_nested(event, path))
+
+    def bad_commit(commit: Column) -> Column:
+        result = F.lit(False)
+        for path in _COMMIT_STRING_FIELDS:
+            result = result | _not_string(_nested(commit, path))
+        return result
+
+    commits = F.coalesce(F.exists(_nested(event, "payload.commits"), bad_commit), F.lit(False))
+    return event[_CORRUPT].isNotNull() | bad_string | commits
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
@@ -224,14 +230,20 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     declared field of the wrong JSON type is 'mistyped'. Blank lines are not
     reported.
     """
-    parsed = parse_lines(lines)
-    reason = F.when(~F.col("is_object"), F.lit("not_object")).when(
-        mistyped_fields(F.col("event"), F.col("line")), F.lit("mistyped")
-    )
-    return (
-        parsed.select("delivery_id", "line_no", "shard_file", reason.alias("reason"), "line")
-        .where(F.col("reason").isNotNull())
+    parsed = parse_lines(lines, strict_strings=True)
+    reason = F.when(~F.col("is_object"), F.lit("not_object")).when(mistyped_fields(F.col("event")), F.lit("mistyped"))
+    record = F.struct(
+        F.col("delivery_id").alias("delivery_id"),
+        F.col("line_no").alias("line_no"),
+        F.col("shard_file").alias("shard_file"),
+        reason.alias("reason"),
+        F.col("line").alias("line"),
     )
+    # The selection happens inside the expression (a one-element array filtered
+    # and unpacked) rather than as a filter operator: a filter would be pushed
+    # below the parse and copy ``from_json`` into every reference to the event.
+    kept = F.filter(F.array(record), lambda r: r["reason"].isNotNull())
+    return parsed.select(F.inline(kept))
 
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
