@@ -19,19 +19,23 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_events_per_hour_sampled(spark: SparkSession, tables_dir: str, fraction: float = 0.1) -> DataFrame:
+    """Hour-of-day profile estimated from a Bernoulli sample of the events."""
     return approx.approx_events_per_hour_sampled(_events(spark, tables_dir), fraction)
 
 
 def approx_hourly_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour: projects and approximate p50, p90, p99 of events per project."""
     clean = cleaning.clean_events(_events(spark, tables_dir))
     return approx.approx_hourly_count_quantiles(counts.count_by_project_hour(clean))
 
 
 def approx_top_watched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most-watched projects from one-pass per-partition heavy-hitter summaries."""
     return approx.approx_top_watched(cleaning.clean_events(_events(spark, tables_dir)))
 
 
 def approx_watchers_per_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct watchers per project, with exact watch counts."""
     return approx.approx_watchers_per_project(_events(spark, tables_dir))
 
 
@@ -55,10 +59,12 @@ def actor_project_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next 24 hours of events per project: seasonal average over the last 7 days."""
     return trends.hourly_volume_forecast(_events(spark, tables_dir))
 
 
 def project_activity_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project-hours whose volume is 3 or more standard deviations above the project's level."""
     return trends.project_activity_anomalies(_events(spark, tables_dir))
 
 

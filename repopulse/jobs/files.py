@@ -26,10 +26,12 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shard date: how many of the 24 hourly shards arrived, and the missing hours."""
     return shards.shard_completeness(_deliveries(spark, tables_dir))
 
 
 def delivery_replacement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each redelivered shard: old and new line counts and the lines dropped and added."""
     return shards.delivery_replacement_audit(_lines(spark, tables_dir), _deliveries(spark, tables_dir))
 
 
