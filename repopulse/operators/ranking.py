@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import DEFAULT_BOT_PATTERN, event_date, event_leaves, event_time
+from repopulse.functions.rows import keep_where
 from repopulse.operators.cleaning import (
     EVENTS_SQL,
     PROJECT_NAME_SQL,
@@ -120,17 +121,18 @@ def watch_leaders_by_day(events: DataFrame, n: int = 20, pattern: str = DEFAULT_
     clean = clean_events_with(events, event_date(ts).alias("event_date"), pattern=pattern)
     counts = (
         filter_event_type(clean, WATCH_EVENT)
-        .where(F.col("event_date").isNotNull())
         .groupBy("event_date", "project_name")
         .agg(F.count(F.lit(1)).alias("watch_events"))
     )
     by_day = Window.partitionBy("event_date").orderBy(
         F.col("watch_events").desc(), F.col("project_name").asc_nulls_first()
     )
-    return (
-        counts.select("event_date", F.row_number().over(by_day).alias("place"), "project_name", "watch_events")
-        .where(F.col("place") <= F.lit(n))
-    )
+    leaders = counts.select(
+        "event_date", F.row_number().over(by_day).alias("place"), "project_name", "watch_events"
+    ).where(F.col("place") <= F.lit(n))
+    # Events whose time does not parse form a NULL date, dropped only now: an
+    # earlier filter would make Spark parse every event's time twice.
+    return keep_where(leaders, F.col("event_date").isNotNull())
 
 
 # Equivalent SQL (DuckDB, over a view ``repo_events``) stating the same results.

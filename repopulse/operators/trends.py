@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import event_hour_start, event_leaves, event_time, hour_of_day
+from repopulse.functions.rows import keep_where
 from repopulse.operators.cleaning import clean_events_with
 
 HOURS_PER_DAY = 24
@@ -21,11 +22,10 @@ def project_hourly_series(events: DataFrame) -> DataFrame:
     """(project_name, event_hour timestamp, events) for named projects and parsable times."""
     ts = event_time(event_leaves(events)["created_at"])
     clean = clean_events_with(events, event_hour_start(ts).alias("event_hour"))
-    return (
-        clean.where(F.col("project_name").isNotNull() & F.col("event_hour").isNotNull())
-        .groupBy("project_name", "event_hour")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
+    counts = clean.groupBy("project_name", "event_hour").agg(F.count(F.lit(1)).alias("events"))
+    # NULL keys are dropped after the aggregation: an earlier filter would make
+    # Spark parse every event's time twice.
+    return keep_where(counts, F.col("project_name").isNotNull() & F.col("event_hour").isNotNull())
 
 
 def hourly_volume_forecast(events: DataFrame, horizon: int = 24, history_days: int = 7) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.functions.events import flat_event_columns
+from repopulse.functions.rows import keep_where
 from repopulse.functions.times import shard_date
 from repopulse.schema import EVENT_DDL, FLAT_EVENT_COLUMNS, STRICT_COMMIT_DDL, STRICT_EVENT_DDL
 
@@ -232,18 +233,10 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_lines(lines, strict_strings=True)
     reason = F.when(~F.col("is_object"), F.lit("not_object")).when(mistyped_fields(F.col("event")), F.lit("mistyped"))
-    record = F.struct(
-        F.col("delivery_id").alias("delivery_id"),
-        F.col("line_no").alias("line_no"),
-        F.col("shard_file").alias("shard_file"),
-        reason.alias("reason"),
-        F.col("line").alias("line"),
-    )
-    # The selection happens inside the expression (a one-element array filtered
-    # and unpacked) rather than as a filter operator: a filter would be pushed
-    # below the parse and copy ``from_json`` into every reference to the event.
-    kept = F.filter(F.array(record), lambda r: r["reason"].isNotNull())
-    return parsed.select(F.inline(kept))
+    reasons = parsed.select("delivery_id", "line_no", "shard_file", reason.alias("reason"), "line")
+    # A plain filter on the reason would be pushed below the parse and copy
+    # ``from_json`` into every reference to the event.
+    return keep_where(reasons, F.col("reason").isNotNull())
 
 
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
