@@ -12,12 +12,17 @@ from repopulse.functions import event_leaves
 from repopulse.operators.cleaning import WATCH_EVENT, clean_events, clean_events_with, filter_event_type
 
 
-def approx_events_per_hour_sampled(events: DataFrame, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
+# Seed of the event sample, fixed so that estimates repeat from run to run.
+SAMPLE_SEED = 20240108
+
+
+def approx_events_per_hour_sampled(events: DataFrame, fraction: float = 0.1, seed: int = SAMPLE_SEED) -> DataFrame:
     """(hour, total_events_estimate) from a Bernoulli sample of the events.
 
     Each event is kept independently with probability ``fraction`` before the
     cleaning rule applies; counts are scaled by 1 / fraction. The relative
-    error of an hour with c events is about sqrt((1 - f) / (f c)).
+    error of an hour with c events is about sqrt((1 - f) / (f c)). The seed is
+    fixed by default, so a rerun (or a retried task) draws the same sample.
     """
     sampled = clean_events(events.sample(withReplacement=False, fraction=fraction, seed=seed))
     return sampled.groupBy("hour").agg(

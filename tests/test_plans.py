@@ -66,3 +66,19 @@ def test_no_python_rows_in_dashboard_results(spark, sf01):
                 batch.hourly_overview, batch.watch_heatmap, batch.dedupe_events, batch.commit_counts_by_author]:
         plan = _executed_plan(job(spark, sf01))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def test_keep_where_selects_rows_without_copying_the_parse(spark):
+    from pyspark.sql import functions as F
+
+    from repopulse.functions.rows import keep_where
+
+    # Made-up lines for the test.
+    lines = spark.createDataFrame([('{"a": 1}',), ('{"a": 2}',), ("oops",)], "line STRING")
+    parsed = lines.withColumn("j", F.from_json("line", "a INT"))
+    kept = keep_where(parsed, F.col("j.a") > 1)
+    assert [r.line for r in kept.collect()] == ['{"a": 2}']
+    assert kept.columns == ["line", "j"]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    naive = parsed.where(F.col("j.a") > 1)
+    assert naive._jdf.queryExecution().optimizedPlan().toString().count("from_json") >= 1
