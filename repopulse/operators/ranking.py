@@ -152,7 +152,8 @@ WATCH_LEADERS_BY_DAY_SQL = (
     f"WITH counts AS (SELECT {UTC_DATE_SQL} AS event_date, {PROJECT_NAME_SQL} AS project_name, count(*) AS watch_events "
     f"FROM ({EVENTS_SQL}) e WHERE {SURVIVES_SQL} AND type = 'WatchEvent' AND ts IS NOT NULL GROUP BY 1, 2), "
     "ranked AS (SELECT event_date, CAST(row_number() OVER (PARTITION BY event_date "
-    "ORDER BY watch_events DESC, project_name ASC NULLS FIRST) AS INTEGER) AS place, project_name, watch_events FROM counts) "
+    "ORDER BY watch_events DESC, project_name ASC NULLS FIRST) AS INTEGER) AS place, "
+    "project_name, watch_events FROM counts) "
     "SELECT * FROM ranked WHERE place <= 20"
 )
 TOP_ACTIVE_ACTORS_SQL = (

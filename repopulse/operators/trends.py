@@ -79,6 +79,10 @@ def project_activity_anomalies(events: DataFrame, threshold: float = 3.0, min_ev
     mean = F.col("total") / F.col("span")
     std = F.sqrt(F.greatest(F.col("total_sq") / F.col("span") - mean * mean, F.lit(0.0)))
     scored = stats.select(
-        "project_name", "event_hour", "events", mean.alias("expected_events"), ((F.col("events") - mean) / std).alias("z_score")
+        "project_name",
+        "event_hour",
+        "events",
+        mean.alias("expected_events"),
+        ((F.col("events") - mean) / std).alias("z_score"),
     )
     return scored.where((F.col("events") >= min_events) & (F.col("z_score") >= threshold))

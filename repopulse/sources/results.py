@@ -48,7 +48,9 @@ def store_results(
     for name in names:
         DASHBOARD_RESULTS[name](clean).write.mode(mode).parquet(f"{store}/{name}")
     counts = [
-        spark.read.parquet(f"{store}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result"), "rows")
+        spark.read.parquet(f"{store}/{name}")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("result"), "rows")
         for name in names
     ]
     result = counts[0]
@@ -72,9 +74,12 @@ def export_json(spark: SparkSession, clean: DataFrame, out: str, names: list[str
     """
     names = names or SERVICE_RESULTS
     for name in names:
-        DASHBOARD_RESULTS[name](clean).write.mode("errorifexists").option("ignoreNullFields", "false").json(f"{out}/{name}")
+        writer = DASHBOARD_RESULTS[name](clean).write.mode("errorifexists")
+        writer.option("ignoreNullFields", "false").json(f"{out}/{name}")
     lines = [
-        spark.read.option("lineSep", "\n").text(f"{out}/{name}").select(F.lit(name).alias("result"), F.col("value").alias("line"))
+        spark.read.option("lineSep", "\n")
+        .text(f"{out}/{name}")
+        .select(F.lit(name).alias("result"), F.col("value").alias("line"))
         for name in names
     ]
     result = lines[0]

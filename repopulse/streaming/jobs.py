@@ -108,7 +108,9 @@ def current_totals(spark: SparkSession, table_path: str, keys: list[str]) -> Dat
 # Append sinks ----------------------------------------------------------------
 
 
-def start_clean_events_sink(events: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_clean_events_sink(
+    events: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Append clean events to a Parquet table; the file sink's log makes it exactly-once."""
     writer = clean_events(events).writeStream.format("parquet").option("checkpointLocation", checkpoint)
     if available_now:
