@@ -70,19 +70,21 @@ def apply_deliveries(
     pending = arrived.join(applied_deliveries(spark, log_path).select("delivery_id"), "delivery_id", "left_anti")
     # The arrival log is metadata (one row per shard delivery); the pending part
     # of one run is bounded by the deliveries that arrived since the last run.
+    # It is fixed here, before the log is appended to, and used as a small table.
     pending_rows = pending.select("delivery_id", "shard_file", "replaces_delivery_id").collect()
     if not pending_rows:
         return 0
-    applied_ids = [row.delivery_id for row in pending_rows]
-    replaced_ids = [row.replaces_delivery_id for row in pending_rows if row.replaces_delivery_id is not None]
-    removed_ids = applied_ids + replaced_ids
+    run = spark.createDataFrame(pending_rows, "delivery_id BIGINT, shard_file STRING, replaces_delivery_id BIGINT")
+    replaced = run.where(F.col("replaces_delivery_id").isNotNull()).select(
+        F.col("replaces_delivery_id").alias("delivery_id")
+    )
+    removed = run.select("delivery_id").unionByName(replaced).distinct()
 
     # A delivery replaced by a later one of the same run contributes no rows.
-    new_rows = landed_delivery_rows(lines, pending.where(~F.col("delivery_id").isin(replaced_ids)))
+    new_rows = landed_delivery_rows(lines, run.join(replaced, "delivery_id", "left_anti"))
     touched = (
-        spark.createDataFrame([(row.shard_file,) for row in pending_rows], "shard_file STRING")
-        .select(F.col("shard_file"))
-        .unionByName(deliveries.where(F.col("delivery_id").isin(removed_ids)).select("shard_file"))
+        run.select("shard_file")
+        .unionByName(deliveries.join(replaced, "delivery_id", "left_semi").select("shard_file"))
         .select(F.regexp_extract("shard_file", r"^(\d{4}-\d{2}-\d{2})-", 1).alias("day"))
         .where(F.col("day") != "")
         .distinct()
@@ -91,7 +93,7 @@ def apply_deliveries(
     content = new_rows
     landed = _read_or_none(spark, table_path)
     if landed is not None:
-        kept = landed.join(F.broadcast(touched), "shard_date", "left_semi").where(~F.col("delivery_id").isin(removed_ids))
+        kept = landed.join(F.broadcast(touched), "shard_date", "left_semi").join(removed, "delivery_id", "left_anti")
         content = kept.select(*LANDED_COLUMNS).unionByName(new_rows)
 
     staged = f"{staging_root.rstrip('/')}/apply-{uuid.uuid4().hex[:12]}"
@@ -105,14 +107,13 @@ def apply_deliveries(
         .partitionBy("shard_date")
         .parquet(table_path)
     )
-    log_rows = [(row.delivery_id, row.replaces_delivery_id) for row in pending_rows]
     (
-        spark.createDataFrame(log_rows, "delivery_id BIGINT, replaces_delivery_id BIGINT")
+        run.select("delivery_id", "replaces_delivery_id")
         .withColumn("applied_at", F.current_timestamp())
         .write.mode("append")
         .parquet(log_path)
     )
-    return len(applied_ids)
+    return len(pending_rows)
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
