@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from repopulse.plans import dashboard
 
@@ -33,20 +34,33 @@ def materialize(spark: SparkSession, df: DataFrame, path: str, refresh: bool = F
     return spark.read.parquet(path)
 
 
+def _stored(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def store_results(
     spark: SparkSession, clean: DataFrame, store: str, refresh: bool = False, names: list[str] | None = None
 ) -> DataFrame:
     """Compute and store dashboard results once; serve the stored copies afterwards.
 
-    Without ``refresh`` a result that is already stored is kept unchanged (the
-    write is skipped before its query runs) and a missing one is computed.
-    With ``refresh`` every result is recomputed from ``clean`` and overwritten.
-    Returns (result, rows): the row count of each stored table.
+    Without ``refresh`` a result that is already stored is kept unchanged and
+    a missing one is computed. With ``refresh`` every result is recomputed from
+    ``clean`` and overwritten. When anything is computed, the clean rows (three
+    narrow columns) are checkpointed once and every result is derived from
+    them, so the raw events are scanned and filtered once rather than once per
+    result; this needs the session's checkpoint directory. Returns (result,
+    rows): the row count of each stored table.
     """
-    mode = "overwrite" if refresh else "ignore"
     names = names or list(DASHBOARD_RESULTS)
-    for name in names:
-        DASHBOARD_RESULTS[name](clean).write.mode(mode).parquet(f"{store}/{name}")
+    wanted = [name for name in names if refresh or not _stored(spark, f"{store}/{name}")]
+    if wanted:
+        shared = clean.checkpoint()
+        for name in wanted:
+            DASHBOARD_RESULTS[name](shared).write.mode("overwrite" if refresh else "ignore").parquet(f"{store}/{name}")
     counts = [
         spark.read.parquet(f"{store}/{name}")
         .agg(F.count(F.lit(1)).alias("rows"))
