@@ -83,12 +83,15 @@ def export_json(spark: SparkSession, clean: DataFrame, out: str, names: list[str
 
     NULL values are written as ``null`` rather than omitted, map keys become
     JSON strings and text is written as UTF-8. ``out`` must not hold the
-    results yet (an existing folder is an error, never replaced). Returns
-    (result, line) for every written record.
+    results yet (an existing folder is an error, never replaced). The clean
+    rows are checkpointed once (in the session's checkpoint directory) and
+    every result is derived from them. Returns (result, line) for every written
+    record.
     """
     names = names or SERVICE_RESULTS
+    shared = clean.checkpoint()
     for name in names:
-        writer = DASHBOARD_RESULTS[name](clean).write.mode("errorifexists")
+        writer = DASHBOARD_RESULTS[name](shared).write.mode("errorifexists")
         writer.option("ignoreNullFields", "false").json(f"{out}/{name}")
     lines = [
         spark.read.option("lineSep", "\n")
