@@ -212,3 +212,21 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame(links[::-1], "actor_id BIGINT, project_name STRING")
     got = {r["project_name"]: (r["component"], r["projects_in_component"]) for r in _rows(components.project_components(edges))}
     assert got == {name: ("c00", 40) for name in names}
+
+
+def test_only_missing_results_are_computed(spark, sf01, tmp_path):
+    store = str(tmp_path / "store")
+    events = repo_events(spark, sf01)
+    full = cleaning.clean_events(events)
+    results.store_results(spark, full, store, names=["top_watched"])
+    fewer = cleaning.clean_events(events.where(F.col("type") != "WatchEvent"))
+    rows = {r["result"]: r["rows"] for r in _rows(results.store_results(spark, fewer, store))}
+    assert rows["top_watched"] == 20
+    assert rows["watch_heatmap"] == 0 and rows["top_watched_hourly"] == 0
+    assert rows["events_per_hour"] == dashboard_rows(fewer)
+
+
+def dashboard_rows(clean):
+    from repopulse.plans import dashboard
+
+    return dashboard.events_per_hour(clean).count()
