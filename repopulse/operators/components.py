@@ -1,16 +1,17 @@
-"""Communities of projects linked by shared actors.
-
-Actors and projects form a bipartite graph with an edge for every (actor,
-project) pair of clean activity. Two projects belong to one component when a
-chain of edges joins them. Components are found by min-label propagation on
-the bipartite graph: every project starts with its own name as label, actors
-take the smallest label of their projects, projects the smallest label of
-their actors, until nothing changes; each round also lets a project take the
-label of its label's project (pointer jumping), which shortens the number of
-rounds on long chains. Each round is two joins and two aggregations over the
-edge list; no project pairs are ever formed, so an actor linked to a third of
-all projects costs one edge per project, not their pairs. Labels are
-checkpointed every round to cut the lineage.
+"""Connected components of a graph given as a table of links.
+
+Each round gives every node a random rank, lets it join its neighbour of lowest
+rank (or stay, if its own is lowest), and contracts what joined into one node.
+Ranks are drawn anew each round, so that in expectation a fixed share of the
+nodes disappears whatever the graph looks like: long chains take a number of
+rounds that grows with the logarithm of their length. Only links between
+different contracted nodes go on to the next round, so the tables shrink as well.
+
+Each round is one aggregation and two joins over the links that remain. No
+node's links are ever gathered in one place: minima are taken map-side first,
+and joins on a node with very many links are split by Spark. Every round's tables
+are written to the shared checkpoint folder and read back, which keeps plans
+short and size estimates fresh, and lets the job go on when an executor is lost.
 """
 
 from __future__ import annotations
@@ -20,60 +21,86 @@ from pyspark.sql import functions as F
 
 from repopulse.functions import event_leaves
 from repopulse.operators.cleaning import clean_events_with
+from repopulse.session import new_work_dir
 
 
-def activity_edges(events: DataFrame) -> DataFrame:
-    """Distinct (actor_id, project_name) links of clean events with both values present."""
-    clean = clean_events_with(events, event_leaves(events)["actor_id"].alias("actor_id"))
+def _links(pairs: DataFrame) -> DataFrame:
+    """Each link between two different nodes once, as (a, b) with a < b."""
     return (
-        clean.where(F.col("actor_id").isNotNull() & F.col("project_name").isNotNull())
-        .select("actor_id", "project_name")
+        pairs.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
 
 
-def _jump(proposed: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace each proposed label by the last round's label of that label's project,
-    when smaller.
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """(node, root) for every node that a pair (a, b) links to another one.
 
-    A label always names a project of the same component, so this keeps every
-    label inside its component while roughly doubling the distance a small
-    label travels per round.
+    ``root`` is some node of the component, the same for all its nodes. Nodes that
+    only pairs with themselves or with NULL name are left out.
     """
-    target = labels.select(F.col("project_name").alias("labelled"), F.col("label").alias("its_label"))
-    return proposed.join(target, F.col("label") == F.col("labelled"), "left").select(
-        "project_name", "previous", F.least("label", F.coalesce("its_label", "label")).alias("label")
+    spark = pairs.sparkSession
+    folder = new_work_dir(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    joined = []
+    links = stored(_links(pairs.select("a", "b")), "links-0")
+    while not links.isEmpty():
+        turn = len(joined)
+        rank = lambda node: F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("node"))
+        both_ways = links.select("a", "b").union(links.select("b", "a"))
+        lowest = both_ways.groupBy("a").agg(F.min(rank("b")).alias("other"))
+        step = stored(lowest.select(F.col("a").alias("node"), F.least(rank("a"), "other")["node"].alias("root")), f"step-{turn}")
+        joined.append(step)
+        a_root = step.select(F.col("node").alias("a"), F.col("root").alias("a_root"))
+        b_root = step.select(F.col("node").alias("b"), F.col("root").alias("b_root"))
+        contracted = links.join(a_root, "a").join(b_root, "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+        links = stored(_links(contracted), f"links-{turn + 1}")
+
+    if not joined:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    # Follow the steps from the last one back: each names where the one before it ended.
+    roots = joined[-1]
+    for turn in range(len(joined) - 2, -1, -1):
+        later = roots.select(F.col("node").alias("root"), F.col("root").alias("last"))
+        roots = joined[turn].join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+        roots = stored(roots, f"roots-{turn}")
+    return roots
+
+
+def activity_edges(events: DataFrame) -> DataFrame:
+    """Distinct (actor_id, project_name) links of clean events with both values present."""
+    clean = clean_events_with(events, event_leaves(events)["actor_id"].alias("actor_id"))
+    return (
+        clean.where(F.col("actor_id").isNotNull() & F.col("project_name").isNotNull())
+        .select("actor_id", "project_name")
+        .distinct()
     )
 
 
-def project_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def project_components(edges: DataFrame) -> DataFrame:
     """(project_name, component, projects_in_component); component is the smallest
     project name of the component in binary order.
 
-    Rounds run until no label changes; ``max_rounds`` only guards against a
-    runaway loop and raises rather than return unfinished labels.
+    Each actor's projects are all linked to the first of them, so an actor with
+    very many projects costs one link per project, never their pairs.
     """
-    edges = edges.checkpoint()
-    labels = edges.select("project_name").distinct().withColumn("label", F.col("project_name")).checkpoint()
-    for _ in range(max_rounds):
-        actor_labels = edges.join(labels, "project_name").groupBy("actor_id").agg(F.min("label").alias("label"))
-        offered = edges.join(actor_labels, "actor_id").groupBy("project_name").agg(F.min("label").alias("offered"))
-        proposed = labels.join(offered, "project_name", "left").select(
-            "project_name",
-            F.col("label").alias("previous"),
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
-        )
-        updated = _jump(proposed, labels).checkpoint()
-        labels = updated.select("project_name", "label")
-        if updated.where(F.col("label") != F.col("previous")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("projects_in_component"))
-    return labels.join(sizes, "label").select(
-        "project_name", F.col("label").alias("component"), "projects_in_component"
+    edges = edges.select("actor_id", "project_name")
+    first = edges.groupBy("actor_id").agg(F.min("project_name").alias("first_project"))
+    pairs = edges.join(first, "actor_id").select(F.col("first_project").alias("a"), F.col("project_name").alias("b"))
+    roots = connected_components(pairs)
+    projects = edges.select("project_name").distinct()
+    labelled = projects.join(roots.withColumnRenamed("node", "project_name"), "project_name", "left").select(
+        "project_name", F.coalesce("root", "project_name").alias("root")
+    )
+    components = labelled.groupBy("root").agg(
+        F.min("project_name").alias("component"), F.count(F.lit(1)).alias("projects_in_component")
     )
+    return labelled.join(components, "root").select("project_name", "component", "projects_in_component")
 
 
 def actor_project_components(events: DataFrame) -> DataFrame:
-    return project_components(activity_edges(events))
+    return project_components(activity_edges(events).checkpoint())
