@@ -60,6 +60,8 @@ def _flat_commit(commit: Column, guard=_keep) -> Column:
 # String fields of the actor, repo and payload structs.
 _ACTOR_STRINGS = {"login", "display_login", "gravatar_id", "url", "avatar_url"}
 _REPO_STRINGS = {"name", "url"}
+# Read wide, so that a number out of range is NULL rather than of the wrong type.
+_PAYLOAD_INTEGERS = {"size", "distinct_size"}
 _PAYLOAD_STRINGS = {"ref", "head", "before"}
 
 
@@ -90,6 +92,8 @@ def flat_event_columns(
         columns.append((guard(f"$.repo.{field}", value) if field in _REPO_STRINGS else value).alias(f"repo_{field}"))
     for field in ["repository_id", "push_id", "size", "distinct_size", "ref", "head", "before"]:
         value = c(f"payload.{field}")
+        if field in _PAYLOAD_INTEGERS:
+            value = value.try_cast("int")
         columns.append(
             (guard(f"$.payload.{field}", value) if field in _PAYLOAD_STRINGS else value).alias(f"payload_{field}")
         )

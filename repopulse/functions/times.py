@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # ISO-8601 instants accepted as event times: date, 'T', time, optional
 # fraction and an explicit zone ('Z' or a +HH:MM / -HH:MM offset).
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 # Hourly shard file names: 'YYYY-MM-DD-H.json.gz' with an unpadded hour.
-SHARD_FILE_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$"
+SHARD_FILE_PATTERN = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz\z"
 
 _SECONDS_PER_HOUR = 3600
 _SECONDS_PER_DAY = 86400

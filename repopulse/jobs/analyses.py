@@ -41,14 +41,19 @@ def approx_watchers_per_project(spark: SparkSession, tables_dir: str) -> DataFra
 
 def bot_author_model(spark: SparkSession, tables_dir: str) -> bot_authors.ClassifierResult:
     """Train the bot-author classifier; the result carries held-out predictions."""
+    checkpoint_root(spark)
     labels = read_table(use_utc(spark), tables_dir, AUTHOR_LABELS)
     return bot_authors.bot_author_classifier(_events(spark, tables_dir), labels)
 
 
 def bot_author_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bot scores of every commit author email; logs the held-out balanced accuracy."""
+    """Bot scores of every commit author email; reports how well held-out emails are told apart."""
     model = bot_author_model(spark, tables_dir)
-    LOG.info("bot-author classifier: held-out balanced accuracy %s", model.balanced_accuracy())
+    held_out = {int(row.label): row["count"] for row in model.heldout.groupBy("label").count().collect()}
+    LOG.warning(
+        "bot-author classifier: balanced accuracy %s on %d held-out bots and %d held-out people",
+        model.balanced_accuracy(), held_out.get(1, 0), held_out.get(0, 0),
+    )
     return model.scores
 
 

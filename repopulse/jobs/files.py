@@ -47,7 +47,6 @@ def incremental_shard_ingest(spark: SparkSession, tables_dir: str, table_path: s
         _lines(spark, tables_dir),
         _deliveries(spark, tables_dir),
         table_path,
-        staging_root=f"{table_path}/_staging",
         until=until,
     )
     return incremental.read_landed(spark, table_path)

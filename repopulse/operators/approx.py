@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,51 +44,31 @@ def approx_hourly_count_quantiles(counts: DataFrame, accuracy: int = 10000) -> D
     )
 
 
-def _partition_heavy_hitters(counters: int):
-    """Exact counts of one partition, cut to its ``counters`` largest values.
+def approx_top_watched(clean: DataFrame, n: int = 20, tracked: int = 20_000) -> DataFrame:
+    """Heavy hitters of watch events in one pass: (project_name, watch_events_estimate).
 
-    Dropping every value below the (counters + 1)-th largest count loses at
-    most N_i / (counters + 1) for any key of a partition with N_i rows, so
-    summed over partitions a key's estimate is low by at most N / (counters + 1).
+    A frequent-items sketch of at most ``tracked`` projects is built in every task
+    and merged; with N watch events an estimate is off by less than 3.5 N / tracked.
+    Watch events without a project name count as one group.
     """
-
-    def summarize(batches):
-        totals: Counter = Counter()
-        for pdf in batches:
-            totals.update(pdf["project_name"].tolist())
-        top = totals.most_common(counters)
-        if top:
-            yield pd.DataFrame(
-                {"project_name": pd.Series([k for k, _ in top], dtype=object), "n": [v for _, v in top]}
-            )
-
-    return summarize
+    watch = filter_event_type(clean, WATCH_EVENT)
+    top = watch.agg(F.expr(f"approx_top_k(project_name, {n}, {tracked})").alias("top"))
+    return top.select(F.inline("top").alias("project_name", "watch_events_estimate")).orderBy(
+        F.col("watch_events_estimate").desc(), F.col("project_name").asc_nulls_first()
+    )
 
 
-def approx_top_watched(clean: DataFrame, n: int = 20, counters: int = 2000) -> DataFrame:
-    """Heavy hitters of watch events in one pass: (project_name, watch_events_estimate).
+def approx_watchers_per_project(events: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """(project_name, watchers_estimate, watch_events): distinct watching actors per project from
+    a HyperLogLog sketch, beside the exact watch count.
 
-    Every partition summarises its watch rows into at most ``counters`` keys
-    (see ``_partition_heavy_hitters``); the summaries are merged by a sum
-    aggregation and the n largest estimates are kept. Estimates are never too
-    high and at most N / (counters + 1) too low, so any project whose count
-    exceeds the n-th largest by more than that is returned.
+    A sketch holds only the actors it has seen while they are few, so the many
+    small projects take little room; ``lg_registers`` bounds it for large ones (2 to
+    that power registers, about 1% standard error at 14).
     """
-    watch = filter_event_type(clean, WATCH_EVENT).select("project_name")
-    summaries = watch.mapInPandas(_partition_heavy_hitters(counters), "project_name STRING, n BIGINT")
-    merged = summaries.groupBy("project_name").agg(F.sum("n").alias("watch_events_estimate"))
-    return merged.orderBy(F.col("watch_events_estimate").desc(), F.col("project_name").asc_nulls_first()).limit(n)
-
-
-def approx_watchers_per_project(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """(project_name, watchers_estimate, watch_events): HyperLogLog++ estimate of distinct
-    watching actors per project, beside the exact watch count."""
     clean = clean_events_with(events, event_leaves(events)["actor_id"].alias("actor_id"))
-    return (
-        filter_event_type(clean, WATCH_EVENT)
-        .groupBy("project_name")
-        .agg(
-            F.approx_count_distinct("actor_id", relative_sd).alias("watchers_estimate"),
-            F.count(F.lit(1)).alias("watch_events"),
-        )
+    sketched = filter_event_type(clean, WATCH_EVENT).groupBy("project_name").agg(
+        F.hll_sketch_agg("actor_id", F.lit(lg_registers)).alias("actors"), F.count(F.lit(1)).alias("watch_events")
     )
+    estimate = F.coalesce(F.hll_sketch_estimate("actors"), F.lit(0)).cast("bigint")
+    return sketched.select("project_name", estimate.alias("watchers_estimate"), "watch_events")

@@ -129,7 +129,8 @@ def bot_author_classifier(events: DataFrame, labels: DataFrame, threshold: float
     Returns the scores (email, bot_score, is_bot) of every distinct commit
     author email, and the held-out labeled emails with their predictions.
     """
-    features = author_features(events)
+    # Training, evaluation and scoring all start from these few columns per email.
+    features = author_features(events).checkpoint()
     labeled = features.join(latest_labels(labels), "email").withColumn("label", F.col("is_bot").cast("double"))
     training = labeled.where(~is_held_out(F.col("email")))
     pipeline = Pipeline(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import event_hour_start, event_leaves, event_time, hour_of_day
+from repopulse.functions.times import shard_hour_start
 from repopulse.functions.rows import keep_where
 from repopulse.operators.cleaning import clean_events_with
 
@@ -33,13 +34,15 @@ def hourly_volume_forecast(events: DataFrame, horizon: int = 24, history_days: i
 
     Seasonal average: the forecast for an hour is the mean count at that hour of
     day over the last ``history_days`` days of the series (hours without events
-    count as zero). The series end is the latest event hour of all projects, a
-    scalar subquery. Columns: project_name, forecast_hour, hour, forecast_events.
+    count as zero). The series ends with the latest event hour, a scalar subquery;
+    events stamped later than any shard that arrived, by a wrong clock, are left out.
+    Columns: project_name, forecast_hour, hour, forecast_events.
     """
     series = project_hourly_series(events)
-    end = series.agg(F.max("event_hour")).scalar()
+    arrived = events.agg(F.max(shard_hour_start(F.col("shard_file")))).scalar()
+    end = series.where(F.col("event_hour") <= arrived).agg(F.max("event_hour")).scalar()
     start = end - F.expr(f"INTERVAL {history_days * HOURS_PER_DAY - 1} HOURS")
-    recent = series.where(F.col("event_hour") >= start)
+    recent = series.where(F.col("event_hour").between(start, end))
     hour = hour_of_day(F.col("event_hour"))
     profile = recent.groupBy("project_name").agg(
         F.array(*[F.sum(F.when(hour == h, F.col("events")).otherwise(0)) for h in range(HOURS_PER_DAY)]).alias("by_hour")
@@ -60,8 +63,9 @@ def project_activity_anomalies(events: DataFrame, threshold: float = 3.0, min_ev
     A project's level and spread are the mean and standard deviation of its
     hourly counts over every hour from its first to its last active hour, zeros
     included. An hour is flagged when it has at least ``min_events`` events and
-    its z-score is at least ``threshold``. Columns: project_name, event_hour,
-    events, expected_events, z_score.
+    its z-score is at least ``threshold``. A project whose hours are all alike, or
+    that was active in one hour only, has no spread and nothing to flag. Columns:
+    project_name, event_hour, events, expected_events, z_score.
     """
     series = project_hourly_series(events)
     per_project = Window.partitionBy("project_name")
@@ -83,6 +87,6 @@ def project_activity_anomalies(events: DataFrame, threshold: float = 3.0, min_ev
         "event_hour",
         "events",
         mean.alias("expected_events"),
-        ((F.col("events") - mean) / std).alias("z_score"),
+        F.try_divide(F.col("events") - mean, std).alias("z_score"),
     )
     return scored.where((F.col("events") >= min_events) & (F.col("z_score") >= threshold))

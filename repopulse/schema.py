@@ -32,7 +32,7 @@ STRICT_EVENT_DDL = (
     "actor STRUCT<id: BIGINT, login: VARIANT, display_login: VARIANT, gravatar_id: VARIANT, "
     "url: VARIANT, avatar_url: VARIANT>, "
     "repo STRUCT<id: BIGINT, name: VARIANT, url: VARIANT>, "
-    "payload STRUCT<repository_id: BIGINT, push_id: BIGINT, size: INT, distinct_size: INT, "
+    "payload STRUCT<repository_id: BIGINT, push_id: BIGINT, size: BIGINT, distinct_size: BIGINT, "
     "ref: VARIANT, head: VARIANT, before: VARIANT, "
     "commits: ARRAY<STRUCT<sha: VARIANT, author: STRUCT<email: VARIANT, name: VARIANT>, "
     "message: VARIANT, distinct: BOOLEAN, url: VARIANT>>>, "

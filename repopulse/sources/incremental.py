@@ -1,48 +1,37 @@
 """Incremental landing of shard deliveries in arrival order.
 
 A delivery is one arrival of one shard file; a redelivery supersedes the
-content of the delivery it replaces. Each run applies the deliveries that
-arrived up to a point in time and were not applied yet:
+content of the delivery it replaces. Each delivery has partitions of its own in
+the table. A run writes only those of the deliveries that arrived up to a point in
+time and were not applied yet, then adds them to the table's delivery log. Nothing
+that an earlier run landed is rewritten: a run that stopped anywhere before its log
+entry is repeated by the next one, which overwrites the same partitions.
 
-1. the new content of every shard date the run touches is computed as the
-   landed rows of those dates, minus rows of the applied and replaced
-   deliveries, plus the rows of the applied deliveries;
-2. that content is written to a staging folder of the run, then replaces the
-   touched date partitions of the table (dynamic partition overwrite);
-3. the applied delivery ids are appended to the table's delivery log.
-
-Step 1 makes a run idempotent: a run that stopped after step 2 and before step
-3 is simply repeated by the next run, which yields the same rows. Readers also
-drop rows of replaced deliveries using the log, which covers a shard date left
-with no rows at all (a partition overwrite writes nothing for it).
+Readers leave out the rows of replaced deliveries, which the log names.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from repopulse.session import checkpoint_root
 from repopulse.sources.shards import landed_events, parse_lines
 
 LANDED_COLUMNS = ["delivery_id", "id", "type", "created_at", "shard_file", "shard_date"]
+_LANDED_SCHEMA = (
+    "delivery_id BIGINT, id STRING, type STRING, created_at STRING, shard_file STRING, shard_date DATE"
+)
 _LOG_SCHEMA = "delivery_id BIGINT, replaces_delivery_id BIGINT, applied_at TIMESTAMP"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def applied_deliveries(spark: SparkSession, log_path: str) -> DataFrame:
     """Ids of the deliveries already applied to the table."""
-    log = _read_or_none(spark, log_path, _LOG_SCHEMA)
-    return log if log is not None else spark.createDataFrame([], _LOG_SCHEMA)
+    try:
+        return spark.read.schema(_LOG_SCHEMA).parquet(log_path)
+    except AnalysisException:
+        return spark.createDataFrame([], _LOG_SCHEMA)
 
 
 def landed_delivery_rows(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -51,14 +40,7 @@ def landed_delivery_rows(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     return landed_events(parse_lines(tagged), "delivery_id").select(*LANDED_COLUMNS)
 
 
-def apply_deliveries(
-    spark: SparkSession,
-    lines: DataFrame,
-    deliveries: DataFrame,
-    table_path: str,
-    staging_root: str,
-    until=None,
-) -> int:
+def apply_deliveries(spark: SparkSession, lines: DataFrame, deliveries: DataFrame, table_path: str, until=None) -> int:
     """Apply the pending deliveries that arrived at or before ``until`` (all when None).
 
     ``lines`` holds (delivery_id, line_no, line); ``deliveries`` is the arrival
@@ -68,43 +50,19 @@ def apply_deliveries(
     log_path = f"{table_path.rstrip('/')}/_deliveries"
     arrived = deliveries if until is None else deliveries.where(F.col("delivered_at") <= F.lit(until))
     pending = arrived.join(applied_deliveries(spark, log_path).select("delivery_id"), "delivery_id", "left_anti")
-    # The arrival log is metadata (one row per shard delivery); the pending part
-    # of one run is bounded by the deliveries that arrived since the last run.
-    # It is fixed here, before the log is appended to, and used as a small table.
-    pending_rows = pending.select("delivery_id", "shard_file", "replaces_delivery_id").collect()
-    if not pending_rows:
+    # Fixed here, before the log that it depends on is appended to.
+    checkpoint_root(spark)
+    run = pending.select("delivery_id", "shard_file", "replaces_delivery_id").checkpoint()
+    count = run.count()
+    if not count:
         return 0
-    run = spark.createDataFrame(pending_rows, "delivery_id BIGINT, shard_file STRING, replaces_delivery_id BIGINT")
-    replaced = run.where(F.col("replaces_delivery_id").isNotNull()).select(
-        F.col("replaces_delivery_id").alias("delivery_id")
-    )
-    removed = run.select("delivery_id").unionByName(replaced).distinct()
-
     # A delivery replaced by a later one of the same run contributes no rows.
-    new_rows = landed_delivery_rows(lines, run.join(replaced, "delivery_id", "left_anti"))
-    touched = (
-        run.select("shard_file")
-        .unionByName(deliveries.join(replaced, "delivery_id", "left_semi").select("shard_file"))
-        .select(F.regexp_extract("shard_file", r"^(\d{4}-\d{2}-\d{2})-", 1).alias("day"))
-        .where(F.col("day") != "")
-        .distinct()
-        .select(F.to_date("day").alias("shard_date"))
-    )
-    content = new_rows
-    landed = _read_or_none(spark, table_path)
-    if landed is not None:
-        kept = landed.join(F.broadcast(touched), "shard_date", "left_semi").join(removed, "delivery_id", "left_anti")
-        content = kept.select(*LANDED_COLUMNS).unionByName(new_rows)
-
-    staged = f"{staging_root.rstrip('/')}/apply-{uuid.uuid4().hex[:12]}"
-    content.write.partitionBy("shard_date").parquet(staged)
+    replaced = run.select(F.col("replaces_delivery_id").alias("delivery_id"))
     (
-        spark.read.schema(content.schema)
-        .parquet(staged)
-        .select(*LANDED_COLUMNS)
+        landed_delivery_rows(lines, run.join(replaced, "delivery_id", "left_anti"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard_date")
+        .partitionBy("shard_date", "delivery_id")
         .parquet(table_path)
     )
     (
@@ -113,20 +71,16 @@ def apply_deliveries(
         .write.mode("append")
         .parquet(log_path)
     )
-    return len(pending_rows)
+    return count
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
-    """The landed table in its column order, without rows of replaced deliveries.
-
-    Replaced rows are normally gone from the files already; a shard date whose
-    new content was empty cannot be rewritten by a partition overwrite, so the
-    delivery log is applied on read as well (an anti-join with the replaced
-    ids, one row per replacement).
-    """
+    """The landed table in its column order, without rows of replaced deliveries
+    (an anti-join with the replaced ids, one row per replacement)."""
     replaced = (
         applied_deliveries(spark, f"{table_path.rstrip('/')}/_deliveries")
         .where(F.col("replaces_delivery_id").isNotNull())
         .select(F.col("replaces_delivery_id").alias("delivery_id"))
     )
-    return spark.read.parquet(table_path).join(replaced, "delivery_id", "left_anti").select(*LANDED_COLUMNS)
+    landed = spark.read.schema(_LANDED_SCHEMA).parquet(table_path)
+    return landed.join(replaced, "delivery_id", "left_anti").select(*LANDED_COLUMNS)

@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from repopulse.plans import dashboard
 
@@ -28,18 +27,18 @@ def materialize(spark: SparkSession, df: DataFrame, path: str, refresh: bool = F
     """Store ``df`` as a Parquet table once and serve the stored copy afterwards.
 
     Without ``refresh`` an existing table is kept and ``df`` is not computed;
-    with ``refresh`` it is recomputed and overwritten.
+    with ``refresh`` it is recomputed and overwritten. What a stopped write left
+    behind does not count as a table.
     """
-    df.write.mode("overwrite" if refresh else "ignore").parquet(path)
+    if refresh or not _stored(spark, path):
+        df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def _stored(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether a write to ``path`` was completed."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
 
 
 def store_results(
@@ -60,7 +59,7 @@ def store_results(
     if wanted:
         shared = clean.checkpoint()
         for name in wanted:
-            DASHBOARD_RESULTS[name](shared).write.mode("overwrite" if refresh else "ignore").parquet(f"{store}/{name}")
+            DASHBOARD_RESULTS[name](shared).write.mode("overwrite").parquet(f"{store}/{name}")
     counts = [
         spark.read.parquet(f"{store}/{name}")
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.events import flat_event_columns
 from repopulse.functions.rows import keep_where
-from repopulse.functions.times import shard_date
+from repopulse.functions.times import SHARD_FILE_PATTERN, shard_date
 from repopulse.schema import EVENT_DDL, FLAT_EVENT_COLUMNS, STRICT_COMMIT_DDL, STRICT_EVENT_DDL
 
 SHARD_SUFFIX = ".json.gz"
@@ -88,6 +88,25 @@ def _nested(struct: Column, path: str) -> Column:
     return struct
 
 
+def is_one_object(line: Column) -> Column:
+    """Whether ``line`` is exactly one JSON object, with nothing before or after it.
+
+    The parser stops at the end of the first value. So the line is put inside an
+    object, where a strict parse has to find one key, and inside an array, where it
+    has to be one element: text after the object breaks at least one of the two.
+    """
+    inside = F.concat(F.lit('{"v":'), line, F.lit("}"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
+    parsed = F.from_json(inside, f"v MAP<STRING, STRING>, {_CORRUPT} STRING", strict)
+    return F.coalesce(
+        line.rlike(_OPENS_OBJECT)
+        & (F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1)
+        & (F.size(F.json_object_keys(inside)) == 1)
+        & parsed[_CORRUPT].isNull(),
+        F.lit(False),
+    )
+
+
 def parse_lines(lines: DataFrame, strict_strings: bool = True) -> DataFrame:
     """Parse non-blank ``line`` values with the event schema.
 
@@ -104,11 +123,9 @@ def parse_lines(lines: DataFrame, strict_strings: bool = True) -> DataFrame:
     line = F.col("line")
     # The object test reads the line only: a filter on it (landing keeps object
     # lines) then runs before the parse instead of pulling a copy of it along.
-    is_object = line.rlike(_OPENS_OBJECT) & F.json_object_keys(line).isNotNull()
-    parsed = lines.where(~is_blank(line)).withColumn("is_object", is_object)
-    return parsed.withColumn(
-        "event", F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    )
+    parsed = lines.where(~is_blank(line)).withColumn("is_object", is_one_object(line))
+    event = F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return parsed.withColumn("event", F.when(F.col("is_object"), event))
 
 
 def _commit_list(parsed_commits: Column, line: Column) -> Column:
@@ -174,22 +191,22 @@ def landed_events(parsed: DataFrame, *extra: str) -> DataFrame:
 
 
 def ingest_hourly_shards(spark: SparkSession, path: str | list[str], table_path: str) -> DataFrame:
-    """Land shard files as a Parquet table partitioned by ``shard_date``.
+    """Land shard files as a Parquet table partitioned by ``shard_date`` and ``shard_file``.
 
     One row per line that is one JSON object; blank lines give nothing and
-    other lines are left to ``quarantine_bad_lines``. The write overwrites only
-    the dates it reads (dynamic partition overwrite), so running it again over
-    the same files, or after a stop, leaves exactly the same rows. Returns the
-    landed table.
+    other lines are left to ``quarantine_bad_lines``. Within a date each shard file
+    has its own partition, and only those of the files read are overwritten: landing
+    a later hour keeps the earlier ones, and running again over the same files, or
+    after a stop, leaves exactly the same rows. Returns the landed table.
     """
     rows = landed_events(parse_lines(read_shard_lines(spark, path)))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard_date")
+        .partitionBy("shard_date", "shard_file")
         .parquet(table_path)
     )
-    return spark.read.parquet(table_path)
+    return spark.read.schema(rows.schema).parquet(table_path).select(*rows.columns)
 
 
 def ingest_days(spark: SparkSession, root: str, days: list[str], table_path: str) -> DataFrame:
@@ -259,7 +276,7 @@ def shard_completeness(deliveries: DataFrame) -> DataFrame:
     """
     named = deliveries.select(
         shard_date(F.col("shard_file")).alias("shard_date"),
-        F.regexp_extract("shard_file", r"^\d{4}-\d{2}-\d{2}-(\d{1,2})\.json\.gz$", 1).try_cast("int").alias("hour"),
+        F.regexp_extract("shard_file", SHARD_FILE_PATTERN, 2).try_cast("int").alias("hour"),
     ).where(F.col("shard_date").isNotNull() & F.col("hour").between(0, 23))
     per_day = named.groupBy("shard_date").agg(F.collect_set("hour").alias("hours"))
     return per_day.select(

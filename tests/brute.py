@@ -30,9 +30,13 @@ def table(tables_dir: str, name: str):
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pandas()
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def parse_object(line: str):
     try:
-        value = json.loads(line)
+        value = json.loads(line, parse_constant=_no_constant)
     except ValueError:
         return None
     return value if isinstance(value, dict) else None

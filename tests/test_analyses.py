@@ -6,6 +6,7 @@ import json
 import math
 from collections import Counter, defaultdict
 
+import duckdb
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -68,13 +69,13 @@ def test_heavy_hitters_bounds(spark, request, where):
     assert {p for p, c in exact.items() if c > c20 + 0.002 * total} <= set(got)
 
 
-def test_heavy_hitters_with_few_counters_stay_within_bound(spark, sf01):
+def test_heavy_hitters_with_few_tracked_stay_within_bound(spark, sf01):
     clean = cleaning.clean_events(repo_events(spark, sf01)).repartition(8)
     exact = {r["project_name"]: r["watch_events"] for r in _rows(batch.watch_count_by_project(spark, sf01))}
     total = sum(exact.values())
-    got = _rows(approx.approx_top_watched(clean, n=20, counters=50))
+    got = _rows(approx.approx_top_watched(clean, n=20, tracked=64))
     for r in got:
-        assert 0 <= exact[r["project_name"]] - r["watch_events_estimate"] <= total / 51
+        assert abs(exact[r["project_name"]] - r["watch_events_estimate"]) <= 3.5 * total / 64
 
 
 def test_approx_watchers_bound(spark, odd_dir):
@@ -230,3 +231,56 @@ def dashboard_rows(clean):
     from repopulse.plans import dashboard
 
     return dashboard.events_per_hour(clean).count()
+
+
+def test_components_on_a_chain_in_a_hard_order(spark):
+    # Made-up links: the smallest name next to the largest, then downwards.
+    names = [f"c{i:03d}" for i in [0, *range(299, 0, -1)]]
+    links = [(i, names[i + side]) for i in range(299) for side in (0, 1)]
+    edges = spark.createDataFrame(links, "actor_id BIGINT, project_name STRING")
+    got = {r["project_name"]: (r["component"], r["projects_in_component"]) for r in _rows(components.project_components(edges))}
+    assert got == {name: ("c000", 300) for name in names}
+
+
+def _watch_events(spark, times):
+    # Made-up events for the test.
+    return spark.createDataFrame(
+        [(str(i), "WatchEvent", "a/b", at, shard) for i, (at, shard) in enumerate(times)],
+        "id STRING, type STRING, name STRING, created_at STRING, shard_file STRING",
+    ).selectExpr(
+        "id", "type", "named_struct('id', 1L, 'login', 'x') actor", "named_struct('name', name) repo", "created_at", "shard_file",
+        "named_struct('commits', cast(null as array<struct<sha:string,author:struct<email:string,name:string>>>)) payload",
+    )
+
+
+def test_a_project_active_in_one_hour_has_no_anomalies(spark):
+    events = _watch_events(spark, [("2024-01-08T01:00:00Z", "2024-01-08-1.json.gz")] * 6)
+    assert _rows(trends.project_activity_anomalies(events)) == []
+
+
+def test_forecast_ignores_events_from_the_future(spark):
+    shard = "2024-01-08-1.json.gz"
+    events = _watch_events(spark, [("2024-01-08T01:00:00Z", shard), ("2099-01-01T00:00:00Z", shard)])
+    got = _rows(trends.hourly_volume_forecast(events))
+    assert len(got) == 24 and {r["forecast_hour"].year for r in got} == {2024}
+    assert sum(r["forecast_events"] for r in got) == pytest.approx(1 / 7)
+
+
+def test_results_recover_from_a_stopped_write(spark, sf01, tmp_path):
+    (tmp_path / "top_watched" / "_temporary").mkdir(parents=True)
+    stored = _rows(results.store_results(spark, cleaning.clean_events(repo_events(spark, sf01)), str(tmp_path)))
+    assert len(stored) == 6 and all(r["rows"] for r in stored)
+
+
+FOR_DAY = ["top_projects_by_hour", "top_watched_hourly", "hourly_overview", "watch_heatmap"]
+
+
+@pytest.mark.parametrize("where", ["sf01", "odd_dir"])
+def test_day_results_equal_results_over_that_days_rows(spark, request, where, tmp_path):
+    tables_dir = request.getfixturevalue(where)
+    duckdb.sql(
+        f"COPY (SELECT * FROM '{tables_dir}/repo_events.parquet' WHERE shard_file LIKE '{batch.DEFAULT_DAY}-%')"
+        f" TO '{tmp_path}/repo_events.parquet'"
+    )
+    for name in FOR_DAY:
+        assert _rows(getattr(batch, f"{name}_for_day")(spark, tables_dir)) == _rows(getattr(batch, name)(spark, str(tmp_path)))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from repopulse.jobs import files
-from repopulse.sources import incremental
+from repopulse.sources import incremental, shards
 from repopulse.sources.tables import EVENT_LINES, SHARD_DELIVERIES, read_table
 from tests import brute
 
@@ -82,7 +83,7 @@ def test_incremental_ingest_over_several_runs_and_a_repeat(spark, sf01, tmp_path
     times = sorted(r.delivered_at for r in deliveries.select("delivered_at").collect())
     table = str(tmp_path / "landed")
     cuts = [times[len(times) // 3], times[len(times) // 3], times[2 * len(times) // 3], None]
-    applied = [incremental.apply_deliveries(spark, lines, deliveries, table, str(tmp_path / "stage"), until=t) for t in cuts]
+    applied = [incremental.apply_deliveries(spark, lines, deliveries, table, until=t) for t in cuts]
     assert applied[1] == 0 and sum(applied) == len(times)
     assert _landed_counter(incremental.read_landed(spark, table)) == brute.landed_ids(sf01)
 
@@ -91,13 +92,13 @@ def test_incremental_run_repeated_after_a_stop_before_logging(spark, sf01, tmp_p
     """A run that wrote its rows but not its log is repeated without duplicates."""
     lines, deliveries = read_table(spark, sf01, EVENT_LINES), read_table(spark, sf01, SHARD_DELIVERIES)
     table = str(tmp_path / "landed")
-    incremental.apply_deliveries(spark, lines, deliveries, table, str(tmp_path / "stage"))
+    incremental.apply_deliveries(spark, lines, deliveries, table)
     log = f"{table}/_deliveries"
     first_half = spark.read.parquet(log).orderBy("delivery_id").limit(70)
     lost_log = str(tmp_path / "log_copy")
     first_half.write.parquet(lost_log)
     spark.read.parquet(lost_log).write.mode("overwrite").parquet(log)
-    incremental.apply_deliveries(spark, lines, deliveries, table, str(tmp_path / "stage"))
+    incremental.apply_deliveries(spark, lines, deliveries, table)
     assert _landed_counter(incremental.read_landed(spark, table)) == brute.landed_ids(sf01)
 
 
@@ -112,9 +113,9 @@ def test_replacement_without_rows_leaves_no_old_rows(spark, tmp_path):
         "delivery_id BIGINT, line_no BIGINT, line STRING",
     )
     table = str(tmp_path / "landed")
-    first = incremental.apply_deliveries(spark, lines, deliveries, table, str(tmp_path / "stage"), until="2024-01-08 02:30:00")
+    first = incremental.apply_deliveries(spark, lines, deliveries, table, until="2024-01-08 02:30:00")
     assert first == 1 and incremental.read_landed(spark, table).count() == 2
-    incremental.apply_deliveries(spark, lines, deliveries, table, str(tmp_path / "stage"))
+    incremental.apply_deliveries(spark, lines, deliveries, table)
     assert incremental.read_landed(spark, table).count() == 0
 
 
@@ -158,3 +159,27 @@ def test_delivered_events_per_hour_matches_plain_parse(spark, request, where):
         expected[hour] += 1
     got = {r.hour: r.total_events for r in files.delivered_events_per_hour(spark, tables_dir).collect()}
     assert got == dict(expected)
+
+
+def test_stop_during_a_write_loses_nothing(spark, sf01, tmp_path):
+    """A delivery whose partition was being replaced when the run stopped is landed again."""
+    lines, deliveries = read_table(spark, sf01, EVENT_LINES), read_table(spark, sf01, SHARD_DELIVERIES)
+    whole, table = str(tmp_path / "whole"), str(tmp_path / "landed")
+    incremental.apply_deliveries(spark, lines, deliveries, whole)
+    landed = spark.read.parquet(whole)
+    lost = landed.agg(F.min("delivery_id")).first()[0]
+    # What the stopped run had written: every partition but one, and no log entry.
+    landed.where(F.col("delivery_id") != lost).write.partitionBy("shard_date", "delivery_id").parquet(table)
+    assert incremental.apply_deliveries(spark, lines, deliveries, table) == deliveries.count()
+    assert _landed_counter(incremental.read_landed(spark, table)) == brute.landed_ids(sf01)
+
+
+def test_landing_a_later_hour_keeps_earlier_ones(spark, tmp_path):
+    # Made-up shard files for the test.
+    for hour in (0, 1):
+        with gzip.open(tmp_path / f"2024-01-08-{hour}.json.gz", "wt") as file:
+            file.write(f'{{"id":"{hour}"}}\n')
+    table = str(tmp_path / "landed")
+    for hour in (0, 1, 1):
+        landed = shards.ingest_hourly_shards(spark, str(tmp_path / f"2024-01-08-{hour}.json.gz"), table)
+    assert sorted(row.id for row in landed.collect()) == ["0", "1"]

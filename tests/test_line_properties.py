@@ -46,7 +46,9 @@ EVENT = st.fixed_dictionaries(
         "extra": ANY_VALUE,
     },
 )
-JUNK = st.sampled_from(["", "   ", "\t", "null", "[1,2,3]", "[{\"id\":\"1\"}]", "123", "\"text\"", "not json", "{\"id\":\"1\"", "{}"])
+JUNK = st.sampled_from(["", "   ", "\t", "null", "[1,2,3]", "[{\"id\":\"1\"}]", "123", "\"text\"", "not json", "{\"id\":\"1\"", "{}",
+        '{"id":"1"}{"id":"2"}', '{"id":"1"} trailing', '{"id":"1"}]', '{"id":"1"}}', '{"id":"1"},"w":2', "{'id':'1'}", '{"id":"a\tb"}',
+        '{"x":NaN,"id":"3"}', '{"payload":{"size":5000000000}}'])
 LINE = st.one_of(EVENT.map(lambda e: json.dumps(e, ensure_ascii=False)), JUNK)
 
 
@@ -60,6 +62,10 @@ def _typed(value, kind):
     return value if isinstance(value, bool) else None
 
 
+def _int32(value):
+    return value if value is not None and value < 2**31 else None
+
+
 def _expected_row(line: str):
     obj = brute.parse_object(line)
     if obj is None:
@@ -80,7 +86,7 @@ def _expected_row(line: str):
         _typed(actor.get("id"), "integer"),
         _typed(actor.get("login"), "string"),
         _typed(repo.get("name"), "string"),
-        _typed(payload.get("size"), "integer"),
+        _int32(_typed(payload.get("size"), "integer")),
         _typed(obj.get("public"), "boolean"),
         emails,
     )
