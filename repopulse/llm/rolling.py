@@ -29,16 +29,21 @@ def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
+def anchor_places(seeds: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` seed hashes, where its smallest one is, the first of equals."""
+    count = len(seeds) - width + 1
+    if count <= 0:
+        return np.empty(0, np.int64)
+    starts = range(0, count, AT_ONCE)
+    return np.concatenate(
+        [sliding_window_view(seeds[at : at + AT_ONCE + width - 1], width).argmin(axis=1) for at in starts]
+    ) + np.arange(count)
+
+
 def window_anchors(symbols: np.ndarray, window: int, seed: int) -> np.ndarray:
     """For each run of ``window`` symbols, the smallest hash of the ``seed``-symbol runs inside it.
 
     Equal windows have equal anchors, and neighbouring windows mostly share one.
     """
     seeds = run_hashes(symbols, seed)
-    width = window - seed + 1
-    count = len(seeds) - width + 1
-    if count <= 0:
-        return np.empty(0, np.uint64)
-    return np.concatenate(
-        [sliding_window_view(seeds[at : at + AT_ONCE + width - 1], width).min(axis=1) for at in range(0, count, AT_ONCE)]
-    )
+    return seeds[anchor_places(seeds, window - seed + 1)]

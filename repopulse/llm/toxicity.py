@@ -99,10 +99,10 @@ def train(sample: pd.DataFrame, seed: int = 7) -> ToxicityModel:
     texts = [text.lower().split() or [""] for text in sample.text]
     numbers = {word: i + 1 for i, word in enumerate(sorted({word for words in texts for word in words}))}
     # Word 0 fills up the last passage of a text; it has no subwords and weighs nothing.
-    grams = [[], *map(subwords, numbers)]
+    grams = [np.array(found, np.int32) for found in ([], *map(subwords, numbers))]
     sizes = np.array([max(len(found), 1) for found in grams])
-    of_word = np.repeat(np.arange(len(grams)), [len(found) for found in grams])
-    gram = np.concatenate([np.array(found, np.int64) for found in grams])
+    of_word = np.repeat(np.arange(len(grams), dtype=np.int32), [len(found) for found in grams])
+    gram = np.concatenate(grams)
     passages = []
     for words in texts:
         ids = np.array([numbers[word] for word in words])
