@@ -198,7 +198,7 @@ def _labelled(bad: str) -> pd.DataFrame:
 
 def test_toxicity_generalises_to_unseen_spellings(docs, spark):
     model = toxicity.train(_labelled("zorkiq"))
-    rows = [(1, "abcde fghab cdefg zorkiqyy zorkiqzz habcd efgha", None), (2, "abcde fghab cdefg habcd efgha bcdef", None)]
+    rows = [(1, "zorkiqyy zorkiqzz abcde fghab cdefg habcd efgha", None), (2, "abcde fghab cdefg habcd efgha bcdef", None)]
     new = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING")
     assert [row.doc_id for row in toxicity.remove_toxic(new, model).collect()] == [2]
     scores = [row.score for row in toxicity.score_toxicity(docs, model, ["doc_id"]).collect()]
