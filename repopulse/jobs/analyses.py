@@ -30,7 +30,7 @@ def approx_hourly_count_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def approx_top_watched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Most-watched projects from one-pass per-partition heavy-hitter summaries."""
+    """Most-watched projects from a one-pass frequent-items sketch."""
     return approx.approx_top_watched(cleaning.clean_events(_events(spark, tables_dir)))
 
 
@@ -58,7 +58,7 @@ def bot_author_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def actor_project_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Project communities; each propagation round is checkpointed under the checkpoint root."""
+    """Project communities; each round is stored under the checkpoint root."""
     checkpoint_root(spark)
     return components.actor_project_components(_events(spark, tables_dir))
 
