@@ -2,15 +2,18 @@
 
 Suffixes are dealt out by anchors: winnowing gives each window of ``LEAST`` bytes an
 anchor inside it, and equal windows have equal anchors. Only anchors that occur at
-least twice matter. The text around each occurrence, as far as windows with that
-anchor reach, goes to the anchor's group, at most ``2 * LEAST`` bytes each.
+least twice matter. Each occurrence stands for the text around it, as far as windows
+with that anchor reach, at most ``2 * LEAST`` bytes. Where that text as a whole equals
+an earlier one, by its hash, it is settled; only the first of equals goes on, and only
+if its anchor has other texts as well.
 
-A group's distinct texts form one enhanced suffix array: their suffixes in order,
+An anchor's distinct texts form one enhanced suffix array: their suffixes in order,
 with the length of the common prefix of neighbours. A scan with a stack walks the
 tree of common-prefix intervals. An interval whose occurrences differ in the byte
 before them cannot grow to the left: it is a maximal repeat, given with all its
-occurrences. All but the earliest lose the string. Texts that equal an earlier one
-of the group as a whole are settled before the array is built.
+occurrences. All but the earliest lose the string. The rare anchor with more than
+``CROWD`` texts, such as the edge of a passage that many documents quote, has its
+windows compared one by one, so that no task gets all of its texts.
 
 Positions are bytes of UTF-8; matches never cross documents. A null or empty text has
 no bytes. A document without a ``doc_id`` loses nothing and takes nothing from others.
@@ -26,12 +29,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from repopulse.llm.rolling import anchor_places, run_hashes
 from repopulse.llm.texts import read_documents, stored, whole_text
 
 LEAST = 100
 SEED = 16
+CROWD = 200
 ROWS_PER_BATCH = 10_000
 BYTE_HASHES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 
@@ -49,44 +54,93 @@ def _documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().cast("binary").alias("text"))
 
 
-def document_seeds(docs: DataFrame, least: int) -> DataFrame:
-    """(doc_id, seeds): the anchors of each document that occur at least twice in the corpus."""
+def anchored_parts(docs: DataFrame, least: int) -> DataFrame:
+    """(anchor, part, doc_id, start, end) of every anchor occurrence; ``part`` is a hash of the text around it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                anchors, counts = np.unique(anchored_runs(text.as_py(), least)[0], return_counts=True)
+            rows, anchors, starts, ends, parts = [], [], [], [], []
+            for row, text in enumerate(batch.column("text")):
+                whole = text.as_py()
+                found = anchored_runs(whole, least)
+                for column, values in zip((anchors, starts, ends), found):
+                    column.append(values)
+                rows.append(np.full(len(found[0]), row))
+                parts += [xxh3_64_intdigest(whole[a:b]) for a, b in zip(found[1].tolist(), found[2].tolist())]
+            if parts:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(doc_id, len(anchors)), pa.array(anchors), pa.array(counts, pa.int32())],
-                    names=["doc_id", "anchor", "n"],
+                    [
+                        pa.array(np.concatenate(anchors)),
+                        pa.array(np.array(parts, np.uint64).view(np.int64)),
+                        batch.column("doc_id").take(pa.array(np.concatenate(rows))),
+                        pa.array(np.concatenate(starts), pa.int32()),
+                        pa.array(np.concatenate(ends), pa.int32()),
+                    ],
+                    names=["anchor", "part", "doc_id", "start", "end"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     named = _documents(docs.where(F.col("doc_id").isNotNull()))
-    anchors = stored(named.mapInArrow(run, f"doc_id {kind}, anchor bigint, n int"), "byte-anchors")
-    repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > 1).select("anchor")
-    return anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
+    return named.mapInArrow(run, f"anchor bigint, part bigint, doc_id {kind}, start int, end int")
+
+
+def repeated_parts(docs: DataFrame, least: int) -> DataFrame:
+    """``anchored_parts`` of anchors that occur at least twice; ``differ`` tells whether their texts differ."""
+    parts = stored(anchored_parts(docs, least), "anchored-parts")
+    anchors = parts.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("part") < F.max("part")).alias("differ")
+    )
+    return parts.join(anchors.where(F.col("n") > 1).select("anchor", "differ"), "anchor")
+
+
+def later_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """(doc_id, start, end) of the rows that equal an earlier one in ``keys``."""
+    place = F.struct("doc_id", "start")
+    first = rows.groupBy(keys).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    copies = rows.join(first.where(F.col("n") > 1).select(*keys, "first"), keys)
+    return copies.where(place > F.col("first")).select("doc_id", "start", "end")
 
 
-def anchored_texts(docs: DataFrame, least: int) -> DataFrame:
-    """(anchor, doc_id, start, part): the text around every occurrence of a repeated anchor."""
+def differing_texts(docs: DataFrame, parts: DataFrame, least: int, crowd: int) -> DataFrame:
+    """(anchor, doc_id, start, end, text): the first occurrence of each text of the anchors whose texts differ.
+
+    An anchor with more than ``crowd`` texts would make one huge array. Its windows are
+    dealt out one by one instead: ``anchor`` is then the window's hash, and ``text`` null.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, seeds in zip(*(batch.column(name) for name in ("doc_id", "text", "seeds"))):
-                whole = text.as_py()
-                anchors, starts, ends = anchored_runs(whole, least)
-                chosen = np.isin(anchors, seeds.values.to_numpy())
-                anchors, starts, ends = anchors[chosen], starts[chosen], ends[chosen]
-                parts = [whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+            for doc_id, text, wanted in zip(*(batch.column(name) for name in ("doc_id", "text", "wanted"))):
+                whole, rows = text.as_py(), []
+                for anchor, start, end, crowded in zip(*(column.to_pylist() for column in wanted.values.flatten())):
+                    if crowded:
+                        windows = ((at, at + least) for at in range(start, end - least + 1))
+                        rows += [(xxh3_64_intdigest(whole[a:b]) - (1 << 63), a, b, None) for a, b in windows]
+                    else:
+                        rows.append((anchor, start, end, whole[start:end]))
+                anchors, starts, ends, texts = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors), pa.repeat(doc_id, len(parts)), pa.array(starts, pa.int32()), pa.array(parts, pa.binary())],
-                    names=["anchor", "doc_id", "start", "part"],
+                    [
+                        pa.array(anchors, pa.int64()),
+                        pa.repeat(doc_id, len(rows)),
+                        pa.array(starts, pa.int32()),
+                        pa.array(ends, pa.int32()),
+                        pa.array(texts, pa.binary()),
+                    ],
+                    names=["anchor", "doc_id", "start", "end", "text"],
                 )
 
+    first = parts.where("differ").groupBy("anchor", "part").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
+    first = stored(first.select("anchor", "first.*"), "differing-parts")
+    crowded = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd)
+    wanted = (
+        first.join(crowded, "anchor", "left")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("anchor", "start", "end", F.col("n").isNotNull().alias("crowded"))).alias("wanted"))
+    )
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = _documents(docs).join(document_seeds(docs, least), "doc_id")
-    return rows.mapInArrow(run, f"anchor bigint, doc_id {kind}, start int, part binary")
+    rows = _documents(docs).join(wanted, "doc_id")
+    return rows.mapInArrow(run, f"anchor bigint, doc_id {kind}, start int, end int, text binary")
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -120,9 +174,9 @@ def repeat_groups(texts: list[bytes], least: int) -> Iterator[tuple[int, list[tu
             open_intervals.append((shared, left))
 
 
-def later_occurrences(parts: DataFrame, least: int) -> DataFrame:
-    """(doc_id, start, end): strings of ``parts`` that occur earlier as well."""
-    kind = parts.schema["doc_id"].dataType.simpleString()
+def later_occurrences(texts: DataFrame, least: int) -> DataFrame:
+    """(doc_id, start, end): strings in an anchor's texts that occur earlier as well."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -130,16 +184,12 @@ def later_occurrences(parts: DataFrame, least: int) -> DataFrame:
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, group in groupby(rows_of(batches), key=lambda row: row[0]):
-            first: dict[bytes, tuple] = {}
-            for _, doc_id, start, part in group:
-                if first.setdefault(part, (doc_id, start)) != (doc_id, start):
-                    yield doc_id, start, start + len(part)
-            if len(first) > 1:
-                places = list(first.values())
-                for length, occurrences in repeat_groups(list(first), least):
-                    at = {(places[i][0], places[i][1] + offset) for i, offset in occurrences}
-                    at.remove(min(at))
-                    yield from ((doc_id, start, start + length) for doc_id, start in at)
+            places = {text: (doc_id, start) for _, doc_id, start, text in group}
+            firsts = list(places.values())
+            for length, occurrences in repeat_groups(list(places), least):
+                at = {(firsts[i][0], firsts[i][1] + offset) for i, offset in occurrences}
+                at.remove(min(at))
+                yield from ((doc_id, start, start + length) for doc_id, start in at)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -156,14 +206,26 @@ def later_occurrences(parts: DataFrame, least: int) -> DataFrame:
         columns = [pa.array(doc_ids), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
         return pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "end"])
 
-    ordered = parts.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    ordered = texts.select("anchor", "doc_id", "start", "text").repartition("anchor").sortWithinPartitions("anchor")
     return ordered.mapInArrow(run, f"doc_id {kind}, start int, end int")
 
 
-def remove_repeated_strings(docs: DataFrame, least: int = LEAST) -> DataFrame:
+def repeated_spans(docs: DataFrame, least: int, crowd: int) -> DataFrame:
+    """(doc_id, start, end) of strings that occur earlier; together they cover all such bytes."""
+    parts = stored(repeated_parts(docs, least), "repeated-parts")
+    texts = stored(differing_texts(docs, parts, least, crowd), "differing-texts")
+    alone = F.col("text").isNull()
+    return (
+        later_copies(parts, ["anchor", "part"])
+        .union(later_occurrences(texts.where(~alone), least))
+        .union(later_copies(texts.where(alone), ["anchor"]))
+    )
+
+
+def remove_repeated_strings(docs: DataFrame, least: int = LEAST, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) of every row; ``kept`` are the bytes that stay."""
     span = F.struct("start", "end")
-    spans = later_occurrences(anchored_texts(docs, least), least).groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
+    spans = repeated_spans(docs, least, crowd).groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

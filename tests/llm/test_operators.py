@@ -138,8 +138,9 @@ def test_repeated_passages(docs):
     assert any(row.n_removed for row in found.values())
 
 
-def test_repeated_strings(docs):
-    found, seen = _by_id(maximal_repeats.remove_repeated_strings(docs)), set()
+@pytest.mark.parametrize("crowd", [maximal_repeats.CROWD, 2])
+def test_repeated_strings(docs, crowd):
+    found, seen = _by_id(maximal_repeats.remove_repeated_strings(docs, crowd=crowd)), set()
     for i, text in sorted(_known().items()):
         data, gone = text.encode(), set()
         for at in range(len(data) - 99):
