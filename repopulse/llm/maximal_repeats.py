@@ -85,23 +85,24 @@ def anchored_parts(docs: DataFrame, least: int) -> DataFrame:
 
 
 def repeated_parts(docs: DataFrame, least: int) -> DataFrame:
-    """``anchored_parts`` of anchors that occur at least twice; ``differ`` tells whether their texts differ."""
+    """``anchored_parts`` of the anchors that occur at least twice."""
     parts = stored(anchored_parts(docs, least), "anchored-parts")
-    anchors = parts.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("part") < F.max("part")).alias("differ")
-    )
-    return parts.join(anchors.where(F.col("n") > 1).select("anchor", "differ"), "anchor")
+    anchors = parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
+    return parts.join(anchors, "anchor")
+
 
+def first_places(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The earliest of the rows with equal ``keys``, as ``first``, and their number ``n``."""
+    return rows.groupBy(keys).agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count(F.lit(1)).alias("n"))
 
-def later_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+
+def later_copies(rows: DataFrame, first: DataFrame, keys: list[str]) -> DataFrame:
     """(doc_id, start, end) of the rows that equal an earlier one in ``keys``."""
-    place = F.struct("doc_id", "start")
-    first = rows.groupBy(keys).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     copies = rows.join(first.where(F.col("n") > 1).select(*keys, "first"), keys)
-    return copies.where(place > F.col("first")).select("doc_id", "start", "end")
+    return copies.where(F.struct("doc_id", "start", "end") > F.col("first")).select("doc_id", "start", "end")
 
 
-def differing_texts(docs: DataFrame, parts: DataFrame, least: int, crowd: int) -> DataFrame:
+def differing_texts(docs: DataFrame, first: DataFrame, least: int, crowd: int) -> DataFrame:
     """(anchor, doc_id, start, end, text): the first occurrence of each text of the anchors whose texts differ.
 
     An anchor with more than ``crowd`` texts would make one huge array. Its windows are
@@ -130,14 +131,9 @@ def differing_texts(docs: DataFrame, parts: DataFrame, least: int, crowd: int) -
                     names=["anchor", "doc_id", "start", "end", "text"],
                 )
 
-    first = parts.where("differ").groupBy("anchor", "part").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
-    first = stored(first.select("anchor", "first.*"), "differing-parts")
-    crowded = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd)
-    wanted = (
-        first.join(crowded, "anchor", "left")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("anchor", "start", "end", F.col("n").isNotNull().alias("crowded"))).alias("wanted"))
-    )
+    texts = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_texts")).where(F.col("n_texts") > 1)
+    part = F.struct("anchor", "first.start", "first.end", (F.col("n_texts") > crowd).alias("crowded"))
+    wanted = first.select("anchor", "first").join(texts, "anchor").groupBy("first.doc_id").agg(F.collect_list(part).alias("wanted"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = _documents(docs).join(wanted, "doc_id")
     return rows.mapInArrow(run, f"anchor bigint, doc_id {kind}, start int, end int, text binary")
@@ -213,12 +209,13 @@ def later_occurrences(texts: DataFrame, least: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, least: int, crowd: int) -> DataFrame:
     """(doc_id, start, end) of strings that occur earlier; together they cover all such bytes."""
     parts = stored(repeated_parts(docs, least), "repeated-parts")
-    texts = stored(differing_texts(docs, parts, least, crowd), "differing-texts")
-    alone = F.col("text").isNull()
+    first = stored(first_places(parts, ["anchor", "part"]), "first-parts")
+    texts = stored(differing_texts(docs, first, least, crowd), "differing-texts")
+    windows = texts.where(F.col("text").isNull())
     return (
-        later_copies(parts, ["anchor", "part"])
-        .union(later_occurrences(texts.where(~alone), least))
-        .union(later_copies(texts.where(alone), ["anchor"]))
+        later_copies(parts, first, ["anchor", "part"])
+        .union(later_occurrences(texts.where(F.col("text").isNotNull()), least))
+        .union(later_copies(windows, first_places(windows, ["anchor"]), ["anchor"]))
     )
 
 

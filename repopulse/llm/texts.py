@@ -32,9 +32,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared checkpoint folder and read back.
 
     Later steps then start from files that any executor can read, with fresh
-    size estimates and a short plan.
+    size estimates and a short plan. Spark deletes the shuffle files behind ``df``
+    only after a garbage collection of its driver, which could otherwise be half an
+    hour away while the disks fill.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
+    spark._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
