@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from repopulse.llm.rolling import anchor_places, run_hashes
+from repopulse.llm.rolling import run_hashes, run_minima
 from repopulse.llm.texts import read_documents, stored, whole_text
 
 LEAST = 100
@@ -44,10 +44,13 @@ BYTE_HASHES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 def anchored_runs(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor occurrence: anchor hash, first window, end of the last window."""
     seeds = run_hashes(BYTE_HASHES[np.frombuffer(text, np.uint8)], SEED)
-    places = anchor_places(seeds, least - SEED + 1)
-    first = np.flatnonzero(np.diff(places, prepend=-1))
-    last = np.append(first[1:], len(places)) - 1 if len(first) else first
-    return seeds[places[first]].view(np.int64), first, last + least
+    anchors = run_minima(seeds, least - SEED + 1)
+    # A run ends where a smaller hash comes in or its anchor drops out.
+    starts = np.ones(len(anchors), bool)
+    starts[1:] = (anchors[1:] != anchors[:-1]) | (seeds[: len(anchors)][:-1] == anchors[:-1])
+    first = np.flatnonzero(starts)
+    last = np.append(first[1:], len(anchors)) - 1 if len(first) else first
+    return anchors[first].view(np.int64), first, last + least
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -222,7 +225,7 @@ def repeated_spans(docs: DataFrame, least: int, crowd: int) -> DataFrame:
 def remove_repeated_strings(docs: DataFrame, least: int = LEAST, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) of every row; ``kept`` are the bytes that stay."""
     span = F.struct("start", "end")
-    spans = repeated_spans(docs, least, crowd).groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
+    spans = stored(repeated_spans(docs, least, crowd).groupBy("doc_id").agg(F.collect_set(span).alias("spans")), "repeated-spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 # An odd factor has an inverse modulo 2**64, so that prefix sums give every run's hash.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
-AT_ONCE = 1 << 16
 
 
 def _powers(factor: int, n: int) -> np.ndarray:
@@ -29,15 +27,15 @@ def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def anchor_places(seeds: np.ndarray, width: int) -> np.ndarray:
-    """For each run of ``width`` seed hashes, where its smallest one is, the first of equals."""
-    count = len(seeds) - width + 1
+def run_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each run of ``width`` values, from those of runs that double in length."""
+    count, span = len(values) - width + 1, 1
     if count <= 0:
-        return np.empty(0, np.int64)
-    starts = range(0, count, AT_ONCE)
-    return np.concatenate(
-        [sliding_window_view(seeds[at : at + AT_ONCE + width - 1], width).argmin(axis=1) for at in starts]
-    ) + np.arange(count)
+        return values[:0]
+    while 2 * span <= width:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    return np.minimum(values[:count], values[width - span :])
 
 
 def window_anchors(symbols: np.ndarray, window: int, seed: int) -> np.ndarray:
@@ -45,5 +43,4 @@ def window_anchors(symbols: np.ndarray, window: int, seed: int) -> np.ndarray:
 
     Equal windows have equal anchors, and neighbouring windows mostly share one.
     """
-    seeds = run_hashes(symbols, seed)
-    return seeds[anchor_places(seeds, window - seed + 1)]
+    return run_minima(run_hashes(symbols, seed), window - seed + 1)
