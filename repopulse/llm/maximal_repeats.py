@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from repopulse.llm.rolling import run_hashes, run_minima
-from repopulse.llm.texts import read_documents, stored, whole_text
+from repopulse.llm.texts import read_documents, stored, stored_meanwhile, whole_text
 
 LEAST = 100
 SEED = 16
@@ -89,9 +89,9 @@ def anchored_parts(docs: DataFrame, least: int) -> DataFrame:
 
 def repeated_parts(docs: DataFrame, least: int) -> DataFrame:
     """``anchored_parts`` of the anchors that occur at least twice."""
-    parts = stored(anchored_parts(docs, least), "anchored-parts")
-    anchors = parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
-    return parts.join(anchors, "anchor")
+    with stored_meanwhile(anchored_parts(docs, least), "anchored-parts") as parts:
+        anchors = parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
+        return stored(parts.join(anchors, "anchor"), "repeated-parts")
 
 
 def first_places(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -210,22 +210,25 @@ def later_occurrences(texts: DataFrame, least: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, least: int, crowd: int) -> DataFrame:
-    """(doc_id, start, end) of strings that occur earlier; together they cover all such bytes."""
-    parts = stored(repeated_parts(docs, least), "repeated-parts")
-    first = stored(first_places(parts, ["anchor", "part"]), "first-parts")
-    texts = stored(differing_texts(docs, first, least, crowd), "differing-texts")
-    windows = texts.where(F.col("text").isNull())
-    return (
-        later_copies(parts, first, ["anchor", "part"])
-        .union(later_occurrences(texts.where(F.col("text").isNotNull()), least))
-        .union(later_copies(windows, first_places(windows, ["anchor"]), ["anchor"]))
-    )
+    """(doc_id, spans): strings that occur earlier, as start and end; together they cover all such bytes."""
+    parts = repeated_parts(docs, least)
+    with (
+        stored_meanwhile(first_places(parts, ["anchor", "part"]), "first-parts") as first,
+        stored_meanwhile(differing_texts(docs, first, least, crowd), "differing-texts") as texts,
+    ):
+        windows = texts.where(F.col("text").isNull())
+        found = (
+            later_copies(parts, first, ["anchor", "part"])
+            .union(later_occurrences(texts.where(F.col("text").isNotNull()), least))
+            .union(later_copies(windows, first_places(windows, ["anchor"]), ["anchor"]))
+        )
+        spans = F.collect_set(F.struct("start", "end")).alias("spans")
+        return stored(found.groupBy("doc_id").agg(spans), "repeated-spans")
 
 
 def remove_repeated_strings(docs: DataFrame, least: int = LEAST, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) of every row; ``kept`` are the bytes that stay."""
-    span = F.struct("start", "end")
-    spans = stored(repeated_spans(docs, least, crowd).groupBy("doc_id").agg(F.collect_set(span).alias("spans")), "repeated-spans")
+    spans = repeated_spans(docs, least, crowd)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
