@@ -15,6 +15,9 @@ occurrences. All but the earliest lose the string. The rare anchor with more tha
 ``CROWD`` texts, such as the edge of a passage that many documents quote, has its
 windows compared one by one, so that no task gets all of its texts.
 
+Anchors are handled in ``SLICES`` turns, by remainder of their hash. Each turn stores only
+the spans it found before the next begins, so the disks hold one turn's rows at a time.
+
 Positions are bytes of UTF-8; matches never cross documents. A null or empty text has
 no bytes. A document without a ``doc_id`` loses nothing and takes nothing from others.
 Rows that repeat a ``doc_id`` with the same text are one document.
@@ -23,6 +26,8 @@ Rows that repeat a ``doc_id`` with the same text are one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -37,6 +42,7 @@ from repopulse.llm.texts import read_documents, stored, stored_meanwhile, whole_
 LEAST = 100
 SEED = 16
 CROWD = 200
+SLICES = 3
 ROWS_PER_BATCH = 10_000
 BYTE_HASHES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
 
@@ -57,8 +63,8 @@ def _documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().cast("binary").alias("text"))
 
 
-def anchored_parts(docs: DataFrame, least: int) -> DataFrame:
-    """(anchor, part, doc_id, start, end) of every anchor occurrence; ``part`` is a hash of the text around it."""
+def anchored_parts(docs: DataFrame, least: int, turn: int) -> DataFrame:
+    """(anchor, part, doc_id, start, end) of every anchor occurrence of a turn; ``part`` is a hash of the text around it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,6 +72,8 @@ def anchored_parts(docs: DataFrame, least: int) -> DataFrame:
             for row, text in enumerate(batch.column("text")):
                 whole = text.as_py()
                 found = anchored_runs(whole, least)
+                chosen = found[0].view(np.uint64) % np.uint64(SLICES) == turn
+                found = [values[chosen] for values in found]
                 for column, values in zip((anchors, starts, ends), found):
                     column.append(values)
                 rows.append(np.full(len(found[0]), row))
@@ -87,11 +95,10 @@ def anchored_parts(docs: DataFrame, least: int) -> DataFrame:
     return named.mapInArrow(run, f"anchor bigint, part bigint, doc_id {kind}, start int, end int")
 
 
-def repeated_parts(docs: DataFrame, least: int) -> DataFrame:
-    """``anchored_parts`` of the anchors that occur at least twice."""
-    with stored_meanwhile(anchored_parts(docs, least), "anchored-parts") as parts:
-        anchors = parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
-        return stored(parts.join(anchors, "anchor"), "repeated-parts")
+def of_repeated_anchors(parts: DataFrame) -> DataFrame:
+    """The ``parts`` whose anchor occurs at least twice."""
+    anchors = parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
+    return parts.join(anchors, "anchor")
 
 
 def first_places(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -209,13 +216,13 @@ def later_occurrences(texts: DataFrame, least: int) -> DataFrame:
     return ordered.mapInArrow(run, f"doc_id {kind}, start int, end int")
 
 
-def repeated_spans(docs: DataFrame, least: int, crowd: int) -> DataFrame:
-    """(doc_id, spans): strings that occur earlier, as start and end; together they cover all such bytes."""
-    parts = repeated_parts(docs, least)
-    with (
-        stored_meanwhile(first_places(parts, ["anchor", "part"]), "first-parts") as first,
-        stored_meanwhile(differing_texts(docs, first, least, crowd), "differing-texts") as texts,
-    ):
+def spans_of_turn(docs: DataFrame, least: int, crowd: int, turn: int) -> DataFrame:
+    """(doc_id, spans): strings around the anchors of one turn that occur earlier, as start and end."""
+    with ExitStack() as tables:
+        with stored_meanwhile(anchored_parts(docs, least, turn), "anchored-parts") as every:
+            parts = tables.enter_context(stored_meanwhile(of_repeated_anchors(every), "repeated-parts"))
+        first = tables.enter_context(stored_meanwhile(first_places(parts, ["anchor", "part"]), "first-parts"))
+        texts = tables.enter_context(stored_meanwhile(differing_texts(docs, first, least, crowd), "differing-texts"))
         windows = texts.where(F.col("text").isNull())
         found = (
             later_copies(parts, first, ["anchor", "part"])
@@ -226,6 +233,12 @@ def repeated_spans(docs: DataFrame, least: int, crowd: int) -> DataFrame:
         return stored(found.groupBy("doc_id").agg(spans), "repeated-spans")
 
 
+def repeated_spans(docs: DataFrame, least: int, crowd: int) -> DataFrame:
+    """(doc_id, spans): strings that occur earlier; together they cover all such bytes."""
+    turns = [spans_of_turn(docs, least, crowd, turn) for turn in range(SLICES)]
+    return reduce(DataFrame.union, turns).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+
 def remove_repeated_strings(docs: DataFrame, least: int = LEAST, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) of every row; ``kept`` are the bytes that stay."""
     spans = repeated_spans(docs, least, crowd)
