@@ -4,8 +4,8 @@ Suffixes are dealt out by anchors: winnowing gives each window of ``LEAST`` byte
 anchor inside it, and equal windows have equal anchors. Only anchors that occur at
 least twice matter. Each occurrence stands for the text around it, as far as windows
 with that anchor reach, at most ``2 * LEAST`` bytes. Where that text as a whole equals
-an earlier one, by its hash, it is settled; only the first of equals goes on, and only
-if its anchor has other texts as well.
+an earlier one, by its hash, it is settled, within a document before any shuffle. Only
+the first of equals goes on, and only if its anchor has other texts as well.
 
 An anchor's distinct texts form one enhanced suffix array: their suffixes in order,
 with the length of the common prefix of neighbours. A scan with a stack walks the
@@ -36,20 +36,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from repopulse.llm.rolling import run_hashes, run_minima
+from repopulse.llm.rolling import run_minima
 from repopulse.llm.texts import read_documents, stored, stored_meanwhile, whole_text
 
 LEAST = 100
 SEED = 16
 CROWD = 200
-SLICES = 3
+SLICES = 2
 ROWS_PER_BATCH = 10_000
-BYTE_HASHES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
+
+
+def seed_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each run of ``SEED`` bytes, by start, mixed from its two halves."""
+    count = len(text) - SEED + 1
+    if count <= 0:
+        return np.empty(0, np.uint64)
+    halves = np.ndarray(count + 8, "<u8", text, strides=(1,))
+    hashes = halves[:count] * np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= hashes >> np.uint64(32)
+    hashes += halves[8:]
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0x94D049BB133111EB)
+    return hashes ^ (hashes >> np.uint64(32))
 
 
 def anchored_runs(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor occurrence: anchor hash, first window, end of the last window."""
-    seeds = run_hashes(BYTE_HASHES[np.frombuffer(text, np.uint8)], SEED)
+    seeds = seed_hashes(text)
     anchors = run_minima(seeds, least - SEED + 1)
     # A run ends where a smaller hash comes in or its anchor drops out.
     starts = np.ones(len(anchors), bool)
@@ -63,29 +77,52 @@ def _documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().cast("binary").alias("text"))
 
 
+def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in order of their starts and ends, with those that overlap or touch made one."""
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return starts[opens], ends[np.append(opens[1:], True)[: len(ends)]]
+
+
+def distinct_parts(text: bytes, least: int, turn: int) -> tuple[np.ndarray, ...]:
+    """Anchor, hash, start and end of each part of a text in a turn, and whether the row is settled.
+
+    Where a text repeats a part, only the first counts. The others are settled, merged
+    into spans without anchor or hash.
+    """
+    found = anchored_runs(text, least)
+    chosen = found[0].view(np.uint64) % np.uint64(SLICES) == turn
+    anchors, starts, ends = (values[chosen] for values in found)
+    parts = np.array([xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64).view(np.int64)
+    first = np.zeros(len(parts), bool)
+    first[np.unique(parts, return_index=True)[1]] = True
+    more_starts, more_ends = merged(starts[~first], ends[~first])
+    blank = np.zeros(len(more_starts), np.int64)
+    return (
+        np.append(anchors[first], blank),
+        np.append(parts[first], blank),
+        np.append(starts[first], more_starts),
+        np.append(ends[first], more_ends),
+        np.repeat([False, True], [np.count_nonzero(first), len(blank)]),
+    )
+
+
 def anchored_parts(docs: DataFrame, least: int, turn: int) -> DataFrame:
-    """(anchor, part, doc_id, start, end) of every anchor occurrence of a turn; ``part`` is a hash of the text around it."""
+    """(anchor, part, doc_id, start, end) of ``distinct_parts``; settled rows have a null anchor and part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, anchors, starts, ends, parts = [], [], [], [], []
-            for row, text in enumerate(batch.column("text")):
-                whole = text.as_py()
-                found = anchored_runs(whole, least)
-                chosen = found[0].view(np.uint64) % np.uint64(SLICES) == turn
-                found = [values[chosen] for values in found]
-                for column, values in zip((anchors, starts, ends), found):
-                    column.append(values)
-                rows.append(np.full(len(found[0]), row))
-                parts += [xxh3_64_intdigest(whole[a:b]) for a, b in zip(found[1].tolist(), found[2].tolist())]
-            if parts:
+            found = [distinct_parts(text.as_py(), least, turn) for text in batch.column("text")]
+            if found:
+                anchors, parts, starts, ends, settled = map(np.concatenate, zip(*found))
+                rows = np.repeat(np.arange(len(found)), [len(columns[0]) for columns in found])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate(anchors)),
-                        pa.array(np.array(parts, np.uint64).view(np.int64)),
-                        batch.column("doc_id").take(pa.array(np.concatenate(rows))),
-                        pa.array(np.concatenate(starts), pa.int32()),
-                        pa.array(np.concatenate(ends), pa.int32()),
+                        pa.array(anchors, mask=settled),
+                        pa.array(parts, mask=settled),
+                        batch.column("doc_id").take(pa.array(rows)),
+                        pa.array(starts, pa.int32()),
+                        pa.array(ends, pa.int32()),
                     ],
                     names=["anchor", "part", "doc_id", "start", "end"],
                 )
@@ -97,6 +134,7 @@ def anchored_parts(docs: DataFrame, least: int, turn: int) -> DataFrame:
 
 def of_repeated_anchors(parts: DataFrame) -> DataFrame:
     """The ``parts`` whose anchor occurs at least twice."""
+    parts = parts.where(F.col("anchor").isNotNull())
     anchors = parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
     return parts.join(anchors, "anchor")
 
@@ -180,6 +218,15 @@ def repeat_groups(texts: list[bytes], least: int) -> Iterator[tuple[int, list[tu
             open_intervals.append((shared, left))
 
 
+def sharing_texts(texts: list[bytes], least: int) -> list[bytes]:
+    """The texts, of at most ``2 * least`` bytes, that may share a string of ``least`` bytes with another.
+
+    All strings of that length in such a text hold its middle, so another text must have it too.
+    """
+    joined = b"\xff".join(texts)  # a byte that UTF-8 never has
+    return [text for text in texts if joined.count(text[len(text) - least : least]) > 1]
+
+
 def later_occurrences(texts: DataFrame, least: int) -> DataFrame:
     """(doc_id, start, end): strings in an anchor's texts that occur earlier as well."""
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -191,8 +238,9 @@ def later_occurrences(texts: DataFrame, least: int) -> DataFrame:
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, group in groupby(rows_of(batches), key=lambda row: row[0]):
             places = {text: (doc_id, start) for _, doc_id, start, text in group}
-            firsts = list(places.values())
-            for length, occurrences in repeat_groups(list(places), least):
+            texts = sharing_texts(list(places), least)
+            firsts = [places[text] for text in texts]
+            for length, occurrences in repeat_groups(texts, least):
                 at = {(firsts[i][0], firsts[i][1] + offset) for i, offset in occurrences}
                 at.remove(min(at))
                 yield from ((doc_id, start, start + length) for doc_id, start in at)
@@ -220,12 +268,14 @@ def spans_of_turn(docs: DataFrame, least: int, crowd: int, turn: int) -> DataFra
     """(doc_id, spans): strings around the anchors of one turn that occur earlier, as start and end."""
     with ExitStack() as tables:
         with stored_meanwhile(anchored_parts(docs, least, turn), "anchored-parts") as every:
+            settled = every.where(F.col("anchor").isNull()).select("doc_id", "start", "end")
+            settled = tables.enter_context(stored_meanwhile(settled, "settled-parts"))
             parts = tables.enter_context(stored_meanwhile(of_repeated_anchors(every), "repeated-parts"))
         first = tables.enter_context(stored_meanwhile(first_places(parts, ["anchor", "part"]), "first-parts"))
         texts = tables.enter_context(stored_meanwhile(differing_texts(docs, first, least, crowd), "differing-texts"))
         windows = texts.where(F.col("text").isNull())
         found = (
-            later_copies(parts, first, ["anchor", "part"])
+            settled.union(later_copies(parts, first, ["anchor", "part"]))
             .union(later_occurrences(texts.where(F.col("text").isNotNull()), least))
             .union(later_copies(windows, first_places(windows, ["anchor"]), ["anchor"]))
         )
