@@ -2,6 +2,8 @@
 
 A word is the mean of the vectors of its character n-grams, a passage of a few
 words the mean of its words, and a linear softmax turns that into a probability.
+Every run of neighbouring words is a passage, so that a score does not depend on
+how many words come before.
 Vectors and softmax are trained together, in numpy, on a bounded sample of labelled
 documents. A misspelt or unseen word shares n-grams with known ones and so their
 vectors.
@@ -71,8 +73,9 @@ class WordWeights(dict):
 
 
 def passage_means(values: np.ndarray) -> np.ndarray:
-    """Means of consecutive passages; the last one may be shorter but counts as a full one."""
-    return np.add.reduceat(values, np.arange(0, len(values), PASSAGE_WORDS)) / PASSAGE_WORDS
+    """Means of all passages; a text too short for one has a single passage, which counts as a full one."""
+    values = np.pad(values, (0, max(0, PASSAGE_WORDS - len(values))))
+    return np.convolve(values, np.ones(PASSAGE_WORDS), "valid") / PASSAGE_WORDS
 
 
 def top_passage(text: str, weights: WordWeights, bias: float) -> float:
@@ -98,7 +101,7 @@ def train(sample: pd.DataFrame, seed: int = 7) -> ToxicityModel:
     toxic = sample.label.to_numpy() == 1
     texts = [text.lower().split() or [""] for text in sample.text]
     numbers = {word: i + 1 for i, word in enumerate(sorted({word for words in texts for word in words}))}
-    # Word 0 fills up the last passage of a text; it has no subwords and weighs nothing.
+    # Word 0 fills up texts too short for a passage; it has no subwords and weighs nothing.
     grams = [np.array(found, np.int32) for found in ([], *map(subwords, numbers))]
     sizes = np.array([max(len(found), 1) for found in grams])
     of_word = np.repeat(np.arange(len(grams), dtype=np.int32), [len(found) for found in grams])
@@ -106,7 +109,8 @@ def train(sample: pd.DataFrame, seed: int = 7) -> ToxicityModel:
     passages = []
     for words in texts:
         ids = np.array([numbers[word] for word in words])
-        passages.append(np.pad(ids, (0, -len(ids) % PASSAGE_WORDS)).reshape(-1, PASSAGE_WORDS))
+        ids = np.pad(ids, (0, max(0, PASSAGE_WORDS - len(ids))))
+        passages.append(np.lib.stride_tricks.sliding_window_view(ids, PASSAGE_WORDS))
     owner = np.repeat(np.arange(len(texts)), [len(ids) for ids in passages])
     passages = np.concatenate(passages)
     first = np.flatnonzero(np.diff(owner, prepend=-1))

@@ -199,13 +199,23 @@ def _labelled(bad: str) -> pd.DataFrame:
 
 def test_toxicity_generalises_to_unseen_spellings(docs, spark):
     model = toxicity.train(_labelled("zorkiq"))
-    rows = [(1, "zorkiqyy zorkiqzz abcde fghab cdefg habcd efgha", None), (2, "abcde fghab cdefg habcd efgha bcdef", None)]
+    rows = [(1, "abcde fghab cdefg zorkiqyy zorkiqzz habcd efgha", None), (2, "abcde fghab cdefg habcd efgha bcdef", None)]
     new = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING")
     assert [row.doc_id for row in toxicity.remove_toxic(new, model).collect()] == [2]
     scores = [row.score for row in toxicity.score_toxicity(docs, model, ["doc_id"]).collect()]
     assert len(scores) == len(TEXTS) and all(0 <= score <= 1 for score in scores)
 
 
+def test_toxicity_does_not_depend_on_words_before():
+    model = toxicity.train(_labelled("zorkiq"))
+    known, clean = toxicity.WordWeights(model.weights), ["abcde", "fghab", "cdefg", "habcd", "efgha"]
+    scores = {
+        round(toxicity.top_passage(" ".join([*clean[:n], "zorkiqyy", "zorkiqzz", *clean[n:]]), known, model.bias), 6)
+        for n in range(len(clean) + 1)
+    }
+    assert len(scores) == 1
+
+
 def test_quality_votes(docs):
     sample = _labelled("#$%")
     model = quality_neighbours.fit(sample[::2])
