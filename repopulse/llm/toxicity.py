@@ -3,7 +3,8 @@
 A word is the mean of the vectors of its character n-grams, a passage of a few
 words the mean of its words, and a linear softmax turns that into a probability.
 Every run of neighbouring words is a passage, so that a score does not depend on
-how many words come before.
+how many words come before. Long words, such as whole sentences of a language
+written without spaces, are cut into overlapping parts that count as words.
 Vectors and softmax are trained together, in numpy, on a bounded sample of labelled
 documents. A misspelt or unseen word shares n-grams with known ones and so their
 vectors.
@@ -42,12 +43,31 @@ LEARNING_RATE = 300
 MOMENTUM = 0.9
 THRESHOLD = 0.7
 CACHED_WORDS = 500_000
+PART_LETTERS = 62
+# One less than the longest n-gram, so that a cut leaves every n-gram whole in one part.
+SHARED_LETTERS = 4
 NOT_WORD = re.compile(r"\W+")
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-case words between white space, with long ones in parts."""
+    words = text.lower().split()
+    if max(map(len, words), default=0) <= PART_LETTERS:
+        return words
+    return [part for word in words for part in word_parts(word)]
+
+
+def word_parts(word: str) -> list[str]:
+    if len(word) <= PART_LETTERS:
+        return [word]
+    letters = NOT_WORD.sub("", word)
+    starts = range(0, max(1, len(letters) - SHARED_LETTERS), PART_LETTERS - SHARED_LETTERS)
+    return [letters[start : start + PART_LETTERS] for start in starts]
+
+
 def subwords(word: str) -> list[int]:
     """Hashed character n-grams of a word, three to five long, with marks at its ends."""
-    word = f"<{NOT_WORD.sub('', word)}>"[:64]
+    word = f"<{NOT_WORD.sub('', word)}>"
     return [
         zlib.crc32(word[i : i + n].encode()) % BUCKETS for n in (3, 4, 5) for i in range(max(1, len(word) - n + 1))
     ]
@@ -79,7 +99,7 @@ def passage_means(values: np.ndarray) -> np.ndarray:
 
 
 def top_passage(text: str, weights: WordWeights, bias: float) -> float:
-    words = text.lower().split()
+    words = words_of(text)
     if not words:
         return bias
     return float(passage_means(np.fromiter(map(weights.__getitem__, words), np.float64, len(words))).max()) + bias
@@ -99,7 +119,7 @@ def train(sample: pd.DataFrame, seed: int = 7) -> ToxicityModel:
     if sample.label.nunique() < 2:
         return ToxicityModel(np.zeros(BUCKETS), -30.0)
     toxic = sample.label.to_numpy() == 1
-    texts = [text.lower().split() or [""] for text in sample.text]
+    texts = [words_of(text) or [""] for text in sample.text]
     numbers = {word: i + 1 for i, word in enumerate(sorted({word for words in texts for word in words}))}
     # Word 0 fills up texts too short for a passage; it has no subwords and weighs nothing.
     grams = [np.array(found, np.int32) for found in ([], *map(subwords, numbers))]

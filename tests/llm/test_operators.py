@@ -216,6 +216,16 @@ def test_toxicity_does_not_depend_on_words_before():
     assert len(scores) == 1
 
 
+def test_toxicity_reads_long_words_to_their_end():
+    for length in (61, 62, 63, 64, 120, 121, 1000):
+        word = "".join(random.Random(length).choices("漢字仮名交じり文", k=length))
+        parts = {gram for part in toxicity.words_of(word) for gram in toxicity.subwords(part)}
+        assert parts >= set(toxicity.subwords(word))
+    model = toxicity.train(_labelled("zorkiq"))
+    score = lambda text: toxicity.top_passage(text, toxicity.WordWeights(model.weights), model.bias)
+    assert score("abcde_" * 20 + "zorkiqyy_" * 20) > score("abcde_" * 40) + 1
+
+
 def test_quality_votes(docs):
     sample = _labelled("#$%")
     model = quality_neighbours.fit(sample[::2])
