@@ -39,8 +39,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of every document in training sequences."""
-    return packing.packed_pieces(docs, tokenizer_file(packing.TOKENIZER))
+    """The pieces of every document in training sequences, with their token ids and a checksum of those."""
+    return packing.pack(docs, tokenizer_file(packing.TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from repopulse.llm import (
     decontaminate,
     line_rules,
@@ -172,6 +173,18 @@ def test_token_counts_and_packing_follow_the_tokenizers(docs):
         assert sum(n for _, n in parts) <= packing.CAPACITY
 
 
+def test_pipeline_packs_token_ids(docs, spark):
+    packer, found = Tokenizer.from_file(tokenizer_file(packing.TOKENIZER)), defaultdict(dict)
+    for row in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        assert row.ids_crc32 == zlib.crc32(row.ids)
+        found[row.doc_id][row.start] = struct.unpack(f"<{row.length}I", row.ids)
+    for i, text in _known().items():
+        ids, at = [*packer.encode(text, add_special_tokens=False).ids, 2], 0
+        while at < len(ids):
+            assert list(found[i][at]) == ids[at : at + len(found[i][at])]
+            at += len(found[i][at])
+
+
 def test_line_rules(docs, spark):
     for i, row in _by_id(line_rules.apply_quality_rules(docs)).items():
         words, text = WORD.findall(_known()[i]), _known()[i]
