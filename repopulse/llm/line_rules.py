@@ -3,9 +3,9 @@
 Each text is measured by itself first: few words, or many words inside repeated
 five-word windows, fail it. Then lines are compared across documents: normalised
 lines are hashed, and for each host the distinct documents that hold a line are
-counted. A line in more than ``MAX_SHARE`` of a host's documents, and in more than
-``MAX_DOCUMENTS`` of them, is boilerplate and removed; a document that keeps less
-than ``LEAST_LEFT`` of its words without such lines is rejected.
+counted. A line in more than ``MAX_DOCUMENTS`` of them is boilerplate and removed; a
+document that keeps less than ``LEAST_LEFT`` of its words without such lines is
+rejected.
 
 Copies of one text on a host count as one document there, so that a text is not
 taken for boilerplate because it was copied. A null host is a host of its own. A
@@ -29,7 +29,8 @@ from repopulse.llm.texts import read_documents, stored, whole_text
 LEAST_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
-MAX_SHARE = 0.2
+# Authors repeat a line of their own, such as a motto, in a few texts. One that more different
+# texts have comes from the host's templates, no matter how many pages the host has without it.
 MAX_DOCUMENTS = 10
 LEAST_LEFT = 0.3
 SYMBOLS = b"#*$%&|<>"
@@ -108,19 +109,13 @@ def measured(docs: DataFrame, host: str) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def boilerplate_lines(rows: DataFrame, max_share: float = MAX_SHARE, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def boilerplate_lines(rows: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """(host, line) of lines in too many distinct documents of their host."""
     distinct = rows.groupBy("host", "text_key").agg(F.first("lines").alias("lines"))
-    sizes = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     held = distinct.select("host", F.explode("lines.line").alias("line")).groupBy("host", "line").agg(
         F.count(F.lit(1)).alias("documents")
     )
-    frequent = held.where(F.col("documents") > max_documents).withColumnRenamed("host", "of")
-    return (
-        frequent.join(sizes, F.col("of").eqNullSafe(F.col("host")))
-        .where(F.col("documents") > max_share * F.col("host_documents"))
-        .select("host", "line")
-    )
+    return held.where(F.col("documents") > max_documents).select("host", "line")
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:

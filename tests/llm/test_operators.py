@@ -201,6 +201,18 @@ def test_line_rules(docs, spark):
     assert {i for i, row in kept.items() if not row.kept} == set(range(0, 60, 10))
 
 
+def test_boilerplate_does_not_depend_on_host_size(spark):
+    # Made-up pages: a notice on 15 of them, three with little else, and a host's many pages without it.
+    notice = "all rights of this page are reserved by its host for ever and a day"
+    rng = random.Random(3)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40))
+    pages = [(i, f"{notice}\n" + (f"menu {'abc'[i]}" if i < 3 else prose()), "h") for i in range(15)]
+    pages += [(i, prose(), "h") for i in range(15, 150)]
+    for host in (pages[:15], pages):
+        rows = line_rules.apply_quality_rules(spark.createDataFrame(host, "doc_id BIGINT, text STRING, source STRING"))
+        assert {row.doc_id for row in rows.collect() if not row.kept} == {0, 1, 2}
+
+
 def _labelled(bad: str) -> pd.DataFrame:
     """Made-up texts; those with label 1 hold words that start with ``bad``."""
     rng = random.Random(3)
