@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -64,21 +64,34 @@ def text_measures(text: bytes) -> tuple[int, int, int, int, int]:
     return len(words), characters, symbols, len(lines) - len(set(lines)), repeated_words(words)
 
 
+def line_key(words: list[bytes]) -> int:
+    """Hash of a line, given as its lower-case words, numbers aside."""
+    return xxh64_intdigest(DIGITS.sub(b"0", b" ".join(words)))
+
+
 def line_words(text: bytes) -> dict[int, int]:
     """Hash of each normalised line (case, spacing and numbers aside) with the words it takes up."""
     counts: dict[int, int] = {}
     for line in text.lower().split(b"\n"):
         if words := line.split():
-            key = xxh64_intdigest(DIGITS.sub(b"0", b" ".join(words)))
+            key = line_key(words)
             counts[key] = counts.get(key, 0) + len(words)
     return counts
 
 
+def without_lines(text: str, removed: list[int]) -> str:
+    """The text without the lines whose hashes, as signed numbers, are in ``removed``."""
+    keys = {key % (1 << 64) for key in removed}
+    lines = text.encode().split(b"\n")
+    return b"\n".join(line for line in lines if not (words := line.lower().split()) or line_key(words) not in keys).decode()
+
+
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def measured(docs: DataFrame, host: str) -> DataFrame:
-    """(doc_id, host, text_key, the measures, lines) of every row."""
+def measured(docs: DataFrame, host: str, with_text: bool = False) -> DataFrame:
+    """(doc_id, host, text_key, the measures, lines) of every row, and its text if wanted."""
+    passed = ["doc_id", "host", "text_key", *["text"] * with_text]
     kinds = {name: docs.schema[name].dataType.simpleString() for name in ("doc_id", host)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,15 +105,16 @@ def measured(docs: DataFrame, host: str) -> DataFrame:
             entries = pa.StructArray.from_arrays([pa.array(hashes), counts], names=["line", "words"])
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(batch.column(name) for name in ("doc_id", "host", "text_key")),
+                    *(batch.column(name) for name in passed),
                     *(pa.array(values, pa.int64()) for values in columns),
                     pa.ListArray.from_arrays(ends, entries),
                 ],
-                names=["doc_id", "host", "text_key", *MEASURES, "lines"],
+                names=[*passed, *MEASURES, "lines"],
             )
 
     schema = (
         f"doc_id {kinds['doc_id']}, host {kinds[host]}, text_key bigint, "
+        + "text binary, " * with_text
         + "".join(f"{name} bigint, " for name in MEASURES)
         + "lines array<struct<line: bigint, words: int>>"
     )
@@ -118,27 +132,45 @@ def boilerplate_lines(rows: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Da
     return held.where(F.col("documents") > max_documents).select("host", "line")
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
-    """(doc_id, the measures, base_failed, words_left, kept) of every row."""
-    rows = stored(measured(docs, host).withColumn("row", F.monotonically_increasing_id()), "measured")
+def cleaned_text(text: Column, removed: Column) -> Column:
+    """``text`` without the lines whose hashes are in the array ``removed``."""
+
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), removed.to_pylist())
+        return pa.array([without_lines(text, lines) if text and lines else text for text, lines in pairs], pa.string())
+
+    return clean(text, removed)
+
+
+def apply_quality_rules(docs: DataFrame, host: str = "source", with_text: bool = True) -> DataFrame:
+    """(doc_id, the measures, base_failed, words_left, kept, text) of every row.
+
+    ``text`` is that of kept documents without boilerplate lines, and null for others.
+    It costs a copy of the texts on disk; ``with_text=False`` leaves it out.
+    """
+    rows = stored(measured(docs, host, with_text).withColumn("row", F.monotonically_increasing_id()), "measured")
     removed = stored(boilerplate_lines(rows), "boilerplate").withColumnsRenamed({"host": "of", "line": "boilerplate"})
     lines = rows.select("row", "host", F.inline("lines"))
     lost = (
         lines.join(removed, lines["host"].eqNullSafe(removed["of"]) & (lines["line"] == removed["boilerplate"]))
         .groupBy("row")
-        .agg(F.sum("words").alias("words_lost"))
+        .agg(F.sum("words").alias("words_lost"), F.collect_list("line").alias("lines_lost"))
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("words_lost", F.lit(0))
+    kept = ~failed & (left >= LEAST_LEFT * F.col("n_words"))
+    text = [cleaned_text(F.when(kept, F.col("text").cast("string")), F.col("lines_lost")).alias("text")] if with_text else []
     return rows.join(lost, "row", "left").select(
         "doc_id",
         *MEASURES,
         failed.alias("base_failed"),
         left.alias("words_left"),
-        (~failed & (left >= LEAST_LEFT * F.col("n_words"))).alias("kept"),
+        kept.alias("kept"),
+        *text,
     )
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures of every document and whether it passes, with ``source`` as its host."""
-    return apply_quality_rules(read_documents(spark, tables_dir))
+    return apply_quality_rules(read_documents(spark, tables_dir), with_text=False)

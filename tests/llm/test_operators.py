@@ -199,6 +199,7 @@ def test_line_rules(docs, spark):
     pages = [(i, f"{notice}\n" + ("menu" if i % 10 == 0 else prose()), "h") for i in range(60)]
     kept = _by_id(line_rules.apply_quality_rules(spark.createDataFrame(pages, "doc_id BIGINT, text STRING, source STRING")))
     assert {i for i, row in kept.items() if not row.kept} == set(range(0, 60, 10))
+    assert {i: row.text for i, row in kept.items()} == {i: text.split("\n")[1] if i % 10 else None for i, text, _ in pages}
 
 
 def test_boilerplate_does_not_depend_on_host_size(spark):
