@@ -1,12 +1,10 @@
 """Remove passages that an earlier document already has.
 
-Seed and extend: winnowing picks anchors, short runs of words, so that any two
-equal windows of ``WINDOW`` words hold an equal anchor. Documents are joined on
-their anchors, and only anchors of at least two documents count as seeds. Around
-each seed the match is extended both ways, a word at a time, through the windows
-that hold it: a window matches if the same words start in a document with a
-smaller id. Neighbouring matches merge into maximal repeats, never shorter than a
-window, and the later document loses them.
+Winnowing picks anchors, short runs of words, so that any two equal windows of
+``WINDOW`` words hold an equal anchor. Only anchors of at least two documents count
+as seeds, and only windows that hold a seed are compared: a window matches if a
+document with a smaller id has the same words. The later document loses all words
+of its matching windows, which together cover every repeat of at least a window.
 
 A passage that very many documents share never makes pairs of them: each window
 is compared with its first document alone, found by an aggregation that starts in
