@@ -13,8 +13,7 @@ reported get their text back at the end.
 A language keeps the words that at least ``LEAST_DOCUMENTS`` of its documents hold. Their
 frequencies are whole numbers of billionths, two occurrences added to each word, and all
 arithmetic is exact. Comparing all pairs of a language's sources is the result asked for;
-it is summed over blocks of words, whose size shrinks with the number of sources, and no
-pair is emitted per word.
+it is summed over blocks of words, each in a task of its own, and no pair is emitted per word.
 
 A null text, language or source counts as an empty one; rows are counted as they come,
 repeated ones too. A source without any kept word still has its place in every comparison.
@@ -22,7 +21,7 @@ repeated ones too. A source without any kept word still has its place in every c
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,8 +36,8 @@ LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 # Distinct words of one task before it hands on its counts (some 100 MB).
 COUNTED_TERMS = 500_000
-# Words times sources of one comparison block (8 bytes each).
-BLOCK_CELLS = 2_000_000
+# Words of one comparison block, which takes 8 bytes for each of them and each source.
+BLOCK_TERMS = 4_096
 DIGEST_BITS = 64
 
 # Bytes of UTF-8 that words consist of: letters A-Z, lower-cased, a-z, and all that is not ASCII.
@@ -51,35 +50,39 @@ COUNTS = "lang string, source string, term string, occurrences bigint, documents
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, occurrences, documents) as every task finds them, to be summed up.
 
-    Each language and source also has a row with a null ``term``, so that those without words are known.
+    ``documents`` counts those of the whole language, in one of the term's rows; in its rows of
+    other sources it is 0. Each language and source also has a row with a null ``term``, so that
+    those without words are known.
     """
 
-    def rows(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-        for (lang, source), (occurrences, documents) in counts.items():
+    def rows(counts: dict[tuple[str, str], Counter], documents: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), occurrences in counts.items():
             terms = pa.array([None, *occurrences], pa.binary()).cast(pa.string())
+            holders = documents[lang]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.repeat(lang, len(terms)),
                     pa.repeat(source, len(terms)),
                     terms,
                     pa.array([0, *occurrences.values()], pa.int64()),
-                    pa.array([0, *map(documents.__getitem__, occurrences)], pa.int64()),
+                    pa.array([0, *(holders.pop(term, 0) for term in occurrences)], pa.int64()),
                 ],
                 names=["lang", "source", "term", "occurrences", "documents"],
             )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+        counts: dict[tuple[str, str], Counter] = defaultdict(Counter)
+        documents: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, source, text in zip(*(batch.column(name) for name in ("lang", "source", "text"))):
-                occurrences, documents = counts.setdefault((lang.as_py(), source.as_py()), (Counter(), Counter()))
-                words = text.as_py().translate(WORD_BYTES).split()
-                occurrences.update(words)
-                documents.update(set(words))
-            if sum(len(occurrences) for occurrences, _ in counts.values()) > COUNTED_TERMS:
-                yield from rows(counts)
-                counts = {}
-        yield from rows(counts)
+                lang, words = lang.as_py(), text.as_py().translate(WORD_BYTES).split()
+                counts[lang, source.as_py()].update(words)
+                documents[lang].update(set(words))
+            if sum(map(len, counts.values())) > COUNTED_TERMS:
+                yield from rows(counts, documents)
+                counts.clear()
+                documents.clear()
+        yield from rows(counts, documents)
 
     named = docs.select(
         whole_text("lang").alias("lang"), whole_text("source").alias("source"), whole_text().cast("binary").alias("text")
@@ -107,25 +110,28 @@ def with_digests(counts: DataFrame, digest_bits: int) -> DataFrame:
 
 
 def frequent_terms(terms: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame]:
-    """The terms that enough documents of a language hold, as (lang, digest, lang_count, low) and split.
+    """The terms that enough documents of a language hold, in two frames.
 
-    The first frame has the digests of one term, ``low``. Where different terms share a digest,
-    the second has each frequent one of them as (lang, digest, term, lang_count).
+    The first has the digests of a single term as (lang, digest, term). Where different terms
+    share a digest, the second has each frequent one of them in the same way.
     """
-    frequent = terms.groupBy("lang", "digest").agg(F.sum("documents").alias("n")).where(F.col("n") >= least_documents)
+    once = terms.where(F.col("documents") > 0)
+    enough = F.sum("documents") >= least_documents
+    frequent = once.groupBy("lang", "digest").agg(enough.alias("enough")).where("enough").select("lang", "digest")
     ends = (
-        terms.join(stored(frequent.select("lang", "digest"), "frequent-digests"), ["lang", "digest"])
+        once.join(stored(frequent, "frequent-digests"), ["lang", "digest"])
         .groupBy("lang", "digest")
-        .agg(F.sum("occurrences").alias("lang_count"), F.min("term").alias("low"), F.max("term").alias("high"))
+        .agg(F.min("term").alias("low"), F.max("term").alias("high"))
     )
     ends = stored(ends, "digest-ends")
     split = (
-        terms.join(ends.where("low < high").select("lang", "digest"), ["lang", "digest"])
+        once.join(ends.where("low < high").select("lang", "digest"), ["lang", "digest"])
         .groupBy("lang", "digest", "term")
-        .agg(F.sum("occurrences").alias("lang_count"), F.sum("documents").alias("n"))
-        .where(F.col("n") >= least_documents)
+        .agg(enough.alias("enough"))
+        .where("enough")
+        .select("lang", "digest", "term")
     )
-    return ends.where("low = high").drop("high"), stored(split.drop("n"), "split-terms")
+    return ends.where("low = high").select("lang", "digest", F.col("low").alias("term")), stored(split, "split-terms")
 
 
 def source_profiles(terms: DataFrame, single: DataFrame, split: DataFrame) -> DataFrame:
@@ -133,22 +139,20 @@ def source_profiles(terms: DataFrame, single: DataFrame, split: DataFrame) -> Da
 
     ``split`` is the term where a digest has several, and null elsewhere.
     """
-    by_digest = terms.groupBy("lang", "source", "digest").agg(F.sum("occurrences").alias("count"))
-    by_term = (
-        terms.join(split, ["lang", "digest", "term"])
-        .groupBy("lang", "source", "digest", F.col("term").alias("split"), "lang_count")
-        .agg(F.sum("occurrences").alias("count"))
-    )
-    of_single = by_digest.join(single.drop("low"), ["lang", "digest"]).withColumn("split", F.lit(None).cast("string"))
-    return of_single.unionByName(by_term)
+    count = F.sum("occurrences").alias("count")
+    of_single = terms.groupBy("lang", "source", "digest").agg(count).join(single.drop("term"), ["lang", "digest"])
+    of_split = terms.join(split, ["lang", "digest", "term"]).groupBy("lang", "source", "digest", F.col("term").alias("split")).agg(count)
+    found = of_single.withColumn("split", F.lit(None).cast("string")).unionByName(of_split)
+    return found.withColumn("lang_count", F.sum("count").over(Window.partitionBy("lang", "digest", "split")))
 
 
 def source_totals(counts: DataFrame, profiles: DataFrame, kept: DataFrame) -> DataFrame:
     """(lang, source, total, terms, lang_total) of every source, with zeros where nothing is kept."""
     totals = profiles.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_count").alias("lang_total"))
-    every = counts.select("lang", "source").distinct()
-    return every.join(totals, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
+    terms = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
+    every = counts.where(F.col("term").isNull()).select("lang", "source").distinct()
+    found = every.join(totals, ["lang", "source"], "left").join(terms, "lang", "left").na.fill(0)
+    return found.withColumn("lang_total", F.sum("total").over(Window.partitionBy("lang")))
 
 
 def frequency(count: Column, total: Column) -> Column:
@@ -156,11 +160,10 @@ def frequency(count: Column, total: Column) -> Column:
     return billionths(count + 2, total + 2 * F.col("terms"))
 
 
-def pair_divergences(profiles: DataFrame, sources: DataFrame, block_cells: int) -> DataFrame:
+def pair_divergences(profiles: DataFrame, sources: DataFrame, block_terms: int) -> DataFrame:
     """(lang, source, item, value): the divergence of each source from each other one of its language."""
-    langs = sources.groupBy("lang").agg(
-        F.ceil(F.first("terms") * F.count(F.lit(1)) / block_cells).cast("int").alias("blocks")
-    ).withColumn("blocks", F.greatest("blocks", F.lit(1)))
+    blocks = F.greatest(F.ceil(F.first("terms") / block_terms), F.lit(1)).cast("int").alias("blocks")
+    langs = sources.groupBy("lang").agg(blocks)
     term = F.xxhash64("digest", "split")
     cells = (
         profiles.join(sources, ["lang", "source"])
@@ -202,8 +205,8 @@ def typical_terms(profiles: DataFrame, sources: DataFrame, single: DataFrame, to
         .withColumn("rank", F.rank().over(order))
         .where(F.col("rank") <= top)
     )
-    return chosen.join(single.select("lang", "digest", "low"), ["lang", "digest"], "left").select(
-        "lang", "source", F.coalesce("split", "low").alias("item"), "value"
+    return chosen.join(single, ["lang", "digest"], "left").select(
+        "lang", "source", F.coalesce("split", "term").alias("item"), "value"
     )
 
 
@@ -212,7 +215,7 @@ def audit_sources(
     least_documents: int = LEAST_DOCUMENTS,
     top: int = TOP_TERMS,
     digest_bits: int = DIGEST_BITS,
-    block_cells: int = BLOCK_CELLS,
+    block_terms: int = BLOCK_TERMS,
 ) -> DataFrame:
     """(lang, source, part, item, value, rank) for every source of every language.
 
@@ -223,10 +226,9 @@ def audit_sources(
     terms = with_digests(counts, digest_bits)
     single, split = frequent_terms(terms, least_documents)
     profiles = stored(source_profiles(terms, single, split), "source-profiles")
-    kept = single.select("lang", "lang_count").union(split.select("lang", "lang_count"))
-    sources = stored(source_totals(counts, profiles, kept), "source-totals")
+    sources = stored(source_totals(counts, profiles, single.union(split)), "source-totals")
     order = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
-    pairs = pair_divergences(profiles, sources, block_cells).withColumn("rank", F.row_number().over(order))
+    pairs = pair_divergences(profiles, sources, block_terms).withColumn("rank", F.row_number().over(order))
     typical = typical_terms(profiles, sources, single, top).withColumn("rank", F.row_number().over(order))
     columns = ["lang", "source", "part", "item", "value", "rank"]
     return (

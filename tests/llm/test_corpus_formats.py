@@ -94,15 +94,15 @@ def _audit(rows, least, top):
     return found
 
 
-@pytest.mark.parametrize("digest_bits, block_cells", [(64, source_terms.BLOCK_CELLS), (4, 50)])
-def test_sources_are_compared_exactly(spark, digest_bits, block_cells):
+@pytest.mark.parametrize("digest_bits, block_terms", [(64, source_terms.BLOCK_TERMS), (4, 7)])
+def test_sources_are_compared_exactly(spark, digest_bits, block_terms):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcéß漢", k=3)) for _ in range(60)]
     prose = lambda start: " ".join(rng.choice(words[start:]).capitalize() for _ in range(rng.randint(1, 40)))
     rows = [("en", f"s{i % 4}", prose(i % 4 * 10)) for i in range(60)]
     rows += [("de", None, prose(0)), (None, "s1", "a"), ("en", "empty", None), ("en", "blank", "1 2 3"), ("de", "s1", ""), *[("fr", "one", "un")] * 10]
     docs = spark.createDataFrame([(*row, "x", 1) for row in rows], "lang STRING, source STRING, text STRING, term STRING, count INT")
-    found = [tuple(row) for row in source_terms.audit_sources(docs, 5, 3, digest_bits, block_cells).collect()]
+    found = [tuple(row) for row in source_terms.audit_sources(docs, 5, 3, digest_bits, block_terms).collect()]
     assert len(found) == len(set(found)) and set(found) == _audit(rows, 5, 3)
 
 
