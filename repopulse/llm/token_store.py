@@ -95,11 +95,13 @@ def id_kind(vocabulary: Vocabulary) -> str:
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
-    """A dictionary from the ids of a bounded sample, the same in every run."""
+    """A dictionary from the ids of a bounded random sample."""
     vocabulary = load(tokenizer_path)
     ids = PieceIds(vocabulary, id_kind(vocabulary))
-    texts = docs.select("text").where(F.length("text").between(1, SAMPLE_CHARACTERS))
-    sample = texts.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS).collect()
+    # About twice as many rows as needed, so that tasks never hand over more than a share each.
+    share = min(1.0, 2 * SAMPLE_DOCUMENTS / max(1, docs.count()))
+    texts = docs.select("text").sample(share, seed=7).where(F.length("text").between(1, SAMPLE_CHARACTERS))
+    sample = texts.limit(SAMPLE_DOCUMENTS).collect()
     arrays = [ids.of(row.text) for row in sample]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
