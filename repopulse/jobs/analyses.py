@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.operators import approx, bot_authors, cleaning, components, counts, trends
+from repopulse.operators import accounts, approx, bot_authors, cleaning, components, counts, recommendations, trends
 from repopulse.session import checkpoint_root, new_work_dir, use_utc
 from repopulse.sources import results
 from repopulse.sources.tables import AUTHOR_LABELS, read_table, repo_events
@@ -49,10 +49,9 @@ def bot_author_model(spark: SparkSession, tables_dir: str) -> bot_authors.Classi
 def bot_author_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bot scores of every commit author email; reports how well held-out emails are told apart."""
     model = bot_author_model(spark, tables_dir)
-    held_out = {int(row.label): row["count"] for row in model.heldout.groupBy("label").count().collect()}
     LOG.warning(
-        "bot-author classifier: balanced accuracy %s on %d held-out bots and %d held-out people",
-        model.balanced_accuracy(), held_out.get(1, 0), held_out.get(0, 0),
+        "bot-author classifier: balanced accuracy on held-out emails %s, without up to %.0f%% doubtful verdicts %s; by (verdict, prediction): %s",
+        model.balanced_accuracy(), 100 * bot_authors.DOUBTFUL_SHARE, model.balanced_accuracy(bot_authors.DOUBTFUL_SHARE), model.confusion(),
     )
     return model.scores
 
@@ -63,6 +62,27 @@ def actor_project_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components.actor_project_components(_events(spark, tables_dir))
 
 
+def actor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working sessions of every account, ended by 30 minutes without activity."""
+    return accounts.actor_sessions(_events(spark, tables_dir))
+
+
+def actor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the accounts first seen on a day are active again on each later day."""
+    return accounts.actor_retention(_events(spark, tables_dir))
+
+
+def project_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten projects for every watching account to watch next; reports how often hidden watches are found."""
+    checkpoint_root(spark)
+    found = recommendations.recommend_projects(_events(spark, tables_dir))
+    LOG.warning(
+        "project recommendations: of %d hidden watches %d recommended, %d by the most-watched projects alone (link weight %s)",
+        found.hidden, found.hits, found.popular_hits, found.link_weight,
+    )
+    return found.rows
+
+
 def hourly_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next 24 hours of events per project: seasonal average over the last 7 days."""
     return trends.hourly_volume_forecast(_events(spark, tables_dir))

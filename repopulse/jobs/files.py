@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators.cleaning import clean_events
 from repopulse.plans import dashboard
+from repopulse.plans.result_rows import result_rows
 from repopulse.session import new_work_dir, use_utc
-from repopulse.sources import incremental, shards
+from repopulse.sources import incremental, rollup, shards
 from repopulse.sources.tables import EVENT_LINES, SHARD_DELIVERIES, read_table
 
 
@@ -63,3 +64,24 @@ def delivered_events_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame
     """Clean events per hour of day over the events as the shard deliveries carry them,
     parsed from the raw lines (the landing path) rather than from the parsed table."""
     return dashboard.events_per_hour(clean_events(delivered_events(spark, tables_dir)))
+
+
+def landed_dashboard(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """The six dashboard results from the landed shard lines alone, one row per count.
+
+    The lines of the current deliveries are landed at ``table_path``, by default a new folder
+    under the session's checkpoint directory.
+    """
+    table_path = table_path or new_work_dir(spark, "landed")
+    landed = shards.land(delivered_events(spark, tables_dir), table_path)
+    return result_rows(clean_events(landed).checkpoint())
+
+
+def incremental_activity_rollup(spark: SparkSession, tables_dir: str, store: str | None = None, until=None) -> DataFrame:
+    """Bring stored hourly activity totals up to the deliveries that arrived (up to ``until``) and return them.
+
+    Without ``store`` the totals are created in a new folder under the session's checkpoint directory.
+    """
+    store = store or new_work_dir(spark, "activity-totals")
+    rollup.apply_deliveries(spark, _lines(spark, tables_dir), _deliveries(spark, tables_dir), store, until=until)
+    return rollup.read_totals(spark, store)

@@ -1,5 +1,9 @@
 """Connected components of a graph given as a table of links.
 
+First, every task merges the links it reads: those that connect nothing new go, and what
+is left is at most one link per node. While many links remain, rounds of random contraction
+follow. The last ``LINKS_AT_ONCE``, which any task can hold, are merged in one go.
+
 Each round gives every node a random rank, lets it join its neighbour of lowest
 rank (or stay, if its own is lowest), and contracts what joined into one node.
 Ranks are drawn anew each round, so that in expectation a fixed share of the
@@ -16,6 +20,9 @@ short and size estimates fresh, and lets the job go on when an executor is lost.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +31,50 @@ from repopulse.operators.cleaning import clean_events_with
 from repopulse.session import new_work_dir
 
 
+# Nodes that a task holds while it merges links (some 100 MB), and links merged by a single task.
+NODES_AT_ONCE = 500_000
+LINKS_AT_ONCE = 200_000
+
+
+class Forest(dict):
+    """Merged nodes; each names one closer to its component's smallest node."""
+
+    def top(self, node):
+        while (above := self.setdefault(node, node)) != node:
+            self[node] = node = self[above]
+        return node
+
+    def merge(self, links: Iterable[tuple]) -> None:
+        for a, b in links:
+            a, b = self.top(a), self.top(b)
+            if a != b:
+                self[max(a, b)] = min(a, b)
+
+
+def merged_links(pairs: DataFrame) -> DataFrame:
+    """(a, b): every node ``a`` that a task's links connect with a smaller one, and the smallest, ``b``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest = Forest()
+
+        def links() -> pa.RecordBatch:
+            found = [(node, forest.top(node)) for node, above in forest.items() if node != above]
+            columns = zip(*found) if found else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names=["a", "b"])
+
+        for batch in batches:
+            kinds = [column.type for column in batch.columns]
+            forest.merge(zip(*(column.to_pylist() for column in batch.columns)))
+            if len(forest) >= NODES_AT_ONCE:
+                yield links()
+                forest.clear()
+        if forest:
+            yield links()
+
+    known = pairs.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    return known.mapInArrow(run, known.schema)
+
+
 def _links(pairs: DataFrame) -> DataFrame:
     """Each link between two different nodes once, as (a, b) with a < b."""
     return (
@@ -47,9 +98,14 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     joined = []
-    links = stored(_links(pairs.select("a", "b")), "links-0")
-    while not links.isEmpty():
+    links = stored(_links(merged_links(pairs)), "links-0")
+    while remaining := links.count():
         turn = len(joined)
+        if remaining <= LINKS_AT_ONCE:
+            last = merged_links(links.repartition(1)).select(F.col("a").alias("node"), F.col("b").alias("root"))
+            tops = last.select(F.col("root").alias("node"), "root").distinct()
+            joined.append(stored(last.union(tops), f"step-{turn}"))
+            break
         rank = lambda node: F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("node"))
         both_ways = links.select("a", "b").union(links.select("b", "a"))
         lowest = both_ways.groupBy("a").agg(F.min(rank("b")).alias("other"))

@@ -29,18 +29,23 @@ def project_hourly_series(events: DataFrame) -> DataFrame:
     return keep_where(counts, F.col("project_name").isNotNull() & F.col("event_hour").isNotNull())
 
 
+def arrived_series(events: DataFrame) -> DataFrame:
+    """``project_hourly_series`` without hours later than any shard that arrived: their events
+    were stamped by a wrong clock."""
+    arrived = events.agg(F.max(shard_hour_start(F.col("shard_file")))).scalar()
+    return project_hourly_series(events).where(F.col("event_hour") <= arrived)
+
+
 def hourly_volume_forecast(events: DataFrame, horizon: int = 24, history_days: int = 7) -> DataFrame:
     """Forecast each project's events for the ``horizon`` hours after the series ends.
 
     Seasonal average: the forecast for an hour is the mean count at that hour of
     day over the last ``history_days`` days of the series (hours without events
-    count as zero). The series ends with the latest event hour, a scalar subquery;
-    events stamped later than any shard that arrived, by a wrong clock, are left out.
+    count as zero). The series ends with the latest event hour, a scalar subquery.
     Columns: project_name, forecast_hour, hour, forecast_events.
     """
-    series = project_hourly_series(events)
-    arrived = events.agg(F.max(shard_hour_start(F.col("shard_file")))).scalar()
-    end = series.where(F.col("event_hour") <= arrived).agg(F.max("event_hour")).scalar()
+    series = arrived_series(events)
+    end = series.agg(F.max("event_hour")).scalar()
     start = end - F.expr(f"INTERVAL {history_days * HOURS_PER_DAY - 1} HOURS")
     recent = series.where(F.col("event_hour").between(start, end))
     hour = hour_of_day(F.col("event_hour"))
@@ -67,7 +72,7 @@ def project_activity_anomalies(events: DataFrame, threshold: float = 3.0, min_ev
     that was active in one hour only, has no spread and nothing to flag. Columns:
     project_name, event_hour, events, expected_events, z_score.
     """
-    series = project_hourly_series(events)
+    series = arrived_series(events)
     per_project = Window.partitionBy("project_name")
     span_hours = (
         (F.unix_seconds(F.max("event_hour").over(per_project)) - F.unix_seconds(F.min("event_hour").over(per_project)))

@@ -197,16 +197,22 @@ def ingest_hourly_shards(spark: SparkSession, path: str | list[str], table_path:
     other lines are left to ``quarantine_bad_lines``. Within a date each shard file
     has its own partition, and only those of the files read are overwritten: landing
     a later hour keeps the earlier ones, and running again over the same files, or
-    after a stop, leaves exactly the same rows. Returns the landed table.
+    after a stop, leaves exactly the same rows. Where several deliveries bear the same
+    file name, land them together: a later run replaces all rows of the names it reads.
+    Returns the landed table.
     """
-    rows = landed_events(parse_lines(read_shard_lines(spark, path)))
+    return land(landed_events(parse_lines(read_shard_lines(spark, path))), table_path)
+
+
+def land(rows: DataFrame, table_path: str) -> DataFrame:
+    """Write ``landed_events`` rows to the landed table, in place of those of the same shard files."""
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("shard_date", "shard_file")
         .parquet(table_path)
     )
-    return spark.read.schema(rows.schema).parquet(table_path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table_path).select(*rows.columns)
 
 
 def ingest_days(spark: SparkSession, root: str, days: list[str], table_path: str) -> DataFrame:

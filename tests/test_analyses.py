@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repopulse.jobs import analyses, batch
-from repopulse.operators import approx, cleaning, components, trends
+from repopulse.operators import approx, bot_authors, cleaning, components, trends
 from repopulse.sources import results
 from repopulse.sources.tables import repo_events
 
@@ -93,6 +93,8 @@ def test_bot_author_classifier_held_out_quality(spark, sf01):
     heldout = model.heldout.toPandas()
     assert (heldout.label == 1.0).sum() >= 1 and (heldout.label == 0.0).sum() >= 1
     assert model.balanced_accuracy() >= 0.85
+    assert model.balanced_accuracy(0.02) >= model.balanced_accuracy()
+
     scores = model.scores.toPandas()
     assert scores.email.is_unique
     assert scores.bot_score.between(0, 1).all()
@@ -101,6 +103,15 @@ def test_bot_author_classifier_held_out_quality(spark, sf01):
     assert set(scores.email) == emails
 
 
+def test_doubtful_verdicts_are_left_out_where_they_raise_accuracy_most(spark):
+    # Made-up held-out emails: 4 bots, one taken for a person, and 46 people, two taken for bots.
+    rows = [(1.0, i > 0) for i in range(4)] + [(0.0, i < 2) for i in range(46)]
+    result = bot_authors.ClassifierResult(None, spark.createDataFrame(rows, "label DOUBLE, is_bot BOOLEAN"))
+    assert result.balanced_accuracy() == pytest.approx((3 / 4 + 44 / 46) / 2)
+    assert result.balanced_accuracy(0.02) == pytest.approx((1 + 44 / 46) / 2)
+    assert result.balanced_accuracy(0.06) == pytest.approx(1)
+
+
 def _union_find_components(edges):
     parent = {}
 
@@ -205,7 +216,9 @@ def test_json_export_round_trip(spark, odd_dir, tmp_path):
     assert any(rec["project_name"] is None for rec in by_result["top_watched"])
 
 
-def test_components_on_a_long_chain(spark):
+@pytest.mark.parametrize("at_once", [components.LINKS_AT_ONCE, 5])
+def test_components_on_a_long_chain(spark, monkeypatch, at_once):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", at_once)
     # Made-up links: projects c00 .. c39 chained through one actor per neighbouring pair,
     # listed from the far end so that the smallest name has to travel the whole chain.
     names = [f"c{i:02d}" for i in range(40)]
@@ -233,7 +246,9 @@ def dashboard_rows(clean):
     return dashboard.events_per_hour(clean).count()
 
 
-def test_components_on_a_chain_in_a_hard_order(spark):
+@pytest.mark.parametrize("at_once", [components.LINKS_AT_ONCE, 5])
+def test_components_on_a_chain_in_a_hard_order(spark, monkeypatch, at_once):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", at_once)
     # Made-up links: the smallest name next to the largest, then downwards.
     names = [f"c{i:03d}" for i in [0, *range(299, 0, -1)]]
     links = [(i, names[i + side]) for i in range(299) for side in (0, 1)]
@@ -284,3 +299,13 @@ def test_day_results_equal_results_over_that_days_rows(spark, request, where, tm
     )
     for name in FOR_DAY:
         assert _rows(getattr(batch, f"{name}_for_day")(spark, tables_dir)) == _rows(getattr(batch, name)(spark, str(tmp_path)))
+
+
+def test_anomalies_do_not_depend_on_a_wrong_clock(spark):
+    # Made-up events: one in most hours, six in one of them, and one from the year 2099.
+    day = [(f"2024-01-08T{hour:02d}:00:00Z", "2024-01-09-0.json.gz") for hour in range(24)]
+    events = day + [("2024-01-08T12:30:00Z", "2024-01-08-12.json.gz")] * 5
+    flagged = _rows(trends.project_activity_anomalies(_watch_events(spark, events)))
+    assert [row["events"] for row in flagged] == [6]
+    future = [("2099-01-01T00:00:00Z", "2024-01-08-12.json.gz")]
+    assert _rows(trends.project_activity_anomalies(_watch_events(spark, events + future))) == flagged
