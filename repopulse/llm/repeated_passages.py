@@ -1,15 +1,16 @@
 """Remove passages that an earlier document already has.
 
 Winnowing picks anchors, short runs of words, so that any two equal windows of
-``WINDOW`` words hold an equal anchor. Only anchors of at least two documents count
-as seeds, and only windows that hold a seed are compared: a window matches if a
-document with a smaller id has the same words. The later document loses all words
-of its matching windows, which together cover every repeat of at least a window.
+``WINDOW`` words hold an equal anchor. Documents are joined on the anchors they share.
+Each match is extended to both sides as far as windows with that anchor reach, some 80
+words at most. Where such a part equals one of an earlier document as a whole, all of it
+is a match. Where an anchor's parts differ, the match ends somewhere inside, and the
+windows of each different part are compared to find out where. Matches that overlap make
+one maximal repeat; the later document loses all its words.
 
-A passage that very many documents share never makes pairs of them: each window
-is compared with its first document alone, found by an aggregation that starts in
-every map task. Windows are compared by 64-bit hashes, within the few that seeds
-leave.
+A passage that very many documents share never makes pairs of them: each part and each
+window is compared with its first document alone, found by an aggregation that starts in
+every map task, and parts that are equal go on as one. Equality is that of 128-bit hashes.
 
 A null or empty text has no words. A document without a ``doc_id`` has no place in
 the order; it loses nothing and takes nothing from others. Rows that repeat a
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.llm.rolling import run_hashes, window_anchors
+from repopulse.llm.rolling import anchored_runs, run_hashes, second_hashes
 from repopulse.llm.texts import read_documents, stored, whole_text
 
 WINDOW = 50
@@ -38,67 +39,88 @@ def word_hashes(text: bytes) -> np.ndarray:
     return pd.util.hash_array(words, categorize=False) if len(words) else np.empty(0, np.uint64)
 
 
-def _lists(found: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
-    ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *found]), kind))
+def document_parts(docs: DataFrame, window: int) -> DataFrame:
+    """(anchor, left, right, n, doc_id, start): the text around each anchor, as ``n`` windows from ``start``.
 
-
-def document_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """(doc_id, anchors): the distinct anchors of every document that has windows."""
+    ``left`` and ``right`` are hashes of the first and the last window, which overlap: parts that
+    agree in them and in ``n`` are equal.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = (word_hashes(text.as_py()) for text in batch.column("text"))
-            found = [np.unique(window_anchors(hashes, window, SEED)).view(np.int64) for hashes in words]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(found, pa.int64())], names=["doc_id", "anchors"])
+            found = []
+            for text in batch.column("text"):
+                words = word_hashes(text.as_py())
+                anchors, first, last = anchored_runs(run_hashes(words, SEED), window, SEED)
+                left, right = run_hashes(words, window)[first], second_hashes(words, window)[last]
+                found.append((anchors, left, right, last - first + 1, first))
+            if found:
+                rows = np.repeat(np.arange(len(found)), [len(columns[0]) for columns in found])
+                anchors, left, right, n, start = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(pa.array(hashes.view(np.int64)) for hashes in (anchors, left, right)),
+                        pa.array(n, pa.int32()),
+                        batch.column("doc_id").take(pa.array(rows)),
+                        pa.array(start, pa.int32()),
+                    ],
+                    names=["anchor", "left", "right", "n", "doc_id", "start"],
+                )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", whole_text().cast("binary").alias("text"))
-    return rows.mapInArrow(run, f"doc_id {kind}, anchors array<bigint>").where(F.size("anchors") > 0)
+    return rows.mapInArrow(run, f"anchor bigint, left bigint, right bigint, n int, doc_id {kind}, start int")
 
 
-def document_seeds(docs: DataFrame, window: int) -> DataFrame:
-    """(doc_id, seeds): the anchors of each document that other documents have too."""
-    anchors = stored(document_anchors(docs, window), "anchors").select("doc_id", F.explode("anchors").alias("anchor"))
-    shared = (
-        anchors.groupBy("anchor")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where(F.col("first") < F.col("last"))
-        .select("anchor")
-    )
-    return anchors.join(stored(shared, "shared-anchors"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("seeds"))
+def shared(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``keys`` that several documents have, and the ``first`` of those."""
+    first, last = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    return rows.groupBy(keys).agg(first, last).where(F.col("first") < F.col("last")).drop("last")
+
 
+def later_matches(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """(doc_id, start, n) of the rows that a document with a smaller id has too."""
+    return rows.join(shared(rows, keys), keys).where(F.col("doc_id") > F.col("first")).select("doc_id", "start", "n")
 
-def seeded_windows(docs: DataFrame, seeds: DataFrame, window: int) -> DataFrame:
-    """(window, doc_id, start) of every window that holds a seed."""
+
+def differing_windows(docs: DataFrame, parts: DataFrame, window: int) -> DataFrame:
+    """(left, right, n, doc_id, start): each window, by both its hashes, of the parts whose anchor has several.
+
+    Of equal parts only that of the first document counts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, seeds in zip(*(batch.column(name) for name in ("doc_id", "text", "seeds"))):
+            for doc_id, text, wanted in zip(*(batch.column(name) for name in ("doc_id", "text", "wanted"))):
                 words = word_hashes(text.as_py())
-                starts = np.flatnonzero(np.isin(window_anchors(words, window, SEED), seeds.values.to_numpy().view(np.uint64)))
-                hashes = run_hashes(words, window)[starts].view(np.int64)
+                starts, counts = (wanted.values.field(i).to_numpy() for i in (0, 1))
+                starts = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                starts = np.unique(starts[starts + window <= len(words)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), pa.repeat(doc_id, len(starts)), pa.array(starts, pa.int32())],
-                    names=["window", "doc_id", "start"],
+                    [
+                        *(pa.array(hashes(words, window)[starts].view(np.int64)) for hashes in (run_hashes, second_hashes)),
+                        pa.repeat(pa.scalar(1, pa.int32()), len(starts)),
+                        pa.repeat(doc_id, len(starts)),
+                        pa.array(starts, pa.int32()),
+                    ],
+                    names=["left", "right", "n", "doc_id", "start"],
                 )
 
+    first = stored(parts.groupBy("anchor", "left", "right", "n").agg(F.min(F.struct("doc_id", "start")).alias("first")), "first-parts")
+    several = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("parts")).where(F.col("parts") > 1)
+    wanted = first.join(several, "anchor").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "n")).alias("wanted"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(seeds, "doc_id")
-    return rows.mapInArrow(run, f"window bigint, doc_id {kind}, start int")
-
-
-def repeated_starts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, starts): where windows start, in words, that a document with a smaller id has too."""
-    windows = stored(seeded_windows(docs, document_seeds(docs, window), window), "windows")
-    first = (
-        windows.groupBy("window")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where(F.col("first") < F.col("last"))
-        .select("window", "first")
-    )
-    later = windows.join(first, "window").where(F.col("doc_id") > F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    rows = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(wanted, "doc_id")
+    return rows.mapInArrow(run, f"left bigint, right bigint, n int, doc_id {kind}, start int")
+
+
+def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(doc_id, found): windows that a document with a smaller id has too, as runs of ``n`` from ``start``, in words."""
+    every = stored(document_parts(docs, window), "parts")
+    parts = stored(every.join(shared(every, ["anchor"]).drop("first"), "anchor"), "shared-parts")
+    windows = stored(differing_windows(docs, parts, window), "differing-windows")
+    matches = later_matches(parts, ["anchor", "left", "right", "n"]).union(later_matches(windows, ["left", "right"]))
+    return stored(matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("found")), "repeated-windows")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -107,13 +129,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
-            for text, starts in zip(batch.column("text"), batch.column("starts")):
+            for text, found in zip(batch.column("text"), batch.column("found")):
                 words = text.as_py().split()
                 change = np.zeros(len(words) + 1, np.int64)
-                if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    at = at[at + window <= len(words)]
-                    change += np.bincount(at, minlength=len(change)) - np.bincount(at + window, minlength=len(change))
+                if found.is_valid:
+                    starts, n = (found.values.field(i).to_numpy() for i in (0, 1))
+                    ends = starts + n + window - 1
+                    inside = ends <= len(words)
+                    for border, step in ((starts, 1), (ends, -1)):
+                        change += step * np.bincount(border[inside], minlength=len(change))
                 stays = np.cumsum(change)[:-1] == 0
                 counts.append(len(words))
                 removed.append(len(words) - int(stays.sum()))
@@ -124,8 +148,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = repeated_starts(docs, window)
-    rows = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(found, "doc_id", "left")
+    repeats = repeated_windows(docs, window)
+    rows = docs.select("doc_id", whole_text().cast("binary").alias("text")).join(repeats, "doc_id", "left")
     return rows.mapInArrow(run, f"doc_id {kind}, n_words bigint, n_removed bigint, kept binary").withColumn(
         "kept", F.col("kept").cast("string")
     )

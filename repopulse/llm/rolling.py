@@ -27,6 +27,11 @@ def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
+def second_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
+    """Hashes like ``run_hashes`` that collide independently of them; both together make 128 bits."""
+    return run_hashes((symbols ^ (symbols >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93), length)
+
+
 def run_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each run of ``width`` values, from those of runs that double in length."""
     count, span = len(values) - width + 1, 1
@@ -38,9 +43,16 @@ def run_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:count], values[width - span :])
 
 
-def window_anchors(symbols: np.ndarray, window: int, seed: int) -> np.ndarray:
-    """For each run of ``window`` symbols, the smallest hash of the ``seed``-symbol runs inside it.
+def anchored_runs(seeds: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one anchor: its hash, the first and the last window.
 
-    Equal windows have equal anchors, and neighbouring windows mostly share one.
+    ``seeds`` are hashes of all runs of ``seed`` symbols. A window's anchor is the smallest inside
+    it, so equal windows have equal anchors.
     """
-    return run_minima(run_hashes(symbols, seed), window - seed + 1)
+    anchors = run_minima(seeds, window - seed + 1)
+    # A run ends where a smaller hash comes in or its anchor drops out.
+    starts = np.ones(len(anchors), bool)
+    starts[1:] = (anchors[1:] != anchors[:-1]) | (seeds[: len(anchors)][:-1] == anchors[:-1])
+    first = np.flatnonzero(starts)
+    last = np.append(first[1:], len(anchors)) - 1 if len(first) else first
+    return anchors[first], first, last
