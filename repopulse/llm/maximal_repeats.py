@@ -11,9 +11,13 @@ An anchor's distinct texts form one enhanced suffix array: their suffixes in ord
 with the length of the common prefix of neighbours. A scan with a stack walks the
 tree of common-prefix intervals. An interval whose occurrences differ in the byte
 before them cannot grow to the left: it is a maximal repeat, given with all its
-occurrences. All but the earliest lose the string. The rare anchor with more than
-``CROWD`` texts, such as the edge of a passage that many documents quote, has its
-windows compared one by one, so that no task gets all of its texts.
+occurrences. All but the earliest lose the string.
+
+An anchor may have more texts than one array should hold (``CROWD``), as in a passage that
+many documents quote. It is then split by longer seeds: each of its texts falls into a few
+shorter ones around anchors of ``LONG_SEED`` bytes. Inside the passage those are equal and go
+on as one; only near its edges do they differ. Where even a long anchor is crowded, its windows
+are dealt out one by one, so that no task ever gets all texts of an anchor.
 
 Anchors are handled in ``SLICES`` turns, by remainder of their hash. Each turn stores only
 the spans it found before the next begins, so the disks hold one turn's rows at a time.
@@ -36,11 +40,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from repopulse.llm.rolling import run_minima
+from repopulse.llm.rolling import anchored_runs
 from repopulse.llm.texts import read_documents, stored, stored_meanwhile, whole_text
 
 LEAST = 100
 SEED = 16
+LONG_SEED = 64
 CROWD = 200
 SLICES = 2
 ROWS_PER_BATCH = 10_000
@@ -61,16 +66,29 @@ def seed_hashes(text: bytes) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def anchored_runs(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def long_seed_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each run of ``LONG_SEED`` bytes, by start, from those of its parts."""
+    parts = seed_hashes(text)
+    count = max(0, len(text) - LONG_SEED + 1)
+    hashes = parts[:count].copy()
+    for at in range(SEED, LONG_SEED, SEED):
+        hashes ^= hashes >> np.uint64(31)
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += parts[at : at + count]
+    return hashes * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def runs_of(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor occurrence: anchor hash, first window, end of the last window."""
-    seeds = seed_hashes(text)
-    anchors = run_minima(seeds, least - SEED + 1)
-    # A run ends where a smaller hash comes in or its anchor drops out.
-    starts = np.ones(len(anchors), bool)
-    starts[1:] = (anchors[1:] != anchors[:-1]) | (seeds[: len(anchors)][:-1] == anchors[:-1])
-    first = np.flatnonzero(starts)
-    last = np.append(first[1:], len(anchors)) - 1 if len(first) else first
-    return anchors[first].view(np.int64), first, last + least
+    anchors, first, last = anchored_runs(seed_hashes(text), least, SEED)
+    return anchors.view(np.int64), first, last + least
+
+
+def finer_parts(text: bytes, start: int, end: int, least: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Anchor hash, start, end and text of the parts of ``text[start:end]`` around its long anchors."""
+    part = text[start:end]
+    for anchor, first, last in zip(*(found.tolist() for found in anchored_runs(long_seed_hashes(part), least, LONG_SEED))):
+        yield anchor - (1 << 63), start + first, start + last + least, part[first : last + least]
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -90,7 +108,7 @@ def distinct_parts(text: bytes, least: int, turn: int) -> tuple[np.ndarray, ...]
     Where a text repeats a part, only the first counts. The others are settled, merged
     into spans without anchor or hash.
     """
-    found = anchored_runs(text, least)
+    found = runs_of(text, least)
     chosen = found[0].view(np.uint64) % np.uint64(SLICES) == turn
     anchors, starts, ends = (values[chosen] for values in found)
     parts = np.array([xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64).view(np.int64)
@@ -151,10 +169,9 @@ def later_copies(rows: DataFrame, first: DataFrame, keys: list[str]) -> DataFram
 
 
 def differing_texts(docs: DataFrame, first: DataFrame, least: int, crowd: int) -> DataFrame:
-    """(anchor, doc_id, start, end, text): the first occurrence of each text of the anchors whose texts differ.
+    """(anchor, doc_id, start, end, text, finer): the first occurrence of each text of the anchors whose texts differ.
 
-    An anchor with more than ``crowd`` texts would make one huge array. Its windows are
-    dealt out one by one instead: ``anchor`` is then the window's hash, and ``text`` null.
+    Those of an anchor with more than ``crowd`` texts come as their ``finer_parts``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,11 +180,10 @@ def differing_texts(docs: DataFrame, first: DataFrame, least: int, crowd: int) -
                 whole, rows = text.as_py(), []
                 for anchor, start, end, crowded in zip(*(column.to_pylist() for column in wanted.values.flatten())):
                     if crowded:
-                        windows = ((at, at + least) for at in range(start, end - least + 1))
-                        rows += [(xxh3_64_intdigest(whole[a:b]) - (1 << 63), a, b, None) for a, b in windows]
+                        rows += [(*part, True) for part in finer_parts(whole, start, end, least)]
                     else:
-                        rows.append((anchor, start, end, whole[start:end]))
-                anchors, starts, ends, texts = zip(*rows)
+                        rows.append((anchor, start, end, whole[start:end], False))
+                anchors, starts, ends, texts, finer = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(anchors, pa.int64()),
@@ -175,16 +191,31 @@ def differing_texts(docs: DataFrame, first: DataFrame, least: int, crowd: int) -
                         pa.array(starts, pa.int32()),
                         pa.array(ends, pa.int32()),
                         pa.array(texts, pa.binary()),
+                        pa.array(finer),
                     ],
-                    names=["anchor", "doc_id", "start", "end", "text"],
+                    names=["anchor", "doc_id", "start", "end", "text", "finer"],
                 )
 
-    texts = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_texts")).where(F.col("n_texts") > 1)
     part = F.struct("anchor", "first.start", "first.end", (F.col("n_texts") > crowd).alias("crowded"))
-    wanted = first.select("anchor", "first").join(texts, "anchor").groupBy("first.doc_id").agg(F.collect_list(part).alias("wanted"))
+    wanted = first.select("anchor", "first").join(text_counts(first), "anchor").groupBy("first.doc_id").agg(F.collect_list(part).alias("wanted"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = _documents(docs).join(wanted, "doc_id")
-    return rows.mapInArrow(run, f"anchor bigint, doc_id {kind}, start int, end int, text binary")
+    return rows.mapInArrow(run, f"anchor bigint, doc_id {kind}, start int, end int, text binary, finer boolean")
+
+
+def text_counts(first: DataFrame) -> DataFrame:
+    """(anchor, n_texts) of the anchors with several texts."""
+    return first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_texts")).where(F.col("n_texts") > 1)
+
+
+def windows_of(texts: DataFrame, least: int) -> DataFrame:
+    """(key, doc_id, start, end) of every ``least`` bytes of ``texts``, keyed by a hash of 128 bits."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("text") - least)).alias("at")
+    window = F.substring("text", F.col("at") + 1, F.lit(least))
+    start = F.col("start") + F.col("at")
+    return texts.select("doc_id", "start", "text", at).select(
+        F.struct(F.xxhash64(window), F.xxhash64(F.lit(1), window)).alias("key"), "doc_id", start.alias("start"), (start + least).alias("end")
+    )
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -273,11 +304,16 @@ def spans_of_turn(docs: DataFrame, least: int, crowd: int, turn: int) -> DataFra
             parts = tables.enter_context(stored_meanwhile(of_repeated_anchors(every), "repeated-parts"))
         first = tables.enter_context(stored_meanwhile(first_places(parts, ["anchor", "part"]), "first-parts"))
         texts = tables.enter_context(stored_meanwhile(differing_texts(docs, first, least, crowd), "differing-texts"))
-        windows = texts.where(F.col("text").isNull())
+        finer = texts.where("finer")
+        first_finer = tables.enter_context(stored_meanwhile(first_places(finer, ["anchor", "text"]), "finer-texts"))
+        several = first_finer.join(text_counts(first_finer), "anchor").select("anchor", "first.*", "text", "n_texts")
+        windows = windows_of(several.where(F.col("n_texts") > crowd), least)
+        arrays = texts.where(~F.col("finer")).select("anchor", "doc_id", "start", "text")
         found = (
             settled.union(later_copies(parts, first, ["anchor", "part"]))
-            .union(later_occurrences(texts.where(F.col("text").isNotNull()), least))
-            .union(later_copies(windows, first_places(windows, ["anchor"]), ["anchor"]))
+            .union(later_copies(finer, first_finer, ["anchor", "text"]))
+            .union(later_occurrences(arrays.union(several.where(F.col("n_texts") <= crowd).select(arrays.columns)), least))
+            .union(later_copies(windows, first_places(windows, ["key"]), ["key"]))
         )
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
         return stored(found.groupBy("doc_id").agg(spans), "repeated-spans")
