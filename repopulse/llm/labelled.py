@@ -26,5 +26,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
         known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for value in (0, 1)
     ]
     texts = docs.select("doc_id", "text").where(F.length("text").between(1, MAX_CHARACTERS))
-    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").toPandas()
+    # An id that many rows repeat counts once, with one of its texts.
+    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    found = rows.toPandas()
     return found.sort_values(["doc_id", "label"], ignore_index=True)[["text", "label"]]

@@ -26,7 +26,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -61,19 +61,24 @@ def fingerprint(text: bytes, n: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > last, bitorder="little").view("<i8")[0])
 
 
+def text_key() -> Column:
+    return F.xxhash64(whole_text())
+
+
 def fingerprints(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row, the fingerprint as a signed 64-bit number."""
+    """(doc_id, text_key, fingerprint) of every row: a hash of its text, and the fingerprint as a signed 64-bit number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), n) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found, pa.int64())], names=["doc_id", "fingerprint"]
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(found, pa.int64())],
+                names=["doc_id", "text_key", "fingerprint"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", whole_text().cast("binary").alias("text"))
-    return rows.mapInArrow(run, f"doc_id {kind}, fingerprint bigint")
+    rows = docs.select("doc_id", text_key().alias("text_key"), whole_text().cast("binary").alias("text"))
+    return rows.mapInArrow(run, f"doc_id {kind}, text_key bigint, fingerprint bigint")
 
 
 def segment_counts(bits: Column) -> Column:
@@ -144,27 +149,37 @@ def near_links(prints: DataFrame) -> DataFrame:
     return groups.mapInArrow(run, "a bigint, b bigint")
 
 
+def grouped(found: DataFrame, least: Column) -> DataFrame:
+    """(fingerprint, least): the smallest value of ``least`` among all documents in reach of a fingerprint."""
+    prints = stored(found.groupBy("fingerprint").agg(F.min(least).alias("least")), "distinct-fingerprints")
+    roots = connected_components(near_links(prints)).select(F.col("node").alias("fingerprint"), "root")
+    rooted = prints.join(roots, "fingerprint", "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    groups = rooted.groupBy("root").agg(F.min("least").alias("least"))
+    return stored(rooted.drop("least").join(groups, "root").select("fingerprint", "least"), "components")
+
+
 def near_duplicate_groups(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint, component_id): the component is the smallest ``doc_id`` in reach."""
-    found = stored(fingerprints(docs, n), "fingerprints")
-    prints = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = connected_components(near_links(prints)).select(F.col("node").alias("fingerprint"), "root")
-    rooted = prints.join(roots, "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = stored(rooted.join(least, "root").select("fingerprint", "component_id"), "components")
-    return found.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    found = stored(fingerprints(docs, n).drop("text_key"), "fingerprints")
+    groups = grouped(found, F.col("doc_id")).withColumnRenamed("least", "component_id")
+    return found.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group.
+    """One row of ``docs`` for each group of near duplicates, that with the smallest ``doc_id``.
 
-    Documents without a ``doc_id`` cannot stand for a group and go if it has others.
+    A row without a ``doc_id`` only stays if its whole group has none. Of rows that repeat the
+    ``doc_id`` and text of the one that stays, any one does.
     """
-    groups = near_duplicate_groups(docs, n)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    # Structs compare field by field, so rows with an id come first.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    chosen = grouped(stored(fingerprints(docs, n), "fingerprints"), place).select("least.*").distinct()
+    kept = chosen.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text_key().alias("text_key"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
+    repeats = Window.partitionBy("row.doc_id", "text_key").orderBy("text_key")
+    first = rows.join(kept, same, "left_semi").withColumn("place", F.row_number().over(repeats)).where(F.col("place") == 1)
+    return first.select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,6 +47,7 @@ HOST_TOKEN = Rule("host_token", r"gh[pousr]_[A-Za-z0-9]+", group=0, least=40)
 BASE_RULES = [ASSIGN, ACCESS, HEX]
 RULES = [*BASE_RULES, PRIVATE_KEY, HOST_TOKEN]
 
+CHUNK = 256
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
@@ -58,7 +59,8 @@ def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
 
 
 def _doc_key() -> Column:
-    return F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+    """A number for ids of any type. Documents that share one by chance only share candidates."""
+    return F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("text"))
 
 
 def _holds(query: Query, present: Column) -> Column:
@@ -81,7 +83,8 @@ def _rule_spans(rule: Rule, rank: int, text: Column) -> Column:
     """Matches of one rule in ``text``, leftmost first and not overlapping.
 
     Splitting at the matches gives the text between them; the running length of
-    both gives the positions.
+    both gives the positions. Spans are gathered ``CHUNK`` matches at a time, because
+    adding to a list copies it.
     """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
@@ -100,8 +103,20 @@ def _rule_spans(rule: Rule, rank: int, text: Column) -> Column:
         )
 
     nothing = F.array().cast(SPANS)
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, start, add, lambda done: done["spans"])).otherwise(nothing)
+
+    def add_chunk(done: Column, chunk: Column) -> Column:
+        found = F.aggregate(chunk, F.struct(done["at"].alias("at"), nothing.alias("spans")), add)
+        # The struct is taken apart once, so that the chunk is not walked for each of its fields.
+        return F.aggregate(
+            F.array(found),
+            done,
+            lambda done, found: F.struct(found["at"].alias("at"), F.concat(done["spans"], F.array(found["spans"])).alias("spans")),
+        )
+
+    chunks = F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(CHUNK)), lambda at: F.slice(parts, at, CHUNK))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("spans"))
+    spans = F.aggregate(chunks, start, add_chunk, lambda done: F.flatten(done["spans"]))
+    return F.when(text.rlike(rule.pattern), spans).otherwise(nothing)
 
 
 def _with_spans(docs: DataFrame, kept: list[str], rules: list[Rule]) -> DataFrame:

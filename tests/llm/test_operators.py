@@ -89,6 +89,14 @@ def test_secrets(docs):
     assert "hunter2" not in "".join(row.text or "" for row in masked.collect())
 
 
+def test_secrets_with_text_ids_and_in_great_number(spark):
+    # Made-up credentials, 20,000 of them in one text.
+    many = " ".join(f"token={i:08d}" for i in range(20_000))
+    rows = spark.createDataFrame([("abc", many), ("def", "é password: abcdefgh")], "doc_id STRING, text STRING")
+    found = {row.doc_id: [(span.start, span.end) for span in row.spans] for row in secret_scan.find_secrets(rows).collect()}
+    assert found == {"abc": [(i * 15, i * 15 + 14) for i in range(20_000)], "def": [(2, 20)]}
+
+
 def test_decontamination(docs, benchmark):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     lower = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
@@ -125,7 +133,17 @@ def test_near_duplicates(docs):
             group[a] = min(group[b] for b in prints if (prints[a] ^ prints[b]).bit_count() <= 3)
     assert {i: row.component_id for i, row in found.items()} == group
     kept = near_duplicates.keep_one_per_group(docs)
-    assert {row.doc_id for row in kept.collect()} == set(group.values()) and kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(set(group.values())) and kept.columns == docs.columns
+
+
+def test_one_row_per_group_of_near_duplicates(spark):
+    # Made-up texts; rows repeat ids and texts, and some have no id.
+    one, two, three = ("".join(word * 12) for word in ("alpha beta gamma ", "delta epsilon zeta ", "eta theta iota "))
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (None, two + " "), (3, three), (3, "other words here")]
+    kept = near_duplicates.keep_one_per_group(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert sorted((row.doc_id or 0, row.text.strip()) for row in kept.collect()) == [
+        (0, two.strip()), (1, one.strip()), (3, three.strip()), (3, "other words here")
+    ]
 
 
 def test_repeated_passages(docs):
