@@ -39,7 +39,7 @@ BUCKETS = 1 << 16
 DIMENSIONS = 8
 PASSAGE_WORDS = 2
 STEPS = 60
-LEARNING_RATE = 300
+LEARNING_RATE = 5
 MOMENTUM = 0.9
 THRESHOLD = 0.7
 CACHED_WORDS = 500_000
