@@ -6,7 +6,17 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.operators import accounts, approx, bot_authors, cleaning, components, counts, recommendations, trends
+from repopulse.operators import (
+    accounts,
+    approx,
+    bot_authors,
+    cleaning,
+    components,
+    counts,
+    recommendations,
+    repositories,
+    trends,
+)
 from repopulse.session import checkpoint_root, new_work_dir, use_utc
 from repopulse.sources import results
 from repopulse.sources.tables import AUTHOR_LABELS, read_table, repo_events
@@ -83,6 +93,16 @@ def project_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.rows
 
 
+def repository_bus_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest commit authors who together made at least half of each repository's commits."""
+    return repositories.repository_bus_factor(_events(spark, tables_dir))
+
+
+def watcher_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many watchers of each repository later fork it, report issues or push, and how soon."""
+    return repositories.watcher_followups(_events(spark, tables_dir))
+
+
 def hourly_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next 24 hours of events per project: seasonal average over the last 7 days."""
     return trends.hourly_volume_forecast(_events(spark, tables_dir))
