@@ -18,6 +18,7 @@ packed as a document of its own, repeated rows included.
 
 from __future__ import annotations
 
+import string
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm.texts import read_documents, whole_text
-from repopulse.llm.vocabulary import Vocabulary, load, tokenizer_file
+from repopulse.llm.vocabulary import PLAIN, Vocabulary, load, tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -39,6 +40,8 @@ LEAST_CUT = 128
 CACHED_WORDS = 500_000
 ROWS_PER_BATCH = 2_000
 ID_BYTES = 4
+# Apostrophes are left out: the tokenizer keeps endings such as 's together.
+SIGNS = string.punctuation.replace("'", "")
 
 
 class Piece(NamedTuple):
@@ -62,7 +65,9 @@ class WordIds(dict):
     """Ids, as little-endian 32-bit numbers, of words between ASCII white space.
 
     This tokenizer drops white space and never joins what it separates, so a
-    document's ids are those of its words in turn.
+    document's ids are those of its words in turn. It also parts letters from
+    signs. Most new words are letters, perhaps with signs after them, and are
+    split without its pattern.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -71,7 +76,16 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self[word] = array("I", self.vocabulary.ids(word.decode())).tobytes()
+        text = word.decode()
+        letters = text.rstrip(SIGNS)
+        if letters.isalpha() and PLAIN.fullmatch(letters):
+            spelled = (letters.lower() if self.vocabulary.lower_cases else letters).translate(self.vocabulary.spelling)
+            ids = array("I", [token.id for token in self.vocabulary.model.tokenize(spelled)]).tobytes()
+            if len(letters) < len(text):
+                ids += self[text[len(letters) :].encode()]
+        else:
+            ids = array("I", self.vocabulary.ids(text)).tobytes()
+        self[word] = ids
         return ids
 
 

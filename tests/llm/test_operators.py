@@ -27,7 +27,7 @@ from repopulse.llm import (
     toxicity,
 )
 from repopulse.llm.trigrams import required_trigrams
-from repopulse.llm.vocabulary import tokenizer_file
+from repopulse.llm.vocabulary import load, tokenizer_file
 
 # "row", "spans", "text_key" and "kinds" clash with names that operators use inside.
 SCHEMA = "doc_id BIGINT, text STRING, source STRING, row INT, spans STRING, text_key STRING, kinds STRING"
@@ -191,6 +191,18 @@ def test_token_counts_and_packing_follow_the_tokenizers(docs):
         assert sum(n for _, n in parts) <= packing.CAPACITY
 
 
+def test_ids_of_new_words(monkeypatch):
+    path = tokenizer_file(packing.TOKENIZER)
+    packer, words = Tokenizer.from_file(path), packing.WordIds(load(path))
+    ids = lambda word: struct.pack(f"<{len(found := packer.encode(word, add_special_tokens=False).ids)}I", *found)
+    for word in "don't. abc'. x.'s A'S! a× É, ẞ. İ. ﬁ. ª. a1. a_b x<|endoftext|> <| ... 漢字.".split():
+        assert words[word.encode()] == ids(word), word
+    # Letters with signs after them are encoded without the general way of splitting.
+    monkeypatch.setattr(words.vocabulary, "pre_tokens", None)
+    for word in "Zebrafinkish naïvetéen... ÀÉßÿ".split():
+        assert words[word.encode()] == ids(word), word
+
+
 def test_pipeline_packs_token_ids(docs, spark):
     packer, found = Tokenizer.from_file(tokenizer_file(packing.TOKENIZER)), defaultdict(dict)
     for row in corpus_pipeline.pack_sequences(spark, docs, "").collect():
