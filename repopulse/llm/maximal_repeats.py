@@ -15,9 +15,10 @@ occurrences. All but the earliest lose the string.
 
 An anchor may have more texts than one array should hold (``CROWD``), as in a passage that
 many documents quote. It is then split by longer seeds: each of its texts falls into a few
-shorter ones around anchors of ``LONG_SEED`` bytes. Inside the passage those are equal and go
-on as one; only near its edges do they differ. Where even a long anchor is crowded, its windows
-are dealt out one by one, so that no task ever gets all texts of an anchor.
+shorter ones around anchors of ``LONG_SEEDS`` bytes. Inside the passage those are equal and go
+on as one; only near its edges do they differ, and a text that shares no anchor with another
+is done. Where a long anchor is still crowded, its texts are split by the next longer seed, at
+last by whole windows, so that no task ever gets all texts of an anchor.
 
 Anchors are handled in ``SLICES`` turns, by remainder of their hash. Each turn stores only
 the spans it found before the next begins, so the disks hold one turn's rows at a time.
@@ -32,7 +33,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ from repopulse.llm.texts import read_documents, stored, stored_meanwhile, whole_
 
 LEAST = 100
 SEED = 16
-LONG_SEED = 64
+LONG_SEEDS = (64, 88)
 CROWD = 200
 SLICES = 2
 ROWS_PER_BATCH = 10_000
@@ -66,12 +67,12 @@ def seed_hashes(text: bytes) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def long_seed_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each run of ``LONG_SEED`` bytes, by start, from those of its parts."""
+def long_seed_hashes(text: bytes, seed: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``seed`` bytes, by start, from those of its parts."""
     parts = seed_hashes(text)
-    count = max(0, len(text) - LONG_SEED + 1)
+    count = max(0, len(text) - seed + 1)
     hashes = parts[:count].copy()
-    for at in range(SEED, LONG_SEED, SEED):
+    for at in [*range(SEED, seed - SEED, SEED), seed - SEED]:
         hashes ^= hashes >> np.uint64(31)
         hashes *= np.uint64(0x9E3779B97F4A7C15)
         hashes += parts[at : at + count]
@@ -84,10 +85,9 @@ def runs_of(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return anchors.view(np.int64), first, last + least
 
 
-def finer_parts(text: bytes, start: int, end: int, least: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """Anchor hash, start, end and text of the parts of ``text[start:end]`` around its long anchors."""
-    part = text[start:end]
-    for anchor, first, last in zip(*(found.tolist() for found in anchored_runs(long_seed_hashes(part), least, LONG_SEED))):
+def finer_parts(part: bytes, start: int, least: int, seed: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Anchor hash, start, end and text of what lies around the anchors of ``seed`` bytes in a text that begins at ``start``."""
+    for anchor, first, last in zip(*(found.tolist() for found in anchored_runs(long_seed_hashes(part, seed), least, seed))):
         yield anchor - (1 << 63), start + first, start + last + least, part[first : last + least]
 
 
@@ -180,7 +180,7 @@ def differing_texts(docs: DataFrame, first: DataFrame, least: int, crowd: int) -
                 whole, rows = text.as_py(), []
                 for anchor, start, end, crowded in zip(*(column.to_pylist() for column in wanted.values.flatten())):
                     if crowded:
-                        rows += [(*part, True) for part in finer_parts(whole, start, end, least)]
+                        rows += [(*part, True) for part in finer_parts(whole[start:end], start, least, LONG_SEEDS[0])]
                     else:
                         rows.append((anchor, start, end, whole[start:end], False))
                 anchors, starts, ends, texts, finer = zip(*rows)
@@ -208,14 +208,30 @@ def text_counts(first: DataFrame) -> DataFrame:
     return first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n_texts")).where(F.col("n_texts") > 1)
 
 
-def windows_of(texts: DataFrame, least: int) -> DataFrame:
-    """(key, doc_id, start, end) of every ``least`` bytes of ``texts``, keyed by a hash of 128 bits."""
-    at = F.explode(F.sequence(F.lit(0), F.octet_length("text") - least)).alias("at")
-    window = F.substring("text", F.col("at") + 1, F.lit(least))
-    start = F.col("start") + F.col("at")
-    return texts.select("doc_id", "start", "text", at).select(
-        F.struct(F.xxhash64(window), F.xxhash64(F.lit(1), window)).alias("key"), "doc_id", start.alias("start"), (start + least).alias("end")
-    )
+def split_texts(texts: DataFrame, least: int, seed: int) -> DataFrame:
+    """(anchor, doc_id, start, end, text): the ``finer_parts`` of ``texts``; with a seed of ``least`` bytes, all windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                [*finer_parts(text.as_py(), start.as_py(), least, seed)] for start, text in zip(batch.column("start"), batch.column("text"))
+            ]
+            if found:
+                rows = np.repeat(np.arange(len(found)), [len(parts) for parts in found])
+                anchors, starts, ends, parts = zip(*chain.from_iterable(found))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(anchors, pa.int64()),
+                        batch.column("doc_id").take(pa.array(rows)),
+                        pa.array(starts, pa.int32()),
+                        pa.array(ends, pa.int32()),
+                        pa.array(parts, pa.binary()),
+                    ],
+                    names=["anchor", "doc_id", "start", "end", "text"],
+                )
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", "start", "text").mapInArrow(run, f"anchor bigint, doc_id {kind}, start int, end int, text binary")
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -304,19 +320,21 @@ def spans_of_turn(docs: DataFrame, least: int, crowd: int, turn: int) -> DataFra
             parts = tables.enter_context(stored_meanwhile(of_repeated_anchors(every), "repeated-parts"))
         first = tables.enter_context(stored_meanwhile(first_places(parts, ["anchor", "part"]), "first-parts"))
         texts = tables.enter_context(stored_meanwhile(differing_texts(docs, first, least, crowd), "differing-texts"))
+        found = [settled, later_copies(parts, first, ["anchor", "part"])]
+        arrays = [texts.where(~F.col("finer")).select("anchor", "doc_id", "start", "text")]
         finer = texts.where("finer")
-        first_finer = tables.enter_context(stored_meanwhile(first_places(finer, ["anchor", "text"]), "finer-texts"))
-        several = first_finer.join(text_counts(first_finer), "anchor").select("anchor", "first.*", "text", "n_texts")
-        windows = windows_of(several.where(F.col("n_texts") > crowd), least)
-        arrays = texts.where(~F.col("finer")).select("anchor", "doc_id", "start", "text")
-        found = (
-            settled.union(later_copies(parts, first, ["anchor", "part"]))
-            .union(later_copies(finer, first_finer, ["anchor", "text"]))
-            .union(later_occurrences(arrays.union(several.where(F.col("n_texts") <= crowd).select(arrays.columns)), least))
-            .union(later_copies(windows, first_places(windows, ["key"]), ["key"]))
-        )
+        for seed in (*LONG_SEEDS[1:], least):
+            first = tables.enter_context(stored_meanwhile(first_places(finer, ["anchor", "text"]), "finer-texts"))
+            found.append(later_copies(finer, first, ["anchor", "text"]))
+            several = first.join(text_counts(first), "anchor").select("anchor", "first.*", "text", "n_texts")
+            arrays.append(several.where(F.col("n_texts") <= crowd).select("anchor", "doc_id", "start", "text"))
+            crowded = several.where(F.col("n_texts") > crowd)
+            finer = tables.enter_context(stored_meanwhile(split_texts(crowded, least, seed), "split-texts"))
+        # The last parts are single windows, each with an anchor of its own.
+        found.append(later_copies(finer, first_places(finer, ["anchor", "text"]), ["anchor", "text"]))
+        found.append(later_occurrences(reduce(DataFrame.union, arrays), least))
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
-        return stored(found.groupBy("doc_id").agg(spans), "repeated-spans")
+        return stored(reduce(DataFrame.union, found).groupBy("doc_id").agg(spans), "repeated-spans")
 
 
 def repeated_spans(docs: DataFrame, least: int, crowd: int) -> DataFrame:

@@ -157,7 +157,7 @@ def test_repeated_passages(docs):
     assert any(row.n_removed for row in found.values())
 
 
-@pytest.mark.parametrize("crowd", [maximal_repeats.CROWD, 2])
+@pytest.mark.parametrize("crowd", [maximal_repeats.CROWD, 2, 1])
 def test_repeated_strings(docs, crowd):
     found, seen = _by_id(maximal_repeats.remove_repeated_strings(docs, crowd=crowd)), set()
     for i, text in sorted(_known().items()):
@@ -170,6 +170,21 @@ def test_repeated_strings(docs, crowd):
         assert found[i].n_spans == len([k for k in gone if k - 1 not in gone])
 
 
+def test_few_rows_for_varied_quotes_of_a_passage(spark):
+    """Texts around a shared passage are not taken apart into all their windows where they share none."""
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n)).encode()
+    passage = letters(90)
+    rows = [(i, 0, 136, letters(23) + passage + letters(23)) for i in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id BIGINT, start INT, end INT, text BINARY")
+    finer = maximal_repeats.split_texts(texts, maximal_repeats.LEAST, maximal_repeats.LONG_SEEDS[-1]).collect()
+    assert len(finer) < 37 * len(rows) / 4
+    # Together the parts hold every window once.
+    windows = [(row.doc_id, at) for row in finer for at in range(row.start, row.end - 99)]
+    assert sorted(windows) == [(i, at) for i in range(300) for at in range(37)]
+    assert all(row.text == rows[row.doc_id][3][row.start : row.end] for row in finer)
+
+
 def test_token_counts_and_packing_follow_the_tokenizers(docs):
     counter, packer = (Tokenizer.from_file(tokenizer_file(m.TOKENIZER)) for m in (token_counts, packing))
     counts = _by_id(token_counts.count_tokens(docs, tokenizer_file(token_counts.TOKENIZER)))
