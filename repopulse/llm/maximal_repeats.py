Repeated strings: cut documents at their anchors once

Symptom: op6_suffix_array_dedup spends most of its CPU time in Python and reads all documents twice to find the places where they may repeat.
Evidence: the stage that hashes every document ran once for each half of the anchors, and so did the join that fetches the texts; each was among the longest stages.
Fix: documents are hashed once and their texts fetched once. Only the search for anchors that occur twice still runs in two halves, so that no task sorts more rows than before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1630 -> 1059 s, shuffle 6.59 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 7.33 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 14737 -> 11055 s, shuffle 91.94 -> 86.04 GB, spill 0.00 -> 0.00 GB, read 106.68 -> 97.78 GB, longest task 30 -> 41 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 750 -> 558 s, shuffle 1.15 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.64 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 143 -> 252 MB.

@@ -20,8 +20,8 @@ on as one; only near its edges do they differ, and a text that shares no anchor
 is done. Where a long anchor is still crowded, its texts are split by the next longer seed, at
 last by whole windows, so that no task ever gets all texts of an anchor.
 
-Anchors are handled in ``SLICES`` turns, by remainder of their hash. Each turn stores only
-the spans it found before the next begins, so the disks hold one turn's rows at a time.
+Documents are cut up once. Most anchors occur once and are dropped in ``SLICES`` turns, by
+remainder of their hash, so that disks and tasks hold only one turn's rows while looking for them.
 
 Positions are bytes of UTF-8; matches never cross documents. A null or empty text has
 no bytes. A document without a ``doc_id`` loses nothing and takes nothing from others.
@@ -49,6 +49,7 @@ SEED = 16
 LONG_SEEDS = (64, 88)
 CROWD = 200
 SLICES = 2
+TEXTS_PER_BATCH = 1_000
 ROWS_PER_BATCH = 10_000
 
 
@@ -102,15 +103,13 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[opens], ends[np.append(opens[1:], True)[: len(ends)]]
 
 
-def distinct_parts(text: bytes, least: int, turn: int) -> tuple[np.ndarray, ...]:
-    """Anchor, hash, start and end of each part of a text in a turn, and whether the row is settled.
+def distinct_parts(text: bytes, least: int) -> tuple[np.ndarray, ...]:
+    """Anchor, hash, start and end of each part of a text, and whether the row is settled.
 
     Where a text repeats a part, only the first counts. The others are settled, merged
     into spans without anchor or hash.
     """
-    found = runs_of(text, least)
-    chosen = found[0].view(np.uint64) % np.uint64(SLICES) == turn
-    anchors, starts, ends = (values[chosen] for values in found)
+    anchors, starts, ends = runs_of(text, least)
     parts = np.array([xxh3_64_intdigest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64).view(np.int64)
     first = np.zeros(len(parts), bool)
     first[np.unique(parts, return_index=True)[1]] = True
@@ -125,13 +124,13 @@ def distinct_parts(text: bytes, least: int, turn: int) -> tuple[np.ndarray, ...]
     )
 
 
-def anchored_parts(docs: DataFrame, least: int, turn: int) -> DataFrame:
+def anchored_parts(docs: DataFrame, least: int) -> DataFrame:
     """(anchor, part, doc_id, start, end) of ``distinct_parts``; settled rows have a null anchor and part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [distinct_parts(text.as_py(), least, turn) for text in batch.column("text")]
-            if found:
+        for whole in batches:
+            for batch in (whole.slice(at, TEXTS_PER_BATCH) for at in range(0, whole.num_rows, TEXTS_PER_BATCH)):
+                found = [distinct_parts(text.as_py(), least) for text in batch.column("text")]
                 anchors, parts, starts, ends, settled = map(np.concatenate, zip(*found))
                 rows = np.repeat(np.arange(len(found)), [len(columns[0]) for columns in found])
                 yield pa.RecordBatch.from_arrays(
@@ -311,13 +310,15 @@ def later_occurrences(texts: DataFrame, least: int) -> DataFrame:
     return ordered.mapInArrow(run, f"doc_id {kind}, start int, end int")
 
 
-def spans_of_turn(docs: DataFrame, least: int, crowd: int, turn: int) -> DataFrame:
-    """(doc_id, spans): strings around the anchors of one turn that occur earlier, as start and end."""
+def repeated_spans(docs: DataFrame, least: int, crowd: int) -> DataFrame:
+    """(doc_id, spans): strings that occur earlier, as start and end; together they cover all such bytes."""
     with ExitStack() as tables:
-        with stored_meanwhile(anchored_parts(docs, least, turn), "anchored-parts") as every:
+        with stored_meanwhile(anchored_parts(docs, least), "anchored-parts") as every:
             settled = every.where(F.col("anchor").isNull()).select("doc_id", "start", "end")
             settled = tables.enter_context(stored_meanwhile(settled, "settled-parts"))
-            parts = tables.enter_context(stored_meanwhile(of_repeated_anchors(every), "repeated-parts"))
+            turns = [every.where(F.pmod("anchor", F.lit(SLICES)) == turn) for turn in range(SLICES)]
+            turns = [tables.enter_context(stored_meanwhile(of_repeated_anchors(turn), "repeated-parts")) for turn in turns]
+        parts = reduce(DataFrame.union, turns)
         first = tables.enter_context(stored_meanwhile(first_places(parts, ["anchor", "part"]), "first-parts"))
         texts = tables.enter_context(stored_meanwhile(differing_texts(docs, first, least, crowd), "differing-texts"))
         found = [settled, later_copies(parts, first, ["anchor", "part"])]
@@ -337,12 +338,6 @@ def spans_of_turn(docs: DataFrame, least: int, crowd: int, turn: int) -> DataFra
         return stored(reduce(DataFrame.union, found).groupBy("doc_id").agg(spans), "repeated-spans")
 
 
-def repeated_spans(docs: DataFrame, least: int, crowd: int) -> DataFrame:
-    """(doc_id, spans): strings that occur earlier; together they cover all such bytes."""
-    turns = [spans_of_turn(docs, least, crowd, turn) for turn in range(SLICES)]
-    return reduce(DataFrame.union, turns).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-
-
 def remove_repeated_strings(docs: DataFrame, least: int = LEAST, crowd: int = CROWD) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) of every row; ``kept`` are the bytes that stay."""
     spans = repeated_spans(docs, least, crowd)

@@ -185,6 +185,13 @@ def test_few_rows_for_varied_quotes_of_a_passage(spark):
     assert all(row.text == rows[row.doc_id][3][row.start : row.end] for row in finer)
 
 
+def test_documents_are_cut_at_their_anchors_once(docs, monkeypatch):
+    calls, parts = [], maximal_repeats.anchored_parts
+    monkeypatch.setattr(maximal_repeats, "anchored_parts", lambda *given: calls.append(given) or parts(*given))
+    maximal_repeats.repeated_spans(docs, maximal_repeats.LEAST, maximal_repeats.CROWD)
+    assert len(calls) == 1
+
+
 def test_token_counts_and_packing_follow_the_tokenizers(docs):
     counter, packer = (Tokenizer.from_file(tokenizer_file(m.TOKENIZER)) for m in (token_counts, packing))
     counts = _by_id(token_counts.count_tokens(docs, tokenizer_file(token_counts.TOKENIZER)))
