Repeated strings: send the texts of many documents together

Symptom: op6_suffix_array_dedup takes long to cut the texts around shared anchors out of the documents, although that is mere slicing.
Evidence: Python handed Spark one batch for every document, a dozen short texts or fewer, and each batch has a fixed cost on both sides.
Fix: texts are gathered until there are 10,000, about 2 MB, before they are handed over.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1630 -> 1059 s, shuffle 6.59 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 7.33 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 14737 -> 11055 s, shuffle 91.94 -> 86.04 GB, spill 0.00 -> 0.00 GB, read 106.68 -> 97.78 GB, longest task 30 -> 41 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 750 -> 558 s, shuffle 1.15 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.64 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 143 -> 252 MB.

@@ -167,6 +167,38 @@ def later_copies(rows: DataFrame, first: DataFrame, keys: list[str]) -> DataFram
     return copies.where(F.struct("doc_id", "start", "end") > F.col("first")).select("doc_id", "start", "end")
 
 
+def wanted_texts(batch: pa.RecordBatch, least: int) -> Iterator[pa.RecordBatch]:
+    """The texts that ``differing_texts`` cuts out of some documents, many to a batch."""
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        documents, anchors, starts, ends, texts, finer = zip(*rows)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(anchors, pa.int64()),
+                batch.column("doc_id").take(pa.array(documents)),
+                pa.array(starts, pa.int32()),
+                pa.array(ends, pa.int32()),
+                pa.array(texts, pa.binary()),
+                pa.array(finer),
+            ],
+            names=["anchor", "doc_id", "start", "end", "text", "finer"],
+        )
+
+    rows: list[tuple] = []
+    for document, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted"))):
+        whole = text.as_py()
+        for anchor, start, end, crowded in zip(*(column.to_pylist() for column in wanted.values.flatten())):
+            if crowded:
+                rows += [(document, *part, True) for part in finer_parts(whole[start:end], start, least, LONG_SEEDS[0])]
+            else:
+                rows.append((document, anchor, start, end, whole[start:end], False))
+        if len(rows) >= ROWS_PER_BATCH:
+            yield batch_of(rows)
+            rows = []
+    if rows:
+        yield batch_of(rows)
+
+
 def differing_texts(docs: DataFrame, first: DataFrame, least: int, crowd: int) -> DataFrame:
     """(anchor, doc_id, start, end, text, finer): the first occurrence of each text of the anchors whose texts differ.
 
@@ -175,25 +207,7 @@ def differing_texts(docs: DataFrame, first: DataFrame, least: int, crowd: int) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, wanted in zip(*(batch.column(name) for name in ("doc_id", "text", "wanted"))):
-                whole, rows = text.as_py(), []
-                for anchor, start, end, crowded in zip(*(column.to_pylist() for column in wanted.values.flatten())):
-                    if crowded:
-                        rows += [(*part, True) for part in finer_parts(whole[start:end], start, least, LONG_SEEDS[0])]
-                    else:
-                        rows.append((anchor, start, end, whole[start:end], False))
-                anchors, starts, ends, texts, finer = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(anchors, pa.int64()),
-                        pa.repeat(doc_id, len(rows)),
-                        pa.array(starts, pa.int32()),
-                        pa.array(ends, pa.int32()),
-                        pa.array(texts, pa.binary()),
-                        pa.array(finer),
-                    ],
-                    names=["anchor", "doc_id", "start", "end", "text", "finer"],
-                )
+            yield from wanted_texts(batch, least)
 
     part = F.struct("anchor", "first.start", "first.end", (F.col("n_texts") > crowd).alias("crowded"))
     wanted = first.select("anchor", "first").join(text_counts(first), "anchor").groupBy("first.doc_id").agg(F.collect_list(part).alias("wanted"))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -192,6 +193,18 @@ def test_documents_are_cut_at_their_anchors_once(docs, monkeypatch):
     assert len(calls) == 1
 
 
+def test_texts_of_many_documents_share_a_batch():
+    part = pa.struct({"anchor": pa.int64(), "start": pa.int32(), "end": pa.int32(), "crowded": pa.bool_()})
+    wanted = pa.array([[(7, i, i + 100, i == 3)] for i in range(40)], pa.list_(part))
+    texts = [bytes(range(i, i + 100)) * 2 for i in range(40)]
+    documents = pa.RecordBatch.from_pydict({"doc_id": [None, *range(1, 40)], "text": texts, "wanted": wanted})
+    (batch,) = maximal_repeats.wanted_texts(documents, maximal_repeats.LEAST)
+    rows = batch.to_pylist()
+    assert [(row["doc_id"], row["start"], row["text"], row["finer"]) for row in rows] == [
+        (i or None, i, texts[i][i : i + 100], i == 3) for i in range(40)
+    ]
+
+
 def test_token_counts_and_packing_follow_the_tokenizers(docs):
     counter, packer = (Tokenizer.from_file(tokenizer_file(m.TOKENIZER)) for m in (token_counts, packing))
     counts = _by_id(token_counts.count_tokens(docs, tokenizer_file(token_counts.TOKENIZER)))
