Repeated strings: leave texts that share too little out of the suffix arrays

Symptom: op6_suffix_array_dedup sorts the suffixes of many texts that turn out to share no string of 100 bytes.
Evidence: a text went into the suffix array when another had the piece that all its strings of 100 bytes hold, which can be as short as 16 bytes and is often a common phrase.
Fix: the strings are looked at in two halves by where they start. Those of a half hold a piece of 50 bytes or more, and one of the two pieces must occur in another text.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1630 -> 1059 s, shuffle 6.59 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 7.33 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 14737 -> 11055 s, shuffle 91.94 -> 86.04 GB, spill 0.00 -> 0.00 GB, read 106.68 -> 97.78 GB, longest task 30 -> 41 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 750 -> 558 s, shuffle 1.15 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.64 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 143 -> 252 MB.

@@ -270,10 +270,9 @@ def repeat_groups(texts: list[bytes], least: int) -> Iterator[tuple[int, list[tu
         left = right - 1
         while open_intervals and open_intervals[-1][0] > shared:
             length, left = open_intervals.pop()
-            found = [(i, at) for _, i, at in suffixes[left:right]]
             # A text's first byte has an unknown one before it, which counts as different.
-            if len({texts[i][at - 1] if at else -1 - i for i, at in found}) > 1:
-                yield length, found
+            if len({texts[i][at - 1] if at else -1 - i for _, i, at in suffixes[left:right]}) > 1:
+                yield length, [(i, at) for _, i, at in suffixes[left:right]]
         if shared and (not open_intervals or open_intervals[-1][0] < shared):
             open_intervals.append((shared, left))
 
@@ -281,10 +280,17 @@ def repeat_groups(texts: list[bytes], least: int) -> Iterator[tuple[int, list[tu
 def sharing_texts(texts: list[bytes], least: int) -> list[bytes]:
     """The texts, of at most ``2 * least`` bytes, that may share a string of ``least`` bytes with another.
 
-    All strings of that length in such a text hold its middle, so another text must have it too.
+    All strings of that length that start in the same half of the possible places have a long piece
+    in common, so another text must have the piece of one half too.
     """
     joined = b"\xff".join(texts)  # a byte that UTF-8 never has
-    return [text for text in texts if joined.count(text[len(text) - least : least]) > 1]
+
+    def shared(text: bytes) -> bool:
+        last = len(text) - least
+        half = last // 2
+        return joined.count(text[half:least]) > 1 or joined.count(text[last : half + least]) > 1
+
+    return [text for text in texts if shared(text)]
 
 
 def later_occurrences(texts: DataFrame, least: int) -> DataFrame:

@@ -205,6 +205,15 @@ def test_texts_of_many_documents_share_a_batch():
     ]
 
 
+def test_texts_alike_only_around_their_anchor_get_no_suffixes():
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n)).encode()
+    middle, left, right = letters(30), letters(75), letters(75)
+    alike = [letters(75) + middle + letters(75) for _ in range(5)]
+    sharing = [left + middle + letters(75), left + middle + letters(75), letters(75) + middle + right, letters(75) + middle + right]
+    assert maximal_repeats.sharing_texts(alike + sharing, maximal_repeats.LEAST) == sharing
+
+
 def test_token_counts_and_packing_follow_the_tokenizers(docs):
     counter, packer = (Tokenizer.from_file(tokenizer_file(m.TOKENIZER)) for m in (token_counts, packing))
     counts = _by_id(token_counts.count_tokens(docs, tokenizer_file(token_counts.TOKENIZER)))
